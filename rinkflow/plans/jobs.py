@@ -146,3 +146,176 @@ def previous_event(spark: SparkSession, root: str) -> DataFrame:
         plays = step(plays)
     return _key(plays, "last_event_type", "last_event_team_id", "last_x", "last_y", "time_since_last",
                 "distance_from_last")
+
+
+# --- statistics and reports ---------------------------------------------------
+
+def _strength_plays(spark: SparkSession, root: str) -> DataFrame:
+    return P.with_strength(P.with_situation(P.with_event_team(feed_plays(spark, root))))
+
+
+def individual_stats(spark: SparkSession, root: str) -> DataFrame:
+    from rinkflow.operators import stats as ST
+    plays = feed_plays(spark, root).where(F.col("game_type").isin(2, 3) & F.col("period").between(1, 4))
+    return ST.individual_stats(plays)
+
+
+def strength_distribution(spark: SparkSession, root: str) -> DataFrame:
+    from rinkflow.operators import reports as RP
+    return RP.strength_distribution(_strength_plays(spark, root))
+
+
+def shooting_by_strength(spark: SparkSession, root: str) -> DataFrame:
+    from rinkflow.operators import reports as RP
+    return RP.shooting_by_strength(_strength_plays(spark, root))
+
+
+def strength_audit(spark: SparkSession, root: str) -> DataFrame:
+    from rinkflow.operators import reports as RP
+    return RP.strength_audit(_strength_plays(spark, root))
+
+
+def penalty_shot_rate(spark: SparkSession, root: str) -> DataFrame:
+    from rinkflow.operators import reports as RP
+    return RP.penalty_shot_rate(feed_plays(spark, root))
+
+
+def vocabulary_profile(spark: SparkSession, root: str) -> DataFrame:
+    from rinkflow.operators import reports as RP
+    return RP.vocabulary_profile(feed_plays(spark, root))
+
+
+def shot_map(spark: SparkSession, root: str, games: list[int] | None = None) -> DataFrame:
+    """Shot map of ``games``; without a list, of every game."""
+    from rinkflow.operators import reports as RP
+    plays = P.with_fixed_coordinates(feed_plays(spark, root))
+    return RP.shot_map(plays, read_table(spark, root, "teams"), games)
+
+
+# --- schedules ----------------------------------------------------------------
+
+def season_labels(spark: SparkSession, root: str) -> DataFrame:
+    from rinkflow.sources import schedules as SC
+    return SC.season_labels(read_table(spark, root, "schedule_rows"))
+
+
+def master_schedule(spark: SparkSession, root: str) -> DataFrame:
+    from rinkflow.sources import schedules as SC
+    return SC.master_schedule(read_table(spark, root, "schedule_rows"))
+
+
+def season_schedule(spark: SparkSession, root: str, season: int | None = None) -> DataFrame:
+    """Schedule of season ``season`` (end year); every season when omitted."""
+    from rinkflow.sources import schedules as SC
+    return SC.season_schedule(read_table(spark, root, "schedule_rows"), season)
+
+
+def day_schedule(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+    """Games of ``day``; every day held when omitted."""
+    from rinkflow.sources import schedules as SC
+    return SC.day_schedule(read_table(spark, root, "league_docs"), day)
+
+
+def games_with_pbp(spark: SparkSession, root: str) -> DataFrame:
+    from rinkflow.sources import schedules as SC
+    return SC.games_with_pbp(read_table(spark, root, "schedule_rows"), current_feeds(spark, root))
+
+
+# --- final game documents -----------------------------------------------------
+
+def current_documents(spark: SparkSession, root: str) -> DataFrame:
+    from rinkflow.sources import final_games as FG
+    return FG.load_current_documents(read_table(spark, root, "final_games"))
+
+
+def read_final_games(spark: SparkSession, root: str) -> DataFrame:
+    from rinkflow.sources import final_games as FG
+    return FG.read_final_games(read_table(spark, root, "final_games"), read_table(spark, root, "schedule_rows"))
+
+
+def _section(fn_name: str):
+    def job(spark: SparkSession, root: str) -> DataFrame:
+        from rinkflow.sources import final_games as FG
+        return getattr(FG, fn_name)(current_documents(spark, root))
+    job.__name__ = fn_name
+    job.__doc__ = f"The ``{fn_name}`` table of every game's current final document."
+    return job
+
+
+scoring_summary = _section("scoring_summary")
+penalty_summary = _section("penalty_summary")
+linescore = _section("linescore")
+three_stars = _section("three_stars")
+scratches = _section("scratches")
+officials = _section("officials")
+shots_by_period = _section("shots_by_period")
+shootout_attempts = _section("shootout_attempts")
+
+
+def extract_sections(spark: SparkSession, root: str) -> DataFrame:
+    """The flat sections stacked: one row per section element, as JSON text."""
+    from rinkflow.sources import final_games as FG
+    docs = current_documents(spark, root)
+    frames = []
+    for name in ("pbp", "skater_box", "goalie_box", "team_box", "game_rosters", "game_info"):
+        table = FG.section_tables(docs)[name] if name == "game_info" else \
+            FG.flat_section(docs, FG.schemas.FLAT_SECTIONS[name])
+        payload = [c for c in table.columns if c not in ("game_id", "season_end")]
+        frames.append(table.select(F.lit(name).alias("section"), "game_id", "season_end",
+                                   F.to_json(F.struct(*payload)).alias("record")))
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
+# --- league documents -----------------------------------------------------------
+
+def _latest_season(docs: DataFrame, kind: str) -> int | None:
+    row = docs.where(F.col("kind") == kind).agg(F.max("season")).first()
+    return row[0] if row else None
+
+
+def standings(spark: SparkSession, root: str) -> DataFrame:
+    from rinkflow.sources import league as LG
+    return LG.standings(read_table(spark, root, "league_docs"))
+
+
+def team_rosters(spark: SparkSession, root: str, team=None, season: int | None = None) -> DataFrame:
+    """Rosters of ``team`` (all teams when omitted) in ``season``; the latest season held when omitted."""
+    from rinkflow.sources import league as LG
+    docs = read_table(spark, root, "league_docs")
+    season = season if season is not None else _latest_season(docs, "team_roster")
+    return LG.team_rosters(docs, read_table(spark, root, "teams"), team, season)
+
+
+def current_rosters(spark: SparkSession, root: str, season: int | None = None) -> DataFrame:
+    from rinkflow.sources import league as LG
+    docs = read_table(spark, root, "league_docs")
+    season = season if season is not None else _latest_season(docs, "team_roster")
+    return LG.current_rosters(docs, read_table(spark, root, "teams"), season)
+
+
+def draft_picks(spark: SparkSession, root: str, year: int | None = None) -> DataFrame:
+    from rinkflow.sources import league as LG
+    return LG.draft_picks(read_table(spark, root, "league_docs"), year)
+
+
+def draft_details(spark: SparkSession, root: str, year: int | None = None) -> DataFrame:
+    from rinkflow.sources import league as LG
+    return LG.draft_details(read_table(spark, root, "league_docs"), year)
+
+
+def resolve_teams(spark: SparkSession, root: str, names: list[str] | None = None,
+                  season: int | None = None) -> DataFrame:
+    """Teams matching ``names`` in ``season`` (start year); all active teams of the latest season by default."""
+    from rinkflow.sources import league as LG
+    teams = read_table(spark, root, "teams")
+    if season is None:
+        season = teams.agg(F.max("last_season")).first()[0]
+    return LG.resolve_teams(teams, names, season)
+
+
+def player_page_key(spark: SparkSession, root: str) -> DataFrame:
+    from rinkflow.sources import league as LG
+    return LG.player_page_keys(read_table(spark, root, "league_docs"))
