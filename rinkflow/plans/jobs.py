@@ -319,3 +319,75 @@ def resolve_teams(spark: SparkSession, root: str, names: list[str] | None = None
 def player_page_key(spark: SparkSession, root: str) -> DataFrame:
     from rinkflow.sources import league as LG
     return LG.player_page_keys(read_table(spark, root, "league_docs"))
+
+
+# --- shifts -------------------------------------------------------------------
+
+def shift_intervals(spark: SparkSession, root: str) -> DataFrame:
+    from rinkflow.sources import shifts as SH
+    return SH.shift_intervals(read_table(spark, root, "shift_charts"))
+
+
+def shift_changes(spark: SparkSession, root: str) -> DataFrame:
+    from rinkflow.sources import shifts as SH
+    return SH.shift_changes(SH.shift_intervals(read_table(spark, root, "shift_charts")))
+
+
+# --- landing and storage ------------------------------------------------------
+
+def ingest_game_feeds(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Parse landed feeds, write rejects and current games, summarise the games.
+
+    Rejects go to ``{out}/quarantine``; current feeds to ``{out}/games``,
+    partitioned by season.  The summary is read back from the written games,
+    so its lineage starts at storage.
+    """
+    from pyspark import StorageLevel
+    from rinkflow.sources import sinks as SK
+    out = out or SK.work_dir(spark, "ingest")
+    parsed = FD.parse_feeds(read_table(spark, root, "game_feeds")).persist(StorageLevel.MEMORY_AND_DISK)
+    FD.quarantine_rows(parsed).write.mode("overwrite").parquet(f"{out}/quarantine")
+    games = FD.current_feeds(parsed, with_landings=True)
+    SK.write_season(games, f"{out}/games")
+    parsed.unpersist()
+    stored = spark.read.parquet(f"{out}/games")
+    plays = F.col("feed.plays")
+    return stored.select(
+        "game_id", "landing_id", "landed_at", F.col("feed.gameState").alias("game_state"),
+        F.when(plays.isNull(), 0).otherwise(F.size(plays)).cast("int").alias("n_plays"), "landings")
+
+
+def write_season(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the final documents as a season-partitioned dataset; games per season written."""
+    from rinkflow.sources import sinks as SK
+    out = out or SK.work_dir(spark, "final-games")
+    seasons = SK.write_season(SK.final_game_dataset(read_table(spark, root, "final_games")), out)
+    return SK.season_game_counts(spark, out, seasons)
+
+
+def export_dataset(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Export the compiled line scores as CSV and Parquet with a manifest."""
+    from rinkflow.sources import final_games as FG
+    from rinkflow.sources import sinks as SK
+    out = out or SK.work_dir(spark, "export")
+    table = FG.linescore(current_documents(spark, root))
+    return SK.export_dataset(table, out, "linescore", "One row per game: each side's goals and shots, and shootouts.")
+
+
+def recompress_dataset(spark: SparkSession, root: str, out: str | None = None, codec: str = "zstd") -> DataFrame:
+    """Rewrite the landed game feeds with ``codec`` and report the size change."""
+    from rinkflow.sources import sinks as SK
+    out = out or SK.work_dir(spark, "recompress")
+    return SK.recompress_dataset(spark, f"{root.rstrip('/')}/game_feeds.parquet", out, codec)
+
+
+# --- play-by-play -----------------------------------------------------------------
+
+def _pbp_inputs(spark: SparkSession, root: str):
+    return (read_table(spark, root, "game_feeds"), read_table(spark, root, "shift_charts"),
+            read_table(spark, root, "teams"))
+
+
+def build_pbp(spark: SparkSession, root: str) -> DataFrame:
+    from rinkflow.plans import pbp as PB
+    return PB.build_pbp(*_pbp_inputs(spark, root))

@@ -23,8 +23,14 @@ def parse_json(body: Column, schema) -> Column:
 
 
 def parse_feeds(raw: DataFrame) -> DataFrame:
-    """Parse every landed row once; adds ``feed`` (struct) and ``parsable``."""
-    parsed = raw.select(
+    """Parse every landed row once; adds ``feed`` (struct) and ``parsable``.
+
+    Rows are hash-partitioned by ``game_id`` before parsing.  Choosing each
+    game's current feed needs that exchange anyway, and placing it first
+    spreads the JSON parsing (the costliest step) over every task instead
+    of the scan's splits.
+    """
+    parsed = raw.repartition("game_id").select(
         "landing_id", "game_id", "landed_at", "body",
         parse_json(F.col("body"), schemas.FEED).alias("feed"),
     )

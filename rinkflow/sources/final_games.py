@@ -16,7 +16,7 @@ from rinkflow.sources.feeds import parse_json
 
 
 def parse_final_games(raw: DataFrame) -> DataFrame:
-    parsed = raw.select("landing_id", "game_id", "season_end", "landed_at", "body",
+    parsed = raw.repartition("game_id").select("landing_id", "game_id", "season_end", "landed_at", "body",
                         parse_json(F.col("body"), schemas.FINAL_GAME).alias("doc"))
     return parsed.withColumn("parsable", F.col(f"doc.{schemas.CORRUPT}").isNull())
 
