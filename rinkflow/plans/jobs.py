@@ -391,3 +391,114 @@ def _pbp_inputs(spark: SparkSession, root: str):
 def build_pbp(spark: SparkSession, root: str) -> DataFrame:
     from rinkflow.plans import pbp as PB
     return PB.build_pbp(*_pbp_inputs(spark, root))
+
+
+def _pbp(spark: SparkSession, root: str) -> DataFrame:
+    from rinkflow.plans import pbp as PB
+    return PB.build_pbp(*_pbp_inputs(spark, root))
+
+
+LOG_KEY = ("game_id", "event_idx", "event_id", "period", "period_seconds", "event_type")
+
+
+def on_ice_state(spark: SparkSession, root: str) -> DataFrame:
+    """Each row of the log with both sides' line-ups at that moment."""
+    return _pbp(spark, root).select(*LOG_KEY, "event_team_abbr", "home_on", "away_on", "has_shifts")
+
+
+def on_ice_slots(spark: SparkSession, root: str) -> DataFrame:
+    slots = [f"{s}_on_{i}" for s in ("home", "away") for i in range(1, 8)]
+    names = [f"{c}_name" for c in slots]
+    return _pbp(spark, root).select(*LOG_KEY, *slots, "home_goalie", "away_goalie", *names,
+                                    "home_goalie_name", "away_goalie_name")
+
+
+def classify_changes(spark: SparkSession, root: str) -> DataFrame:
+    return _pbp(spark, root).where(F.col("event_type") == "CHANGE").select(
+        *LOG_KEY, "event_team_abbr", "secondary_type", "num_on", "players_on", "num_off", "players_off")
+
+
+def flag_penalty_shots(spark: SparkSession, root: str) -> DataFrame:
+    return _pbp(spark, root).where(F.col("event_type").isin(*R.FENWICK_TYPES)).select(
+        *LOG_KEY, "secondary_type", "shot_type", "description")
+
+
+def fill_skater_counts(spark: SparkSession, root: str) -> DataFrame:
+    return _pbp(spark, root).select(*LOG_KEY, "situation_code", "home_skaters", "away_skaters")
+
+
+def mask_boundary_strength(spark: SparkSession, root: str) -> DataFrame:
+    return _pbp(spark, root).select(*LOG_KEY, "strength_state", "strength_code", "strength")
+
+
+def describe_events(spark: SparkSession, root: str) -> DataFrame:
+    return _pbp(spark, root).select(*LOG_KEY, "description")
+
+
+def infer_attack_direction(spark: SparkSession, root: str) -> DataFrame:
+    """Fixed coordinates of the games without shift records."""
+    return _pbp(spark, root).where(~F.col("has_shifts")).select(
+        *LOG_KEY, "event_team_type", "x", "y", "x_fixed", "y_fixed", "shot_distance", "shot_angle")
+
+
+def pbp_lite(spark: SparkSession, root: str) -> DataFrame:
+    from rinkflow.plans import pbp as PB
+    return PB.pbp_lite(_pbp(spark, root))
+
+
+def filter_situation(spark: SparkSession, root: str, season_types=("REG", "POST"), strengths=None) -> DataFrame:
+    from rinkflow.operators import stats as ST
+    return ST.filter_situation(_pbp(spark, root), season_types, strengths)
+
+
+def build_pbp_without_shifts(spark: SparkSession, root: str) -> DataFrame:
+    from rinkflow.plans import pbp as PB
+    feeds, _, teams = _pbp_inputs(spark, root)
+    return PB.build_pbp_without_shifts(feeds, teams)
+
+
+def build_pbp_for(spark: SparkSession, root: str, day: str | None = None, season: int | None = None,
+                  game_types=(2, 3)) -> DataFrame:
+    """The log of scheduled games of ``game_types`` on ``day`` or in ``season`` (all when omitted)."""
+    from rinkflow.plans import pbp as PB
+    return PB.build_pbp_for(read_table(spark, root, "schedule_rows"), *_pbp_inputs(spark, root),
+                            day=day, season=season, game_types=game_types)
+
+
+def last_change_per_second(spark: SparkSession, root: str) -> DataFrame:
+    from rinkflow.operators import stats as ST
+    return ST.last_change_per_second(_pbp(spark, root)).select(*LOG_KEY, "game_seconds", "home_on", "away_on")
+
+
+def on_ice_by_second(spark: SparkSession, root: str) -> DataFrame:
+    from rinkflow.operators import stats as ST
+    return ST.on_ice_by_second(_pbp(spark, root))
+
+
+def time_on_ice(spark: SparkSession, root: str, strengths=None) -> DataFrame:
+    from rinkflow.operators import stats as ST
+    return ST.time_on_ice(_pbp(spark, root), strengths)
+
+
+def on_ice_stats(spark: SparkSession, root: str) -> DataFrame:
+    from rinkflow.operators import stats as ST
+    return ST.on_ice_stats(ST.filter_situation(_pbp(spark, root)))
+
+
+def individual_rates(spark: SparkSession, root: str) -> DataFrame:
+    from rinkflow.operators import stats as ST
+    pbp = _pbp(spark, root)
+    return ST.individual_rates(ST.individual_stats(ST.filter_situation(pbp)), ST.time_on_ice(pbp))
+
+
+def on_ice_rates(spark: SparkSession, root: str) -> DataFrame:
+    from rinkflow.operators import stats as ST
+    pbp = _pbp(spark, root)
+    return ST.on_ice_rates(ST.on_ice_stats(ST.filter_situation(pbp)), ST.time_on_ice(pbp))
+
+
+def rate_leaders(spark: SparkSession, root: str, k: int = 10, min_toi: float = 60.0) -> DataFrame:
+    """Per-60 scoring leaders among skaters with at least ``min_toi`` minutes (one full game by default)."""
+    from rinkflow.operators import stats as ST
+    pbp = _pbp(spark, root)
+    return ST.rate_leaders(ST.individual_stats(ST.filter_situation(pbp)), ST.time_on_ice(pbp), k, min_toi)
