@@ -502,3 +502,165 @@ def rate_leaders(spark: SparkSession, root: str, k: int = 10, min_toi: float = 6
     from rinkflow.operators import stats as ST
     pbp = _pbp(spark, root)
     return ST.rate_leaders(ST.individual_stats(ST.filter_situation(pbp)), ST.time_on_ice(pbp), k, min_toi)
+
+
+# --- expected goals -----------------------------------------------------------------
+
+TRAINING_ROUNDS = 20
+
+
+def _feed_log(spark: SparkSession, root: str) -> DataFrame:
+    """Decorated plays of every current feed in log order (no shift records needed)."""
+    plays = P.with_sequence(P.decorate(feed_plays(spark, root)))
+    return plays
+
+
+def _features(spark: SparkSession, root: str) -> DataFrame:
+    from rinkflow.operators import model as M
+    return M.shot_features(_feed_log(spark, root))
+
+
+def xg_features(spark: SparkSession, root: str) -> DataFrame:
+    return _features(spark, root)
+
+
+def tactical_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Rebound, rush and cross-ice flags of each modelled shot."""
+    return _features(spark, root).select("game_id", "play_index", "event_idx", "rebound", "rush", "cross_ice_event",
+                                         "empty_net", "goal")
+
+
+def complete_cases(spark: SparkSession, root: str) -> DataFrame:
+    from rinkflow.operators import model as M
+    _, report = M.complete_cases(_features(spark, root))
+    return report
+
+
+def _fenwick_shots(spark: SparkSession, root: str) -> DataFrame:
+    return feed_plays(spark, root).where(F.col("type_desc_key").isin(*R.FENWICK_KEYS))
+
+
+def split_by_game(spark: SparkSession, root: str) -> DataFrame:
+    from rinkflow.operators import model as M
+    return M.split_by_game(_fenwick_shots(spark, root))
+
+
+def game_folds(spark: SparkSession, root: str) -> DataFrame:
+    from rinkflow.operators import model as M
+    return M.game_folds(_fenwick_shots(spark, root))
+
+
+def _split_features(spark: SparkSession, features: DataFrame):
+    from rinkflow.operators import model as M
+    sets = M.split_by_game(features)
+    train = features.join(sets.where(F.col("set") == "train").select("game_id"), "game_id", "left_semi")
+    test = features.join(sets.where(F.col("set") == "test").select("game_id"), "game_id", "left_semi")
+    return train, test
+
+
+def _params():
+    from rinkflow.operators import model as M
+    return M.XgParams(max_iter=TRAINING_ROUNDS)
+
+
+def _penalty_constant(plays: DataFrame) -> float:
+    from rinkflow.operators import reports as RP
+    return float(RP.penalty_shot_rate(plays).first()["rate"])
+
+
+def _evaluate(bundle, test: DataFrame) -> DataFrame:
+    from rinkflow.operators import model as M
+    from pyspark.ml.functions import vector_to_array
+    complete, _ = M.complete_cases(test)
+    frames = []
+    for name, model in bundle.models.items():
+        rows = complete.where(F.col("model") == name)
+        scored = model.transform(rows).select(vector_to_array(F.col(f"prob_{name}"))[1].alias("p"),
+                                              F.col("goal").alias("y"))
+        ll = M.log_loss(scored)
+        auc = M.rank_auc(scored)
+        frames.append(ll.join(auc, how="inner", on=F.lit(True)).select(
+            F.lit(name).alias("model"), F.lit(bundle.counts.get(name)).cast("long").alias("train_rows"),
+            F.col("n").alias("test_rows"), "log_loss", "auc"))
+    return frames[0].unionByName(frames[1])
+
+
+def _train(spark: SparkSession, root: str, weighted: bool = False):
+    from rinkflow.operators import model as M
+    from rinkflow.plans import pbp as PB
+    pbp = PB.build_pbp(*_pbp_inputs(spark, root))
+    features = M.shot_features(pbp)
+    train, test = _split_features(spark, features)
+    bundle = M.train_xg(train, _params(), _penalty_constant(feed_plays(spark, root)), weighted=weighted)
+    return pbp, bundle, test
+
+
+def train_xg(spark: SparkSession, root: str) -> DataFrame:
+    """Fit both models on the training games; held-out log-loss and AUC per model."""
+    _, bundle, test = _train(spark, root)
+    return _evaluate(bundle, test)
+
+
+def train_xg_weighted(spark: SparkSession, root: str) -> DataFrame:
+    """The same with goals weighted by non-goals over goals."""
+    _, bundle, test = _train(spark, root, weighted=True)
+    return _evaluate(bundle, test)
+
+
+def score_xg(spark: SparkSession, root: str) -> DataFrame:
+    """Every row of the log with its xG from the fitted models or the penalty-shot constant."""
+    from rinkflow.operators import model as M
+    pbp, bundle, _ = _train(spark, root)
+    return M.score_xg(pbp, bundle).select(*LOG_KEY, "strength_state", "secondary_type", "shot_distance", "xg")
+
+
+def feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    from rinkflow.operators import model as M
+    features = _features(spark, root)
+    train, _ = _split_features(spark, features)
+    bundle = M.train_xg(train, _params(), _penalty_constant(feed_plays(spark, root)))
+    return M.feature_importance(bundle)
+
+
+def persist_xg(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Fit, save, reload and compare: per model, features, constant, rows and the largest score change."""
+    from pyspark.ml.functions import vector_to_array
+    from rinkflow.operators import model as M
+    from rinkflow.sources import sinks as SK
+    out = out or SK.work_dir(spark, "xg-model")
+    features = _features(spark, root)
+    train, test = _split_features(spark, features)
+    bundle = M.train_xg(train, _params(), _penalty_constant(feed_plays(spark, root)))
+    M.save_bundle(bundle, out)
+    loaded = M.load_bundle(out)
+    complete, _ = M.complete_cases(test)
+    rows = []
+    for name in ("5v5", "st"):
+        subset = complete.where(F.col("model") == name)
+        a = bundle.models[name].transform(subset).select("game_id", "play_index",
+                                                         vector_to_array(F.col(f"prob_{name}"))[1].alias("p1"))
+        b = loaded.models[name].transform(subset).select("game_id", "play_index",
+                                                         vector_to_array(F.col(f"prob_{name}"))[1].alias("p2"))
+        diff = a.join(b, ["game_id", "play_index"]).agg(F.max(F.abs(F.col("p1") - F.col("p2"))).alias("d"),
+                                                         F.count(F.lit(1)).alias("n")).first()
+        rows.append((name, len(loaded.features[name]), float(loaded.penalty_shot_xg), int(loaded.counts[name]),
+                     int(diff["n"]), float(diff["d"] or 0.0), out))
+    return spark.createDataFrame(rows, "model string, n_features int, penalty_shot_xg double, train_rows long, "
+                                       "compared_rows long, max_abs_difference double, path string")
+
+
+def cross_validate_xg(spark: SparkSession, root: str) -> DataFrame:
+    from rinkflow.operators import model as M
+    features = _features(spark, root)
+    train, _ = _split_features(spark, features)
+    folds = M.game_folds(train)
+    return M.cross_validate_xg(train, folds, _params(), "5v5")
+
+
+def tune_xg(spark: SparkSession, root: str, grid=(1, 5, 10)) -> DataFrame:
+    """Cross-validated minimum child size; ``grid`` defaults to three points of the 1-10 range."""
+    from rinkflow.operators import model as M
+    features = _features(spark, root)
+    train, _ = _split_features(spark, features)
+    folds = M.game_folds(train)
+    return M.tune_xg(train, folds, grid, _params(), "5v5")
