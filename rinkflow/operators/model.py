@@ -263,7 +263,9 @@ def score_xg(pbp: DataFrame, bundle: XgBundle) -> DataFrame:
     shot without a location gets no xG.
     """
     kept = [c for c in pbp.columns if c != "xg"]
-    stash = {f"_orig_{c}": F.col(c) for c in kept}
+    written = set(FEATURES_ST) | {"goal", "eligible", "model", "last_event_type", "last_event_team_id",
+                                  "last_event_zone"}
+    stash = {f"_orig_{c}": F.col(c) for c in kept if c in written}
     df = shot_features(pbp.withColumns(stash), keep_all_rows=True)
     fill = {c: F.coalesce(F.col(c).cast("double"), F.lit(bundle.medians.get(c, 0.0))) for c in IMPUTED_FEATURES}
     df = df.withColumns(fill)
@@ -278,7 +280,8 @@ def score_xg(pbp: DataFrame, bundle: XgBundle) -> DataFrame:
     xg = (F.when(penalty_shot, F.lit(bundle.penalty_shot_xg))
           .when(F.col("eligible") & located & (F.col("model") == "5v5"), F.col("_p_5v5"))
           .when(F.col("eligible") & located & (F.col("model") == "st"), F.col("_p_st")))
-    return df.withColumn("xg", xg).select(*[F.col(f"_orig_{c}").alias(c) for c in kept], "xg")
+    return df.withColumn("xg", xg).select(*[F.col(f"_orig_{c}").alias(c) if c in written else F.col(c)
+                                            for c in kept], "xg")
 
 
 def scorer(bundle: XgBundle):
