@@ -664,3 +664,58 @@ def tune_xg(spark: SparkSession, root: str, grid=(1, 5, 10)) -> DataFrame:
     train, _ = _split_features(spark, features)
     folds = M.game_folds(train)
     return M.tune_xg(train, folds, grid, _params(), "5v5")
+
+
+# --- statistics pages ---------------------------------------------------------------
+
+def _page_rows(spark: SparkSession, root: str) -> DataFrame:
+    from rinkflow.sources import pages as PG
+    return PG.table_rows(read_table(spark, root, "stat_pages"))
+
+
+def html_table_rows(spark: SparkSession, root: str) -> DataFrame:
+    return _page_rows(spark, root).select("page_id", "url", "table_id", "row_number", "names", "cells", "links")
+
+
+def skater_season_stats(spark: SparkSession, root: str) -> DataFrame:
+    from rinkflow.sources import pages as PG
+    return PG.skater_season_stats(_page_rows(spark, root))
+
+
+def goalie_season_stats(spark: SparkSession, root: str) -> DataFrame:
+    from rinkflow.sources import pages as PG
+    return PG.goalie_season_stats(_page_rows(spark, root))
+
+
+def player_career_stats(spark: SparkSession, root: str, seasons: list[int] | None = None,
+                        league: str = "NHL") -> DataFrame:
+    from rinkflow.sources import pages as PG
+    return PG.player_career_stats(_page_rows(spark, root), seasons, league)
+
+
+def roster_bios(spark: SparkSession, root: str) -> DataFrame:
+    from rinkflow.sources import pages as PG
+    return PG.roster_bios(_page_rows(spark, root))
+
+
+def jersey_history(spark: SparkSession, root: str) -> DataFrame:
+    from rinkflow.sources import pages as PG
+    return PG.jersey_history(_page_rows(spark, root))
+
+
+def team_season_index(spark: SparkSession, root: str) -> DataFrame:
+    from rinkflow.sources import pages as PG
+    return PG.team_season_index(_page_rows(spark, root))
+
+
+def team_records(spark: SparkSession, root: str) -> DataFrame:
+    from rinkflow.sources import pages as PG
+    return PG.team_records(_page_rows(spark, root))
+
+
+def stat_leaders(spark: SparkSession, root: str, by: str = "goals", k: int = 10) -> DataFrame:
+    """Top skater seasons by ``by`` with team colours."""
+    from rinkflow.sources import pages as PG
+    stats = PG.skater_season_stats(_page_rows(spark, root))
+    return PG.stat_leaders(stats.select("season", "player_id", "player", "team", "goals", "assists", "points"),
+                           read_table(spark, root, "teams"), by, k)
