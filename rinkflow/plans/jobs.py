@@ -719,3 +719,70 @@ def stat_leaders(spark: SparkSession, root: str, by: str = "goals", k: int = 10)
     stats = PG.skater_season_stats(_page_rows(spark, root))
     return PG.stat_leaders(stats.select("season", "player_id", "player", "team", "goals", "assists", "points"),
                            read_table(spark, root, "teams"), by, k)
+
+
+# --- season compilation -------------------------------------------------------------
+
+def compile_seasons(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Compile every season into ``out``; the dataset summary of what was written."""
+    from rinkflow.plans import compile as CP
+    from rinkflow.sources import sinks as SK
+    out = out or SK.work_dir(spark, "seasons")
+    return CP.compile_seasons(spark, read_table(spark, root, "final_games"), read_table(spark, root, "schedule_rows"),
+                              read_table(spark, root, "game_feeds"), read_table(spark, root, "shift_charts"), out)
+
+
+def availability_flags(spark: SparkSession, root: str) -> DataFrame:
+    from rinkflow.plans import compile as CP
+    from rinkflow.sources import final_games as FG
+    from rinkflow.sources import shifts as SH
+    schedule = read_table(spark, root, "schedule_rows")
+    docs = FG.read_final_games_documents(read_table(spark, root, "final_games"), schedule)
+    return CP.availability_flags(schedule, docs, current_feeds(spark, root),
+                                 SH.shift_intervals(read_table(spark, root, "shift_charts")))
+
+
+def dataset_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per dataset and season, computed from the documents without writing them."""
+    from rinkflow.plans import compile as CP
+    from rinkflow.sources import final_games as FG
+    schedule = read_table(spark, root, "schedule_rows")
+    docs = FG.read_final_games_documents(read_table(spark, root, "final_games"), schedule)
+    return CP.dataset_summary(CP.season_tables(docs), availability_flags(spark, root))
+
+
+def schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    from rinkflow.plans import compile as CP
+    return CP.schema_drift(FD.parse_feeds(read_table(spark, root, "game_feeds")))
+
+
+def load_pbp(spark: SparkSession, root: str, seasons=None, shift_events: bool = False, out: str | None = None) -> DataFrame:
+    """Store the documents' play logs by season, then load ``seasons`` (all from 2011 by default)."""
+    from rinkflow.plans import compile as CP
+    from rinkflow.sources import final_games as FG
+    from rinkflow.sources import sinks as SK
+    out = out or SK.work_dir(spark, "pbp-store")
+    docs = FG.load_current_documents(read_table(spark, root, "final_games"))
+    tables = CP.season_tables(docs)
+    for name in ("pbp", "pbp_lite"):
+        SK.write_season(tables[name], f"{out}/{name}")
+    if seasons is None:
+        seasons = [r[0] for r in spark.read.parquet(f"{out}/pbp").select("season_end").distinct().collect()]
+    return CP.load_pbp(spark, out, seasons, shift_events)
+
+
+def refresh_seasons(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stream the landed final documents into compiled seasons; summary of the refreshed tables."""
+    from rinkflow.plans import compile as CP
+    from rinkflow.sources import sinks as SK
+    from rinkflow.streaming import refresh as RF
+    out = out or SK.work_dir(spark, "refresh")
+    schedule = read_table(spark, root, "schedule_rows")
+    landing = f"{root.rstrip('/')}/final_games*.parquet"
+    RF.refresh_seasons(spark, landing, schedule, read_table(spark, root, "game_feeds"),
+                       read_table(spark, root, "shift_charts"), f"{out}/tables", f"{out}/_checkpoint")
+    tables = {name: spark.read.parquet(f"{out}/tables/{name}") for name in
+              ("pbp", "skater_box", "goalie_box", "team_box", "game_info", "game_rosters", "scoring", "penalties",
+               "linescore", "three_stars", "scratches", "officials", "shots_by_period", "shootout", "player_box",
+               "season_rosters", "pbp_lite")}
+    return CP.dataset_summary(tables, spark.read.parquet(f"{out}/tables/schedule"))

@@ -37,9 +37,14 @@ def scheduled_with_document(schedule: DataFrame) -> DataFrame:
     return schedule.where(F.col("game_json")).select("game_id").distinct()
 
 
+def read_final_games_documents(raw: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Current parsed document of each scheduled game whose listing promises one."""
+    return load_current_documents(raw).join(scheduled_with_document(schedule), "game_id", "left_semi")
+
+
 def read_final_games(raw: DataFrame, schedule: DataFrame) -> DataFrame:
-    """Current document of each scheduled game whose listing promises one."""
-    docs = load_current_documents(raw).join(scheduled_with_document(schedule), "game_id", "left_semi")
+    """Current document of each scheduled game whose listing promises one, with its section count."""
+    docs = read_final_games_documents(raw, schedule)
     return docs.select("game_id", "landing_id", "season_end",
                        F.size(F.json_object_keys("body")).cast("int").alias("sections"))
 

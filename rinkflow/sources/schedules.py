@@ -48,6 +48,11 @@ def season_labels(schedule: DataFrame) -> DataFrame:
 
 def master_schedule(schedule: DataFrame) -> DataFrame:
     """All seasons in one index, one row per game, newest first."""
+    return schedule_games(schedule).orderBy(F.col("start_time").desc_nulls_last(), F.col("game_id").desc())
+
+
+def schedule_games(schedule: DataFrame) -> DataFrame:
+    """One row per scheduled game (latest listing's fields; document flag if any listing says so)."""
     latest = F.struct("listed_at", "season", "game_type", "game_date", "start_time_utc", "home_abbrev",
                       "away_abbrev")
     games = schedule.groupBy("game_id").agg(
@@ -59,7 +64,7 @@ def master_schedule(schedule: DataFrame) -> DataFrame:
         F.col("l.home_abbrev").alias("home_abbr"), F.col("l.away_abbrev").alias("away_abbr"),
         "game_json",
     )
-    return out.orderBy(F.col("start_time").desc_nulls_last(), F.col("game_id").desc())
+    return out
 
 
 def season_schedule(schedule: DataFrame, season: int | None = None) -> DataFrame:
