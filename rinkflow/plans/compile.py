@@ -109,6 +109,8 @@ def compile_seasons(spark: SparkSession, final_games: DataFrame, schedule: DataF
     intervals = SH.shift_intervals(charts)
     flagged = availability_flags(schedule, docs, current, intervals)
     flagged = flagged.withColumn("season_end", (F.col("season") % 10000).cast("int"))
+    if seasons is not None:
+        flagged = flagged.where(F.col("season_end").isin(*seasons))
     SK.write_season(flagged, f"{out}/schedule")
     docs.unpersist()
     stored = spark.read.parquet(f"{out}/schedule")
