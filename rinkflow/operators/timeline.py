@@ -145,13 +145,20 @@ def on_ice_slots(pbp: DataFrame, roster_order: Column, goalie_ids: Column) -> Da
 
 
 def fill_skater_counts(pbp: DataFrame) -> DataFrame:
-    """Null skater counts take the next known value, else the previous one."""
-    ahead = _game_order((Window.currentRow, Window.unboundedFollowing))
+    """Null skater counts take the next known value, else the previous one.
+
+    "Next known" is a running ``last`` over the game in descending order: a
+    frame reaching to the end of the partition would be recomputed for every
+    row, which is quadratic in the game's length.
+    """
+    ahead = Window.partitionBy("game_id").orderBy(F.col("event_idx").desc()) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     behind = _game_order((Window.unboundedPreceding, Window.currentRow))
-    return pbp.withColumns({
-        c: F.coalesce(F.col(c), F.first(c, ignorenulls=True).over(ahead), F.last(c, ignorenulls=True).over(behind))
-        for c in ("home_skaters", "away_skaters")
-    })
+    cols = ("home_skaters", "away_skaters")
+    nxt = pbp.withColumns({f"_next_{c}": F.last(c, ignorenulls=True).over(ahead) for c in cols})
+    return nxt.withColumns({
+        c: F.coalesce(F.col(c), F.col(f"_next_{c}"), F.last(c, ignorenulls=True).over(behind)) for c in cols
+    }).drop(*[f"_next_{c}" for c in cols])
 
 
 BOUNDARY_TYPES = ("PERIOD_START", "PERIOD_END", "GAME_END")

@@ -14,6 +14,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # The full game log is ~140 columns wide; keep whole-stage code generation on for it.
+    "spark.sql.codegen.maxFields": "1000",
 }
 
 
