@@ -492,6 +492,121 @@ SELECT CAST(game_id // 100000000 + 1 AS INT) AS season_end, list_sort(list_disti
                                                   AND shot_type IS NOT NULL))) AS shot_types
 FROM plays GROUP BY ALL"""
 
+SEASON_SCHEDULE_SQL = """
+WITH g AS (
+  SELECT game_id, arg_max(game_type, listed_at) AS game_type, arg_max(start_time_utc, listed_at) AS start_utc,
+    arg_max(home_abbrev, listed_at) AS home_abbr, arg_max(away_abbrev, listed_at) AS away_abbr,
+    arg_max(home_score, listed_at) FILTER (WHERE home_score IS NOT NULL AND away_score IS NOT NULL) AS home_score,
+    arg_max(away_score, listed_at) FILTER (WHERE home_score IS NOT NULL AND away_score IS NOT NULL) AS away_score
+  FROM schedule_rows WHERE game_type IN (2, 3) GROUP BY game_id
+), t AS (SELECT *, timezone('America/New_York', CAST(strptime(start_utc, '%Y-%m-%dT%H:%M:%SZ') AS TIMESTAMP) AT TIME ZONE 'UTC') AS local FROM g)
+SELECT game_id, CASE game_type WHEN 2 THEN 'REG' WHEN 3 THEN 'POST' END AS season_type, CAST(local AS DATE) AS game_date,
+  strftime(local, '%I:%M %p') AS game_time, home_abbr, away_abbr, home_score, away_score FROM t"""
+
+DAY_SCHEDULE_SQL = """
+WITH d AS (SELECT CAST(body AS JSON) AS j FROM league_docs WHERE kind = 'day_schedule' AND json_valid(body)),
+g AS (SELECT x.v AS g FROM d, unnest(CAST(json_extract(d.j, '$.gameWeek[0].games') AS JSON[])) AS x(v)),
+f AS (SELECT DISTINCT CAST(json_extract(g, '$.id') AS BIGINT) AS game_id, CAST(json_extract(g, '$.gameType') AS INT) AS game_type,
+        json_extract_string(g, '$.startTimeUTC') AS start_utc, json_extract_string(g, '$.homeTeam.abbrev') AS home_abbr,
+        json_extract_string(g, '$.awayTeam.abbrev') AS away_abbr, CAST(json_extract(g, '$.homeTeam.score') AS INT) AS home_score,
+        CAST(json_extract(g, '$.awayTeam.score') AS INT) AS away_score FROM g),
+t AS (SELECT *, timezone('America/New_York', CAST(strptime(start_utc, '%Y-%m-%dT%H:%M:%SZ') AS TIMESTAMP) AT TIME ZONE 'UTC') AS local
+      FROM f WHERE game_type IN (2, 3))
+SELECT game_id, CASE game_type WHEN 2 THEN 'REG' WHEN 3 THEN 'POST' END AS season_type, CAST(local AS DATE) AS game_date,
+  strftime(local, '%I:%M %p') AS game_time, home_abbr, away_abbr, home_score, away_score FROM t"""
+
+GAMES_WITH_PBP_SQL = f"""WITH {CURRENT_FEEDS}, s AS (SELECT game_id, min(TRY_CAST(game_date AS DATE)) AS game_date FROM schedule_rows GROUP BY game_id)
+SELECT s.game_id, s.game_date, CAST(json_array_length(json_extract(c.j, '$.plays')) AS INT) AS n_plays
+FROM s JOIN cur c ON s.game_id = c.game_id
+WHERE json_extract_string(c.j, '$.gameState') IN ('OFF', 'FINAL') AND json_array_length(json_extract(c.j, '$.plays')) > 0
+ORDER BY game_date DESC, game_id DESC"""
+
+INGEST_GAME_FEEDS_SQL = f"""WITH {CURRENT_FEEDS}, n AS (SELECT game_id, CAST(count(*) AS INT) AS landings FROM game_feeds GROUP BY game_id)
+SELECT c.game_id, c.landing_id, CAST(c.landed_at AS TIMESTAMP) AS landed_at, json_extract_string(c.j, '$.gameState') AS game_state,
+  CAST(coalesce(json_array_length(json_extract(c.j, '$.plays')), 0) AS INT) AS n_plays, n.landings
+FROM cur c JOIN n USING (game_id)"""
+
+WRITE_SEASON_SQL = """
+SELECT season_end, count(DISTINCT game_id) AS games FROM (SELECT DISTINCT game_id, body, season_end FROM final_games)
+GROUP BY season_end"""
+
+PENALTY_SUMMARY_SQL = f"""WITH {CURRENT_DOCUMENTS}, b AS (
+  SELECT d.game_id, d.season_end, blk.i AS bi, blk.v AS block
+  FROM docs d, unnest(CAST(json_extract(d.j, '$.penalties') AS JSON[])) WITH ORDINALITY AS blk(v, i)
+), p AS (
+  SELECT b.*, x.i AS pi, x.v AS pen FROM b, unnest(CAST(json_extract(b.block, '$.penalties') AS JSON[])) WITH ORDINALITY AS x(v, i)
+)
+SELECT game_id, season_end, CAST(row_number() OVER (PARTITION BY game_id ORDER BY bi, pi) AS INT) AS penalty_seq,
+  CAST(json_extract(block, '$.periodDescriptor.number') AS INT) AS period_number,
+  json_extract_string(block, '$.periodDescriptor.periodType') AS period_type,
+  CAST(json_extract(pen, '$.committedByPlayerId') AS BIGINT) AS player_id, json_extract_string(pen, '$.teamAbbrev') AS team_abbr,
+  json_extract_string(pen, '$.type') AS penalty_code, json_extract_string(pen, '$.descKey') AS desc_key,
+  CAST(json_extract(pen, '$.duration') AS INT) AS minutes, json_extract_string(pen, '$.timeInPeriod') AS time_in_period
+FROM p"""
+
+THREE_STARS_SQL = f"""WITH {CURRENT_DOCUMENTS}
+SELECT d.game_id, d.season_end, CAST(json_extract(s.v, '$.star') AS INT) AS star, CAST(json_extract(s.v, '$.playerId') AS BIGINT) AS player_id,
+  json_extract_string(s.v, '$.name') AS name, CAST(json_extract(d.j, '$.decisions.winner.id') AS BIGINT) AS winner_id,
+  json_extract_string(d.j, '$.decisions.winner.name') AS winner_name, CAST(json_extract(d.j, '$.decisions.loser.id') AS BIGINT) AS loser_id,
+  json_extract_string(d.j, '$.decisions.loser.name') AS loser_name
+FROM docs d, unnest(CAST(json_extract(d.j, '$.decisions.threeStars') AS JSON[])) AS s(v)"""
+
+SCRATCHES_SQL = f"""WITH {CURRENT_DOCUMENTS}
+SELECT d.game_id, d.season_end, CAST(json_extract(s.v, '$.id') AS BIGINT) AS player_id, json_extract_string(s.v, '$.firstName') AS first_name,
+  json_extract_string(s.v, '$.lastName') AS last_name
+FROM docs d, unnest(CAST(json_extract(d.j, '$.scratches') AS JSON[])) AS s(v)"""
+
+DATED_DOCUMENTS = CURRENT_DOCUMENTS + """,
+dated AS (
+  SELECT *, TRY_CAST(json_extract_string(CASE WHEN json_type(json_extract(j, '$.game_info')) = 'ARRAY'
+         THEN json_extract(j, '$.game_info[0]') ELSE json_extract(j, '$.game_info') END, '$.game_date') AS DATE) AS game_date
+  FROM docs
+)"""
+
+SHOTS_BY_PERIOD_SQL = f"""WITH {DATED_DOCUMENTS}
+SELECT d.game_id, d.season_end, d.game_date, json_extract_string(s.v, '$.teamAbbrev') AS team_abbr,
+  CAST(json_extract(s.v, '$.period') AS INT) AS period, CAST(json_extract(s.v, '$.shots') AS INT) AS shots
+FROM dated d, unnest(CAST(json_extract(d.j, '$.shots_by_period') AS JSON[])) AS s(v)"""
+
+SHOOTOUT_ATTEMPTS_SQL = f"""WITH {DATED_DOCUMENTS}
+SELECT d.game_id, d.season_end, d.game_date, CAST(json_extract(s.v, '$.sequence') AS INT) AS sequence,
+  CAST(json_extract(s.v, '$.playerId') AS BIGINT) AS player_id, json_extract_string(s.v, '$.teamAbbrev') AS team_abbr,
+  json_extract_string(s.v, '$.result') AS result
+FROM dated d, unnest(CAST(json_extract(d.j, '$.shootout') AS JSON[])) AS s(v)"""
+
+SHOT_MAP_SQL = f"""WITH {PLAYS}
+SELECT p.game_id, p.play_index, p.xf AS x_fixed, p.yf AS y_fixed, p.k = 'goal' AS goal, t.team_abbr, t.team_color1
+FROM teamed p LEFT JOIN teams t ON t.team_id = p.owner
+WHERE p.k IN ('goal', 'shot-on-goal', 'missed-shot') AND p.period BETWEEN 1 AND 4"""
+
+DRAFT_DETAILS_SQL = f"""WITH picks AS ({DRAFT_PICKS_SQL}),
+pd AS (SELECT doc_id, fetched_at, CAST(body AS JSON) AS j FROM league_docs WHERE kind = 'prospects' AND json_valid(body)),
+pr AS (SELECT CAST(json_extract(x.v, '$.id') AS BIGINT) AS id, x.v AS p, fetched_at, doc_id
+       FROM pd, unnest(CAST(json_extract(pd.j, '$.prospects') AS JSON[])) AS x(v)
+       QUALIFY row_number() OVER (PARTITION BY CAST(json_extract(x.v, '$.id') AS BIGINT) ORDER BY fetched_at DESC, doc_id DESC) = 1)
+SELECT k.draft_year, k.pick_overall, k.prospect_id, CAST(json_extract(pr.p, '$.nhlPlayerId') AS BIGINT) AS player_id,
+  json_extract_string(pr.p, '$.primaryPosition.code') AS position,
+  CASE WHEN json_extract_string(pr.p, '$.primaryPosition.code') IN ('C', 'L', 'R', 'LW', 'RW') THEN 'F'
+       WHEN json_extract_string(pr.p, '$.primaryPosition.code') = 'D' THEN 'D'
+       WHEN json_extract_string(pr.p, '$.primaryPosition.code') = 'G' THEN 'G' END AS position_group,
+  json_extract_string(pr.p, '$.prospectCategory.shortName') AS category, json_extract_string(pr.p, '$.amateurTeam.name') AS amateur_team,
+  json_extract_string(pr.p, '$.amateurLeague.name') AS amateur_league, TRY_CAST(json_extract_string(pr.p, '$.birthDate') AS DATE) AS birth_date
+FROM picks k LEFT JOIN pr ON k.prospect_id = pr.id WHERE k.draft_year > 1982"""
+
+CURRENT_ROSTERS_SQL = """
+WITH d AS (SELECT doc_id, season, fetched_at, CAST(body AS JSON) AS j FROM league_docs
+           WHERE kind = 'team_roster' AND json_valid(body)
+             AND season = (SELECT max(season) FROM league_docs WHERE kind = 'team_roster')),
+l AS (SELECT *, CAST(json_extract(j, '$.teamId') AS INT) AS team_id FROM d
+      QUALIFY row_number() OVER (PARTITION BY season, CAST(json_extract(j, '$.teamId') AS INT) ORDER BY fetched_at DESC, doc_id DESC) = 1),
+r AS (SELECT l.team_id, x.v AS r FROM l, unnest(CAST(json_extract(l.j, '$.roster') AS JSON[])) AS x(v))
+SELECT r.team_id, t.full_team_name, t.team_abbr, CAST(json_extract(r, '$.person.id') AS BIGINT) AS player_id,
+  json_extract_string(r, '$.person.fullName') AS player_name,
+  CASE WHEN regexp_full_match(trim(json_extract_string(r, '$.jerseyNumber')), '[0-9]+')
+       THEN TRY_CAST(trim(json_extract_string(r, '$.jerseyNumber')) AS INT) END AS jersey_number,
+  json_extract_string(r, '$.position.code') AS position
+FROM r LEFT JOIN teams t ON t.team_id = r.team_id"""
+
 # Query name → reference statement.
 STATEMENTS = {
     "flatten_plays": FLATTEN_PLAYS_SQL, "game_info": GAME_INFO_SQL, "game_rosters": GAME_ROSTERS_SQL,
@@ -510,4 +625,9 @@ STATEMENTS = {
     "player_page_key": PLAYER_PAGE_KEY_SQL, "resolve_teams": RESOLVE_TEAMS_SQL,
     "master_schedule": MASTER_SCHEDULE_SQL, "read_final_games": READ_FINAL_GAMES_SQL,
     "season_rosters": SEASON_ROSTERS_SQL, "vocabulary_profile": VOCABULARY_PROFILE_SQL,
+    "season_schedule": SEASON_SCHEDULE_SQL, "day_schedule": DAY_SCHEDULE_SQL, "games_with_pbp": GAMES_WITH_PBP_SQL,
+    "ingest_game_feeds": INGEST_GAME_FEEDS_SQL, "write_season": WRITE_SEASON_SQL, "penalty_summary": PENALTY_SUMMARY_SQL,
+    "three_stars": THREE_STARS_SQL, "scratches": SCRATCHES_SQL, "shots_by_period": SHOTS_BY_PERIOD_SQL,
+    "shootout_attempts": SHOOTOUT_ATTEMPTS_SQL, "shot_map": SHOT_MAP_SQL, "draft_details": DRAFT_DETAILS_SQL,
+    "current_rosters": CURRENT_ROSTERS_SQL,
 }
