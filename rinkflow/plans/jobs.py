@@ -781,8 +781,13 @@ def refresh_seasons(spark: SparkSession, root: str, out: str | None = None) -> D
     landing = f"{root.rstrip('/')}/final_games*.parquet"
     RF.refresh_seasons(spark, landing, schedule, read_table(spark, root, "game_feeds"),
                        read_table(spark, root, "shift_charts"), f"{out}/tables", f"{out}/_checkpoint")
-    tables = {name: spark.read.parquet(f"{out}/tables/{name}") for name in
-              ("pbp", "skater_box", "goalie_box", "team_box", "game_info", "game_rosters", "scoring", "penalties",
-               "linescore", "three_stars", "scratches", "officials", "shots_by_period", "shootout", "player_box",
-               "season_rosters", "pbp_lite")}
+    from pyspark.errors import AnalysisException
+    tables = {}
+    for name in ("pbp", "skater_box", "goalie_box", "team_box", "game_info", "game_rosters", "scoring", "penalties",
+                 "linescore", "three_stars", "scratches", "officials", "shots_by_period", "shootout", "player_box",
+                 "season_rosters", "pbp_lite"):
+        try:
+            tables[name] = spark.read.parquet(f"{out}/tables/{name}")
+        except AnalysisException:
+            continue  # an empty dataset is never written
     return CP.dataset_summary(tables, spark.read.parquet(f"{out}/tables/schedule"))
