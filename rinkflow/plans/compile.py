@@ -1,15 +1,15 @@
 """Season compilation: final game documents → season tables, flagged
 schedules and master indexes, each written partitioned by season.
 
-The documents are parsed once and persisted; every section table is then a
-projection of that one parse.  Each table is de-duplicated and written with
+The documents are parsed once and staged as Parquet in the run's folder;
+every section table is then a projection of that one parse that reads only
+its own nested column.  Each table is de-duplicated and written with
 dynamic partition overwrite, so compiling a season replaces exactly that
 season and a rerun changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,12 +30,13 @@ DOCUMENT_FLAGS = {
 }
 
 
-def season_tables(docs: DataFrame) -> dict[str, DataFrame]:
-    """Every season table of a set of current documents, de-duplicated."""
+def season_tables(docs: DataFrame, distinct: bool = True) -> dict[str, DataFrame]:
+    """Every season table of a set of current documents, de-duplicated unless
+    ``distinct`` is off (the season writer then de-duplicates as it clusters)."""
     tables = FG.section_tables(docs)
     tables["pbp_lite"] = tables["pbp"].where(F.col("event_type").isNotNull() & (F.col("event_type") != "CHANGE"))
     tables["season_rosters"] = tables["game_rosters"].drop("game_id")
-    return {name: df.distinct() for name, df in tables.items()}
+    return {name: df.distinct() for name, df in tables.items()} if distinct else tables
 
 
 def document_flags(docs: DataFrame) -> DataFrame:
@@ -99,11 +100,12 @@ def compile_seasons(spark: SparkSession, final_games: DataFrame, schedule: DataF
     docs = FG.read_final_games_documents(final_games, schedule)
     if seasons is not None:
         docs = docs.where(F.col("season_end").isin(*seasons))
-    docs = docs.persist(StorageLevel.MEMORY_AND_DISK)
-    tables = season_tables(docs)
+    staged = f"{out}/_documents"
+    docs = SK.stage_table(docs.select("game_id", "landing_id", "season_end", "doc"), staged)
+    tables = season_tables(docs, distinct=False)
     written = {}
     for name, df in tables.items():
-        if SK.write_season(df, f"{out}/{name}"):
+        if SK.write_season(df, f"{out}/{name}", dedupe=True):
             written[name] = spark.read.parquet(f"{out}/{name}")
     current = FD.load_current_feeds(feeds)
     intervals = SH.shift_intervals(charts)
@@ -112,7 +114,7 @@ def compile_seasons(spark: SparkSession, final_games: DataFrame, schedule: DataF
     if seasons is not None:
         flagged = flagged.where(F.col("season_end").isin(*seasons))
     SK.write_season(flagged, f"{out}/schedule")
-    docs.unpersist()
+    SK.remove_staged(spark, staged)
     stored = spark.read.parquet(f"{out}/schedule")
     master = stored.orderBy(F.col("start_time").desc_nulls_last(), F.col("game_id").desc())
     master.write.mode("overwrite").parquet(f"{out}/master_schedule")

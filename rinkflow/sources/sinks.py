@@ -25,17 +25,39 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def write_season(df: DataFrame, path: str, codec: str = "zstd") -> list[int]:
+def season_buckets(spark: SparkSession, seasons: int) -> int:
+    """Files per season partition: the shuffle width spread over the seasons written.
+
+    A season's rows are spread over this many tasks (by a hash of the game),
+    so no season is written by one task, and each task writes few files.
+    """
+    try:
+        width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    except (TypeError, ValueError):
+        width = spark.sparkContext.defaultParallelism
+    return max(1, width // max(1, seasons))
+
+
+def write_season(df: DataFrame, path: str, codec: str = "zstd", dedupe: bool = False) -> list[int]:
     """Replace the seasons present in ``df`` under ``path``; return them.
 
     An empty dataset writes nothing (and returns no seasons).  The season
-    list is bounded by the number of seasons, so it is safe to bring to the
-    driver.
+    list is a small partial aggregate, bounded by the number of seasons, so
+    it is safe to bring to the driver.  Rows are clustered by season and a
+    game-hash bucket before writing, so each task writes one file per
+    season it holds instead of one per season of the whole dataset;
+    ``dedupe`` drops repeated rows within that same exchange.
     """
     seasons = sorted(r[0] for r in df.select(SEASON_COLUMN).distinct().collect())
     if not seasons:
         return []
-    (df.write.mode("overwrite")
+    buckets = season_buckets(df.sparkSession, len(seasons))
+    key = [F.col("game_id")] if "game_id" in df.columns else [F.col(c) for c in df.columns]
+    clustered = df.withColumn("_bucket", F.pmod(F.xxhash64(*key), F.lit(buckets))) \
+        .repartition(SEASON_COLUMN, "_bucket")
+    if dedupe:
+        clustered = clustered.distinct()
+    (clustered.drop("_bucket").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("compression", codec)
      .partitionBy(SEASON_COLUMN)
@@ -43,6 +65,24 @@ def write_season(df: DataFrame, path: str, codec: str = "zstd") -> list[int]:
     return seasons
 
 
+def stage_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet under ``path`` and read it back.
+
+    Cuts the lineage of an expensive intermediate (parsed documents) with a
+    written table that every later job reads column by column, and that
+    survives the loss of any executor.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def remove_staged(spark: SparkSession, path: str) -> None:
+    """Delete a folder that :func:`stage_table` wrote earlier in the same run."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
 def season_game_counts(spark: SparkSession, path: str, seasons: list[int]) -> DataFrame:
     """Distinct games per written season, read back from storage."""
     schema = T.StructType([T.StructField(SEASON_COLUMN, T.IntegerType()), T.StructField("games", T.LongType())])
