@@ -68,15 +68,37 @@ def map_lookup(mapping: dict, key: Column) -> Column:
     return F.try_element_at(F.create_map(*pairs), key)
 
 
+# Feed play types and their log event type; any other key is upper-cased with
+# dashes as underscores.
+EVENT_TYPES = {
+    "faceoff": "FACEOFF", "hit": "HIT", "giveaway": "GIVEAWAY", "takeaway": "TAKEAWAY",
+    "shot-on-goal": "SHOT", "missed-shot": "MISSED_SHOT", "blocked-shot": "BLOCKED_SHOT", "goal": "GOAL",
+    "penalty": "PENALTY", "delayed-penalty": "DELAYED_PENALTY", "stoppage": "STOP",
+    "period-start": "PERIOD_START", "period-end": "PERIOD_END", "game-end": "GAME_END",
+    "shootout-complete": "SHOOTOUT_COMPLETE", "failed-shot-attempt": "FAILED_SHOT_ATTEMPT", "change": "CHANGE",
+}
+
+
 def event_type(type_desc_key: Column) -> Column:
-    """Feed ``typeDescKey`` → log event type (``SHOT``, ``STOP``, ...)."""
-    t = F.upper(F.regexp_replace(type_desc_key, "-", "_"))
-    return F.when(t == "SHOT_ON_GOAL", "SHOT").when(t == "STOPPAGE", "STOP").otherwise(t)
+    """Feed ``typeDescKey`` → log event type (``SHOT``, ``STOP``, ...).
+
+    Known keys are an exact lookup; case mapping (costly per row under ICU)
+    runs only for keys outside the vocabulary.
+    """
+    def general(key: Column) -> Column:
+        t = F.upper(F.regexp_replace(key, "-", "_"))
+        return F.when(t == "SHOT_ON_GOAL", "SHOT").when(t == "STOPPAGE", "STOP").otherwise(t)
+    return F.coalesce(map_lookup(EVENT_TYPES, type_desc_key), general(type_desc_key))
 
 
 def shot_type_label(raw: Column) -> Column:
-    """Old and new shot-type spellings → one label; unknown text passes through."""
-    return F.coalesce(map_lookup(SHOT_TYPE_LABELS, F.lower(F.trim(raw))), raw)
+    """Old and new shot-type spellings → one label; unknown text passes through.
+
+    Spellings already in the table's keys or labels match exactly; only other
+    text is trimmed and lower-cased before the lookup.
+    """
+    exact = {**SHOT_TYPE_LABELS, **{label: label for label in SHOT_TYPE_LABELS.values()}}
+    return F.coalesce(map_lookup(exact, raw), map_lookup(SHOT_TYPE_LABELS, F.lower(F.trim(raw))), raw)
 
 
 def situation_digit(code: Column, position: int) -> Column:

@@ -43,7 +43,7 @@ def change_events(intervals: DataFrame) -> DataFrame:
     rows = shifts.select("game_id", "team_id", "period", "player_id", F.inline(marks))
 
     def ids(kind: str) -> Column:
-        return F.array_sort(F.collect_set(F.when(F.col("kind") == kind, F.col("player_id"))))
+        return F.sort_array(F.collect_set(F.when(F.col("kind") == kind, F.col("player_id"))))
 
     grouped = rows.groupBy("game_id", "team_id", "period", "k").agg(
         F.max("t").alias("period_seconds"), ids("on").alias("ids_on"), ids("off").alias("ids_off"),
@@ -128,13 +128,14 @@ def on_ice_slots(pbp: DataFrame, roster_order: Column, goalie_ids: Column) -> Da
     """
     out = pbp
     for side in ("home", "away"):
-        ordered = F.transform(
-            F.array_sort(F.transform(F.coalesce(F.col(f"{side}_on"), F.array().cast("array<bigint>")),
-                                     lambda p: F.struct(F.coalesce(F.try_element_at(roster_order, p), F.lit(999)).alias("o"),
-                                                        p.alias("p")))),
-            lambda s: s["p"])
+        # sort_array orders the (position, id) pairs with a compiled comparator;
+        # neither field is ever null here, so it matches any ascending sort.
+        ordered = F.sort_array(F.transform(F.coalesce(F.col(f"{side}_on"), F.array().cast("array<bigint>")),
+                                           lambda p: F.struct(F.coalesce(F.try_element_at(roster_order, p),
+                                                                         F.lit(999)).alias("o"), p.alias("p"))))["p"]
         out = out.withColumn(f"_{side}_sorted", ordered)
-        goalie = F.get(F.filter(F.col(f"_{side}_sorted"), lambda p: F.array_contains(goalie_ids, p)), 0)
+        # array_intersect keeps the line-up's order, so this is its first goalie.
+        goalie = F.get(F.array_intersect(F.col(f"_{side}_sorted"), goalie_ids), 0)
         out = out.withColumn(f"{side}_goalie", goalie)
         out = out.withColumns({
             f"{side}_on_{i}": F.when(F.get(F.col(f"_{side}_sorted"), i - 1) == F.col(f"{side}_goalie"), None)

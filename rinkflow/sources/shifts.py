@@ -48,8 +48,8 @@ def shift_changes(intervals: DataFrame) -> DataFrame:
             F.struct(F.col("start_s").alias("period_seconds"), F.lit(True).alias("on")),
             F.struct(F.col("end_s").alias("period_seconds"), F.lit(False).alias("on")))))
     grouped = ends.groupBy("game_id", "team_id", "period", "period_seconds").agg(
-        F.array_sort(F.collect_set(F.when(F.col("on"), F.col("player_id")))).alias("ids_on"),
-        F.array_sort(F.collect_set(F.when(~F.col("on"), F.col("player_id")))).alias("ids_off"),
+        F.sort_array(F.collect_set(F.when(F.col("on"), F.col("player_id")))).alias("ids_on"),
+        F.sort_array(F.collect_set(F.when(~F.col("on"), F.col("player_id")))).alias("ids_off"),
     )
     gs = R.game_seconds(F.col("period_seconds"), F.col("period"))
     return grouped.select(
