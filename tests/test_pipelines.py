@@ -64,6 +64,21 @@ def test_write_season_replaces_only_its_seasons(spark):
     assert SK.write_season(spark.createDataFrame([], "game_id long, season_end int, v string"), out) == []
 
 
+def test_write_season_dedupes_and_spreads_seasons(spark):
+    out = tempfile.mkdtemp(prefix="rinkflow-test-")
+    rows = [(g, 2020 + g % 3, f"v{g % 5}") for g in range(60)]
+    rows += rows[:10]  # repeated rows, as from a document landed twice
+    df = spark.createDataFrame(rows, "game_id long, season_end int, v string")
+    assert SK.write_season(df, out, dedupe=True) == [2020, 2021, 2022]
+    stored = spark.read.parquet(out)
+    assert stored.count() == 60
+    assert sorted(tuple(r) for r in stored.select("game_id", "season_end", "v").collect()) == sorted(set(rows))
+    files = stored.select(F.input_file_name().alias("f"), "season_end").distinct()
+    per_season = {r.season_end: r.n for r in files.groupBy("season_end").agg(F.count("*").alias("n")).collect()}
+    buckets = SK.season_buckets(spark, 3)
+    assert all(1 <= n <= buckets for n in per_season.values())
+
+
 def test_refresh_in_two_landings_equals_batch(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     final = spark.read.parquet(f"{root}/final_games.parquet")

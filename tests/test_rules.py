@@ -124,3 +124,18 @@ def test_roster_jersey_and_record_pages(spark):
 def test_header_names_are_snake_case():
     assert PG.snake_names(["Rk", "+/-", "S%", "EV", "EV", "T/O", ""]) == \
         ["rk", "x", "s_percent", "ev", "ev_2", "t_o", "x_2"]
+
+
+def test_event_types_known_and_unseen_keys(spark):
+    keys = ["shot-on-goal", "stoppage", "blocked-shot", "faceoff", "some-new-kind", None]
+    df = spark.createDataFrame([(k,) for k in keys], "k string")
+    got = [r.t for r in df.select(R.event_type(F.col("k")).alias("t")).collect()]
+    assert got == ["SHOT", "STOP", "BLOCKED_SHOT", "FACEOFF", "SOME_NEW_KIND", None]
+
+
+def test_shot_type_labels_any_spelling(spark):
+    raws = ["Wrist Shot", "wrist", " WRIST SHOT ", "tip-in", "Tip-In", "Wrap-around", "between-legs", "knuckler", None]
+    df = spark.createDataFrame([(r,) for r in raws], "raw string")
+    got = [r.s for r in df.select(R.shot_type_label(F.col("raw")).alias("s")).collect()]
+    assert got == ["Wrist Shot", "Wrist Shot", "Wrist Shot", "Tip-In", "Tip-In", "Wrap-around", "Between Legs",
+                   "knuckler", None]
