@@ -89,17 +89,25 @@ def build_pbp(feeds: DataFrame, charts: DataFrame, teams: DataFrame, scorer: Sco
     """
     current = FD.load_current_feeds(feeds)
     plays = decorated_plays(current)
+
+    # Orientation from shooting positions, used by games without shifts.  It
+    # needs plays only, so it runs on the plays before the change rows and
+    # the wide log exist.
+    geometry = ("x_fixed", "y_fixed", "shot_distance", "shot_angle", "event_zone")
+    plays = plays.withColumnsRenamed({c: f"_{c}_clock" for c in geometry})
+    plays = TL.infer_attack_direction(plays)
+    plays = plays.withColumnsRenamed({**{c: f"_{c}_inferred" for c in geometry},
+                                      **{f"_{c}_clock": c for c in geometry}})
+
     changes = TL.change_events(SH.shift_intervals(charts))
     log = TL.merge_timeline(plays, changes)
     log = TL.on_ice_state(log)
     sh = F.col("has_shifts")
 
-    # Games without shifts: orientation from shooting positions, no line-ups.
-    geometry = ("x_fixed", "y_fixed", "shot_distance", "shot_angle", "event_zone")
-    log = log.withColumnsRenamed({c: f"_{c}_clock" for c in geometry})
-    log = TL.infer_attack_direction(log)
-    log = log.withColumns({c: F.when(sh, F.col(f"_{c}_clock")).otherwise(F.col(c)) for c in geometry})
-    log = log.drop(*[f"_{c}_clock" for c in geometry]).withColumns({
+    # Games without shifts: inferred orientation, no line-ups.
+    log = log.withColumns({c: F.when(sh, F.col(c)).otherwise(F.col(f"_{c}_inferred")) for c in geometry})
+    log = log.select(*[c for c in log.columns if c not in geometry and not c.endswith("_inferred")], *geometry)
+    log = log.withColumns({
         "home_on": F.when(sh, F.coalesce(F.col("home_on"), F.array().cast("array<bigint>"))),
         "away_on": F.when(sh, F.coalesce(F.col("away_on"), F.array().cast("array<bigint>"))),
     })
