@@ -35,14 +35,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names a folder every executor can reach, and it
-    is used as given.  Only when it is unset (a local session, a test) is a
-    fresh folder made and recorded in the session.
+    is used as given.  Only when it is unset in a local session is a fresh
+    folder made, once per Spark context; elsewhere the setting is required.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        spark.sparkContext.setCheckpointDir(current)
-        return current
-    folder = tempfile.mkdtemp(prefix="rinkflow-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        if context.getCheckpointDir():
+            return context.getCheckpointDir()
+        if not context.master.startswith("local[") and context.master != "local":
+            raise ValueError("spark.checkpoint.dir must name a folder that the driver and all executors share")
+        folder = tempfile.mkdtemp(prefix="rinkflow-ckpt-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
     return folder
