@@ -7,8 +7,8 @@ threshold.  The join runs in these steps:
 2. Each class is filed under a prefix of its shingles, in one global order
    that puts frequent shingles last.  Sets as similar as the threshold share
    a shingle of their prefixes, so partners always meet in some bucket.
-3. Every class is compared with the first class of each of its buckets.
-   These few links already connect large groups of near copies.
+3. In half of the buckets, every class is compared with one random class of
+   the bucket.  These few links already connect most near copies.
 4. In buckets that still hold several components, a signature tree finds the
    remaining candidates: nodes hold the OR of their members' token bitmaps
    and their range of sizes, and a dual traversal drops node pairs whose
@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkflow.llm.staging import connected_components, staged
+from rinkflow.llm.staging import MARKS, connected_components, marked_rows, staged
 from rinkflow.llm.words import mix, shingle_sets, split_words, text_slices
 
 #: Bytes between words: space, tab, line feed, vertical tab, form feed, return.
@@ -43,8 +43,8 @@ FANOUT = 16
 #: Node pairs opened at once; each gives up to FANOUT * FANOUT pairs of children.
 PAIRS_AT_ONCE = 200
 
-#: One bucket in this many gives the first links.
-FIRST_BUCKETS = 8
+#: One bucket in this many gives first links; they only spare the trees work.
+FIRST_BUCKETS = 2
 
 #: A shingle is frequent when more than one text in this many holds it.
 FREQUENT_SHARE = 2000
@@ -198,7 +198,7 @@ def _possible(size_a, size_b, only_a, only_b, percent: int) -> np.ndarray:
 
 
 def _first_links(percent: int):
-    """Candidates: each member of a bucket with the bucket's first member."""
+    """Candidates: each member of a bucket with the bucket's first row."""
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = None
         seen: set[tuple[int, int]] = set()
@@ -296,8 +296,12 @@ def _verified(pairs: DataFrame, docs: DataFrame, ids: DataFrame, text: str, n: i
     Only texts that occur in a pair are turned into sets again; ``ids`` has
     one text's id for each key.
     """
+    wanted = pairs.select(F.col("a").alias("key")).unionAll(pairs.select(F.col("b").alias("key"))).distinct()
+    marked = docs.sparkSession.sparkContext.broadcast(marked_rows(ids.join(wanted, "key", "left_semi").select(F.xxhash64("id").alias("mark"))))
+
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(marked.value[batch.column(0).to_numpy() & (MARKS - 1)]))
             for _, _, data, offsets in text_slices(batch, text):
                 sets = shingle_sets(split_words(data, offsets, SPACES), n)
                 yield pa.RecordBatch.from_arrays([_signed(_set_keys(sets)), pa.array([t.tobytes() for t in sets], pa.binary())],
@@ -312,10 +316,9 @@ def _verified(pairs: DataFrame, docs: DataFrame, ids: DataFrame, text: str, n: i
                 good.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select([0, 1]).filter(pa.array(good, pa.bool_()))
 
-    wanted = pairs.select(F.col("a").alias("key")).unionAll(pairs.select(F.col("b").alias("key"))).distinct()
-    chosen = ids.join(wanted, "key", "left_semi").select("id").distinct()
-    sets = staged(docs.join(chosen, "id", "left_semi").select(text).mapInArrow(expand, "key long, tokens binary"), "sets")
-    sets = sets.dropDuplicates(["key"])
+    texts = docs.select(F.xxhash64("id").alias("mark"), text)
+    sets = texts.mapInArrow(expand, "key long, tokens binary").join(wanted, "key", "left_semi").dropDuplicates(["key"])
+    sets = staged(sets, "sets")
     joined = (pairs.join(sets.select(F.col("key").alias("a"), F.col("tokens").alias("x")), "a")
               .join(sets.select(F.col("key").alias("b"), F.col("tokens").alias("y")), "b").select("a", "b", "x", "y"))
     return staged(joined.mapInArrow(compare, "a long, b long"), "verified")
@@ -333,6 +336,7 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
     without an id joins others only if its shingle set equals one of theirs.
     Other columns are ignored.
     """
+    width = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
     signatures = _signatures(docs, "id", "text", n, percent)
     filed = signatures.where("prefix IS NOT NULL")
@@ -343,7 +347,7 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
     bitmaps = filed.select("key", "bitmap").dropDuplicates(["key"])
 
     first = shared.where(F.col("token") % FIRST_BUCKETS == 0).join(bitmaps, "key").select("token", "key", "size", "bitmap")
-    pairs = staged(first.repartition("token").sortWithinPartitions("token", "key")
+    pairs = staged(first.repartition(width, "token").sortWithinPartitions("token", F.xxhash64("token", "key"))
                    .mapInArrow(_first_links(percent), "a long, b long").distinct(), "pairs")
     links = _verified(pairs, docs, ids, "text", n, percent)
     components = connected_components(links)
@@ -354,7 +358,7 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
              .where("low < high").select("token"))
     opened = (labelled.join(mixed, "token", "left_semi").join(bitmaps, "key")
               .select("token", "key", "size", "bitmap", "component"))
-    pairs = staged(opened.repartition("token").sortWithinPartitions("token")
+    pairs = staged(opened.repartition(width, "token").sortWithinPartitions("token")
                    .mapInArrow(_open_links(percent), "a long, b long").distinct(), "pairs")
     more = _verified(pairs, docs, ids, "text", n, percent)
     components = connected_components(links.unionAll(more))

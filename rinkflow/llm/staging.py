@@ -9,12 +9,32 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkflow.sources.sinks import work_dir
 
 
+#: Size of the table that marks rows by a hash; 4 MB of bits, whatever the number of rows.
+MARKS = 1 << 25
+
+
+def marked_rows(hashes: DataFrame) -> np.ndarray:
+    """A table of ``MARKS`` flags, set at the low bits of the hashes in the one column of ``hashes``.
+
+    Lets a scan pass over most rows that a later join would drop, without
+    shuffling their texts.  A set flag may stand for other rows too, so the
+    join still decides.
+    """
+    at = F.col(hashes.columns[0]).bitwiseAND(MARKS - 1)
+    parts = hashes.groupBy((at / 32768).cast("int").alias("part")).agg(F.bitmap_construct_agg(at % 32768).alias("bits"))
+    flags = np.zeros(MARKS, bool)
+    for part, bits in parts.collect():
+        flags[part * 32768:(part + 1) * 32768] = np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little")
+    return flags
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder under the shared checkpoint folder and read it back."""
     path = work_dir(df.sparkSession, name)
