@@ -6,7 +6,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rinkflow.llm.decontaminate import test_passages
+from rinkflow.llm.languages import fit_languages, identify_languages
 from rinkflow.llm.near_copies import near_copies
 from rinkflow.sources.tables import read_table
 
@@ -14,3 +17,19 @@ from rinkflow.sources.tables import read_table
 def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share four fifths of their five-word shingles."""
     return near_copies(read_table(spark, root, "documents"))
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What each document shares with the test items, and whether it counts as contaminated."""
+    found = test_passages(read_table(spark, root, "documents").select("doc_id", "text"), read_table(spark, root, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language of each document; a quarter of the documents is held out of the fit."""
+    docs = read_table(spark, root, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    filters = fit_languages(docs.where(~held_out & F.col("doc_id").isNotNull()))
+    found = identify_languages(docs.select("doc_id", "text"), filters)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
