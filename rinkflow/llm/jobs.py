@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from rinkflow.llm.decontaminate import test_passages
 from rinkflow.llm.languages import fit_languages, identify_languages
 from rinkflow.llm.near_copies import near_copies
+from rinkflow.llm.personal_data import find_personal_data
+from rinkflow.llm.secrets import find_secrets
 from rinkflow.sources.tables import read_table
 
 
@@ -33,3 +35,15 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     filters = fit_languages(docs.where(~held_out & F.col("doc_id").isNotNull()))
     found = identify_languages(docs.select("doc_id", "text"), filters)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Email and IP addresses, card and phone numbers, and identifiers found by context, per document."""
+    found = find_personal_data(read_table(spark, root, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base_spans", 256).alias("base_sha256"), "spans")
+
+
+def secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Assigned passwords and tokens, access keys, hex keys and random credentials per document."""
+    found = find_secrets(read_table(spark, root, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("base_spans", 256).alias("base_sha256"), "spans")
