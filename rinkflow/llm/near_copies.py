@@ -22,6 +22,7 @@ expanded into pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -290,8 +291,8 @@ def _set_keys(sets: list[np.ndarray]) -> np.ndarray:
     return np.array([mix(t).sum(dtype=np.uint64) for t in sets], np.uint64)
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, ids: DataFrame, text: str, n: int, percent: int) -> DataFrame:
-    """Pairs of set keys whose full shingle sets reach the threshold.
+def _passing(pairs: DataFrame, docs: DataFrame, ids: DataFrame, text: str, n: int, pack, test, name: str) -> DataFrame:
+    """Pairs of set keys whose packed sets pass ``test``.
 
     Only texts that occur in a pair are turned into sets again; ``ids`` has
     one text's id for each key.
@@ -304,24 +305,53 @@ def _verified(pairs: DataFrame, docs: DataFrame, ids: DataFrame, text: str, n: i
             batch = batch.filter(pa.array(marked.value[batch.column(0).to_numpy() & (MARKS - 1)]))
             for _, _, data, offsets in text_slices(batch, text):
                 sets = shingle_sets(split_words(data, offsets, SPACES), n)
-                yield pa.RecordBatch.from_arrays([_signed(_set_keys(sets)), pa.array([t.tobytes() for t in sets], pa.binary())],
-                                                 ["key", "tokens"])
+                yield pa.RecordBatch.from_arrays([_signed(_set_keys(sets)), pa.array([pack(t) for t in sets], pa.binary())], ["key", "packed"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            good = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = (np.frombuffer(t.as_buffer(), np.uint64) for t in (x, y))
-                common = len(np.intersect1d(x, y, assume_unique=True))
-                good.append(100 * common >= percent * (len(x) + len(y) - common))
+            good = [test(x.as_buffer(), y.as_buffer()) for x, y in zip(batch.column(2), batch.column(3))]
             yield batch.select([0, 1]).filter(pa.array(good, pa.bool_()))
 
     texts = docs.select(F.xxhash64("id").alias("mark"), text)
-    sets = texts.mapInArrow(expand, "key long, tokens binary").join(wanted, "key", "left_semi").dropDuplicates(["key"])
-    sets = staged(sets, "sets")
-    joined = (pairs.join(sets.select(F.col("key").alias("a"), F.col("tokens").alias("x")), "a")
-              .join(sets.select(F.col("key").alias("b"), F.col("tokens").alias("y")), "b").select("a", "b", "x", "y"))
-    return staged(joined.mapInArrow(compare, "a long, b long"), "verified")
+    sets = staged(texts.mapInArrow(expand, "key long, packed binary").join(wanted, "key", "left_semi"), "sets")
+    joined = (pairs.join(sets.select(F.col("key").alias("a"), F.col("packed").alias("x")), "a")
+              .join(sets.select(F.col("key").alias("b"), F.col("packed").alias("y")), "b").select("a", "b", "x", "y"))
+    return staged(joined.mapInArrow(compare, "a long, b long"), name)
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, ids: DataFrame, text: str, n: int, percent: int) -> DataFrame:
+    """Pairs of set keys whose full shingle sets reach the threshold.
+
+    Outlines, an eighth of the sets' size, leave few pairs that need the sets
+    themselves.
+    """
+    likely = _passing(pairs, docs, ids, text, n, _outline, partial(_outlines_allow, percent=percent), "likely")
+    return _passing(likely, docs, ids, text, n, np.ndarray.tobytes, partial(_similar, percent=percent), "verified")
+
+
+def _outline(tokens: np.ndarray) -> bytes:
+    """A bitmap with 8 to 16 bits per token, in a size that is a power of two."""
+    bits = np.zeros(8 << max(0, len(tokens) - 1).bit_length(), bool)
+    bits[(mix(tokens) & np.uint64(len(bits) - 1)).astype(np.int64)] = True
+    return np.packbits(bits).tobytes() + len(tokens).to_bytes(8, "little")
+
+
+def _outlines_allow(x: pa.Buffer, y: pa.Buffer, percent: int) -> bool:
+    """Whether two sets can reach the threshold, judged by their outlines."""
+    x, y = np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)
+    sizes = int(x[-8:].view(np.int64)[0]), int(y[-8:].view(np.int64)[0])
+    x, y = x[:-8], y[:-8]
+    width = min(len(x), len(y))
+    x, y = (np.bitwise_or.reduce(z.reshape(-1, width)) for z in (x, y))
+    only = int(np.bitwise_count(x & ~y).sum(dtype=np.int64)), int(np.bitwise_count(y & ~x).sum(dtype=np.int64))
+    return bool(_possible(*sizes, *only, percent))
+
+
+def _similar(x: pa.Buffer, y: pa.Buffer, percent: int) -> bool:
+    """Whether two shingle sets reach the threshold."""
+    x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+    common = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * common >= percent * (len(x) + len(y) - common)
 
 
 def near_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
