@@ -5,12 +5,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkflow.llm.decontaminate import test_passages
 from rinkflow.llm.languages import fit_languages, identify_languages
 from rinkflow.llm.near_copies import near_copies
+from rinkflow.llm.packing import pack_documents
 from rinkflow.llm.personal_data import find_personal_data
 from rinkflow.llm.secrets import find_secrets
 from rinkflow.sources.tables import read_table
@@ -47,3 +50,8 @@ def secrets(spark: SparkSession, root: str) -> DataFrame:
     """Assigned passwords and tokens, access keys, hex keys and random credentials per document."""
     found = find_secrets(read_table(spark, root, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("base_spans", 256).alias("base_sha256"), "spans")
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents packed into sequences of 2048 tokens; TOKENIZER_DIR names the tokenizers' folder."""
+    return pack_documents(read_table(spark, root, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
