@@ -16,8 +16,13 @@ from rinkflow.llm.near_copies import near_copies
 from rinkflow.llm.packing import pack_documents
 from rinkflow.llm.personal_data import find_personal_data
 from rinkflow.llm.secrets import find_secrets
+from rinkflow.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from rinkflow.sources.tables import read_table
 
+#: Verdicts that are settled for hosts with their subdomains and the beginnings of paths.
+URL_RULES = [Rule(ALLOW, "org", "/"), Rule(BLOCK, "example.org", "/es/"), Rule(BLOCK, "example.org", "/en/1"),
+             Rule(ALLOW, "com", "/fr/"), Rule(BLOCK, "com", "/de/")]
+
 
 def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share four fifths of their five-word shingles."""
@@ -55,3 +60,8 @@ def secrets(spark: SparkSession, root: str) -> DataFrame:
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens; TOKENIZER_DIR names the tokenizers' folder."""
     return pack_documents(read_table(spark, root, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's URL is allowed, by rule or by the words of its host and path."""
+    return judge_urls(read_table(spark, root, "pages"), URL_RULES)
