@@ -16,6 +16,7 @@ from rinkflow.llm.near_copies import near_copies
 from rinkflow.llm.packing import pack_documents
 from rinkflow.llm.personal_data import find_personal_data
 from rinkflow.llm.secrets import find_secrets
+from rinkflow.llm.similar_vectors import similar_vectors
 from rinkflow.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from rinkflow.sources.tables import read_table
 
@@ -65,3 +66,8 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether each page's URL is allowed, by rule or by the words of its host and path."""
     return judge_urls(read_table(spark, root, "pages"), URL_RULES)
+
+
+def similar_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of embeddings with a cosine similarity of 0.9 or more."""
+    return similar_vectors(read_table(spark, root, "embeddings"))
