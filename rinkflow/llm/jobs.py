@@ -15,6 +15,7 @@ from rinkflow.llm.languages import fit_languages, identify_languages
 from rinkflow.llm.near_copies import near_copies
 from rinkflow.llm.packing import pack_documents
 from rinkflow.llm.personal_data import find_personal_data
+from rinkflow.llm.repeated_passages import repeated_passages
 from rinkflow.llm.secrets import find_secrets
 from rinkflow.llm.similar_vectors import similar_vectors
 from rinkflow.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
@@ -71,3 +72,8 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Groups of embeddings with a cosine similarity of 0.9 or more."""
     return similar_vectors(read_table(spark, root, "embeddings"))
+
+
+def repeated_document_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages that several documents share, and which occurrences to remove."""
+    return repeated_passages(read_table(spark, root, "documents"))

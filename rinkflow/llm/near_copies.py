@@ -119,7 +119,7 @@ def _signatures(docs: DataFrame, id_column: str, text: str, n: int, percent: int
             ids = batch.column(0)
             for row, size, data, offsets in text_slices(batch, text):
                 sets = shingle_sets(split_words(data, offsets, SPACES), n)
-                keys = _set_keys(sets)
+                keys = set_keys(sets)
                 prefixes, bitmaps = [], []
                 for key, tokens in zip(keys.tolist(), sets):
                     new = len(tokens) > 0 and key not in seen
@@ -156,7 +156,7 @@ def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield rest
 
 
-def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def distinct_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Distinct (token, key) rows of tokens with several keys, from rows sorted by both."""
     last = None  # the row before, and whether its token had another key
     for batch in batches:
@@ -286,16 +286,16 @@ def _open_links(percent: int):
     return pair
 
 
-def _set_keys(sets: list[np.ndarray]) -> np.ndarray:
+def set_keys(sets: list[np.ndarray]) -> np.ndarray:
     """One 64-bit key per shingle set."""
     return np.array([mix(t).sum(dtype=np.uint64) for t in sets], np.uint64)
 
 
-def _passing(pairs: DataFrame, docs: DataFrame, ids: DataFrame, text: str, n: int, pack, test, name: str) -> DataFrame:
+def _passing(pairs: DataFrame, docs: DataFrame, ids: DataFrame, text: str, sets_of, pack, test, name: str) -> DataFrame:
     """Pairs of set keys whose packed sets pass ``test``.
 
-    Only texts that occur in a pair are turned into sets again; ``ids`` has
-    one text's id for each key.
+    Only texts that occur in a pair are turned into sets again, by
+    ``sets_of``; ``ids`` has one text's id for each key.
     """
     wanted = pairs.select(F.col("a").alias("key")).unionAll(pairs.select(F.col("b").alias("key"))).distinct()
     marked = docs.sparkSession.sparkContext.broadcast(marked_rows(ids.join(wanted, "key", "left_semi").select(F.xxhash64("id").alias("mark"))))
@@ -304,8 +304,8 @@ def _passing(pairs: DataFrame, docs: DataFrame, ids: DataFrame, text: str, n: in
         for batch in batches:
             batch = batch.filter(pa.array(marked.value[batch.column(0).to_numpy() & (MARKS - 1)]))
             for _, _, data, offsets in text_slices(batch, text):
-                sets = shingle_sets(split_words(data, offsets, SPACES), n)
-                yield pa.RecordBatch.from_arrays([_signed(_set_keys(sets)), pa.array([pack(t) for t in sets], pa.binary())], ["key", "packed"])
+                sets = sets_of(split_words(data, offsets, SPACES), data)
+                yield pa.RecordBatch.from_arrays([_signed(set_keys(sets)), pa.array([pack(t) for t in sets], pa.binary())], ["key", "packed"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -319,14 +319,14 @@ def _passing(pairs: DataFrame, docs: DataFrame, ids: DataFrame, text: str, n: in
     return staged(joined.mapInArrow(compare, "a long, b long"), name)
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, ids: DataFrame, text: str, n: int, percent: int) -> DataFrame:
+def verified_pairs(pairs: DataFrame, docs: DataFrame, ids: DataFrame, text: str, sets_of, percent: int) -> DataFrame:
     """Pairs of set keys whose full shingle sets reach the threshold.
 
     Outlines, an eighth of the sets' size, leave few pairs that need the sets
     themselves.
     """
-    likely = _passing(pairs, docs, ids, text, n, _outline, partial(_outlines_allow, percent=percent), "likely")
-    return _passing(likely, docs, ids, text, n, np.ndarray.tobytes, partial(_similar, percent=percent), "verified")
+    likely = _passing(pairs, docs, ids, text, sets_of, _outline, partial(_outlines_allow, percent=percent), "likely")
+    return _passing(likely, docs, ids, text, sets_of, np.ndarray.tobytes, partial(_similar, percent=percent), "verified")
 
 
 def _outline(tokens: np.ndarray) -> bytes:
@@ -368,18 +368,19 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
     """
     width = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
+    sets_of = lambda words, data: shingle_sets(words, n)
     signatures = _signatures(docs, "id", "text", n, percent)
     filed = signatures.where("prefix IS NOT NULL")
     posted = filed.select(F.explode("prefix").alias("token"), "key", "size")
     shared = staged(posted.repartition("token").sortWithinPartitions("token", "key")
-                    .mapInArrow(_shared, "token long, key long, size long"), "shared")
+                    .mapInArrow(distinct_shared, "token long, key long, size long"), "shared")
     ids = filed.groupBy("key").agg(F.min("id").alias("id"))
     bitmaps = filed.select("key", "bitmap").dropDuplicates(["key"])
 
     first = shared.where(F.col("token") % FIRST_BUCKETS == 0).join(bitmaps, "key").select("token", "key", "size", "bitmap")
     pairs = staged(first.repartition(width, "token").sortWithinPartitions("token", F.xxhash64("token", "key"))
                    .mapInArrow(_first_links(percent), "a long, b long").distinct(), "pairs")
-    links = _verified(pairs, docs, ids, "text", n, percent)
+    links = verified_pairs(pairs, docs, ids, "text", sets_of, percent)
     components = connected_components(links)
 
     labelled = (shared.join(components.withColumnRenamed("node", "key"), "key", "left")
@@ -390,7 +391,7 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
               .select("token", "key", "size", "bitmap", "component"))
     pairs = staged(opened.repartition(width, "token").sortWithinPartitions("token")
                    .mapInArrow(_open_links(percent), "a long, b long").distinct(), "pairs")
-    more = _verified(pairs, docs, ids, "text", n, percent)
+    more = verified_pairs(pairs, docs, ids, "text", sets_of, percent)
     components = connected_components(links.unionAll(more))
 
     members = (signatures.select("id", "size", "key").join(components.withColumnRenamed("node", "key"), "key", "left")
