@@ -15,6 +15,7 @@ from rinkflow.llm.languages import fit_languages, identify_languages
 from rinkflow.llm.near_copies import near_copies
 from rinkflow.llm.packing import pack_documents
 from rinkflow.llm.personal_data import find_personal_data
+from rinkflow.llm.repeated_bytes import repeated_bytes
 from rinkflow.llm.repeated_passages import repeated_passages
 from rinkflow.llm.secrets import find_secrets
 from rinkflow.llm.similar_vectors import similar_vectors
@@ -77,3 +78,8 @@ def similar_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, root: str) -> DataFrame:
     """Passages that several documents share, and which occurrences to remove."""
     return repeated_passages(read_table(spark, root, "documents"))
+
+
+def repeated_document_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """Documents without the strings of 200 bytes that occur more than once."""
+    return repeated_bytes(read_table(spark, root, "documents"))

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkflow.llm.staging import MARKS, connected_components, marked_rows, staged
+from rinkflow.llm.staging import MARKS, connected_components, is_marked, marked_rows, staged
 from rinkflow.llm.words import mix, shingle_sets, split_words, text_slices
 
 #: Bytes between words: space, tab, line feed, vertical tab, form feed, return.
@@ -400,3 +400,20 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
     return members.join(lowest, "component", "left").select(
         F.col("id").alias(id_column), F.col("size").alias("n_shingles"),
         F.when(F.col("size") > 0, F.col("lowest")).otherwise(F.col("id")).alias("component_id"))
+
+
+def drop_near_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
+    """Keep one row of each group of near copies, and all rows that belong to none.
+
+    A row is known by its id and text; rows that repeat both are copies too,
+    even if they are empty.  Only rows that may go are shuffled.
+    """
+    row = F.xxhash64(id_column, text)
+    groups = staged(near_copies(docs.select(row.alias("row"), F.col(text).alias("text")), "row", "text", n, percent), "groups")
+    gone = groups.where("component_id != row").select("row").distinct()
+    again = groups.groupBy("row").count().where("count > 1").select("row")
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    keyed = docs.select(F.struct(*columns).alias("doc"), row.alias("row"))
+    keyed = keyed.withColumn("marked", is_marked(docs.sparkSession, marked_rows(gone.unionAll(again)), F.col("row")))
+    doubtful = keyed.where("marked").join(gone, "row", "left_anti").dropDuplicates(["row"])
+    return keyed.where("NOT marked").select("doc.*").unionAll(doubtful.select("doc.*"))

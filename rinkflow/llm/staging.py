@@ -7,10 +7,9 @@ costs a re-read instead of a recomputation.
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkflow.sources.sinks import work_dir
@@ -35,6 +34,12 @@ def marked_rows(hashes: DataFrame) -> np.ndarray:
     return flags
 
 
+def is_marked(spark: SparkSession, flags: np.ndarray, hashes: F.Column) -> F.Column:
+    """Whether the table from ``marked_rows`` has the flag of each 64-bit hash."""
+    shared = spark.sparkContext.broadcast(flags)
+    return F.pandas_udf(lambda values: pd.Series(shared.value[values.to_numpy() & (MARKS - 1)]), "boolean")(hashes)
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder under the shared checkpoint folder and read it back."""
     path = work_dir(df.sparkSession, name)
@@ -72,8 +77,3 @@ def connected_components(edges: DataFrame) -> DataFrame:
         before = state
     roots = links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return links.select(F.col("u").alias("node"), F.col("v").alias("component")).unionAll(roots)
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    """All rows of frames with the same columns."""
-    return reduce(DataFrame.unionAll, frames)
