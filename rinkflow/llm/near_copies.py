@@ -12,8 +12,9 @@ threshold.  The join runs in these steps:
 4. In buckets that still hold several components, a signature tree finds the
    remaining candidates: nodes hold the OR of their members' token bitmaps
    and their range of sizes, and a dual traversal drops node pairs whose
-   largest possible overlap is too small or that are connected already.
-5. Candidates of both steps are verified on the full shingle sets.
+   largest possible overlap is too small or that are connected already.  A
+   first pass takes each class's best candidate, a second one all that remain.
+5. Candidates of all steps are verified on the full shingle sets.
 
 No link between different components is missed, and copies are never
 expanded into pairs.
@@ -36,7 +37,7 @@ from rinkflow.llm.words import mix, shingle_sets, split_words, text_slices
 SPACES = b"\x20\x09\x0a\x0b\x0c\x0d"
 
 #: 64-bit words of a token bitmap.
-BITMAP_WORDS = 8
+BITMAP_WORDS = 16
 
 #: Members of a leaf and children of an inner node of a signature tree.
 FANOUT = 16
@@ -265,9 +266,13 @@ class SignatureTree:
         return x[good], y[good]
 
 
-def _open_links(percent: int):
-    """Candidates between components, from one signature tree per bucket."""
+def _open_links(percent: int, best: bool):
+    """Candidates between components, from one signature tree per bucket.
+
+    With ``best``, each member gives only its most similar candidate.
+    """
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        told: set[tuple[int, int]] = set()
         for table in _buckets(batches):
             token, key, size, bits = _columns(table)
             component = table.column("component").to_numpy()
@@ -277,11 +282,23 @@ def _open_links(percent: int):
             pairs: set[tuple[int, int]] = set()
             for start, end in zip(starts[mixed].tolist(), ends[mixed].tolist()):
                 tree = SignatureTree(size[start:end], bits[start:end], component[start:end])
+                found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
                 for a, b in tree.open_pairs(percent):
                     a, b = a + start, b + start
-                    good = _possible(size[a], size[b], *_only(bits[a], bits[b]), percent)
-                    a, b = key[a[good]], key[b[good]]
-                    pairs.update(zip(np.minimum(a, b).tolist(), np.maximum(a, b).tolist()))
+                    only = _only(bits[a], bits[b])
+                    good = _possible(size[a], size[b], *only, percent)
+                    apart = (only[0] + only[1]) / (size[a] + size[b])
+                    found.append((a[good], b[good], apart[good]))
+                a, b, apart = (np.concatenate(x) for x in zip(*found))
+                if best and len(a):
+                    order = np.argsort(apart)
+                    one, other = np.concatenate((a[order], b[order])), np.concatenate((b[order], a[order]))
+                    one, at = np.unique(one, return_index=True)
+                    a, b = one, other[at]
+                a, b = key[a], key[b]
+                pairs.update(zip(np.minimum(a, b).tolist(), np.maximum(a, b).tolist()))
+            pairs -= told
+            told = told | pairs if len(told) < 1_000_000 else pairs
             yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.int64()) for i in (0, 1)], ["a", "b"])
     return pair
 
@@ -383,16 +400,19 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
     links = verified_pairs(pairs, docs, ids, "text", sets_of, percent)
     components = connected_components(links)
 
-    labelled = (shared.join(components.withColumnRenamed("node", "key"), "key", "left")
-                .withColumn("component", F.coalesce("component", "key")))
-    mixed = (labelled.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low < high").select("token"))
-    opened = (labelled.join(mixed, "token", "left_semi").join(bitmaps, "key")
-              .select("token", "key", "size", "bitmap", "component"))
-    pairs = staged(opened.repartition(width, "token").sortWithinPartitions("token")
-                   .mapInArrow(_open_links(percent), "a long, b long").distinct(), "pairs")
-    more = verified_pairs(pairs, docs, ids, "text", sets_of, percent)
-    components = connected_components(links.unionAll(more))
+    for best in (True, False):
+        labelled = (shared.join(components.withColumnRenamed("node", "key"), "key", "left")
+                    .withColumn("component", F.coalesce("component", "key")))
+        # Buckets with several components; of those with the same members, one.
+        mixed = (labelled.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                               F.bit_xor(F.xxhash64("key")).alias("members"), F.count("*").alias("count"))
+                 .where("low < high").groupBy("members", "count").agg(F.min("token").alias("token")).select("token"))
+        opened = (labelled.join(mixed, "token", "left_semi").join(bitmaps, "key")
+                  .select("token", "key", "size", "bitmap", "component"))
+        pairs = staged(opened.repartition(width, "token").sortWithinPartitions("token")
+                       .mapInArrow(_open_links(percent, best), "a long, b long").distinct(), "pairs")
+        links = links.unionAll(verified_pairs(pairs, docs, ids, "text", sets_of, percent))
+        components = connected_components(links)
 
     members = (signatures.select("id", "size", "key").join(components.withColumnRenamed("node", "key"), "key", "left")
                .withColumn("component", F.coalesce("component", "key")))
