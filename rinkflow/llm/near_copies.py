@@ -30,8 +30,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkflow.llm.staging import MARKS, connected_components, is_marked, marked_rows, staged
-from rinkflow.llm.words import mix, shingle_sets, split_words, text_slices
+from rinkflow.llm.staging import connected_components, is_marked, marked_rows, marks, staged
+from rinkflow.llm.words import Words, mix, shingle_sets, split_words, text_slices
 
 #: Bytes between words: space, tab, line feed, vertical tab, form feed, return.
 SPACES = b"\x20\x09\x0a\x0b\x0c\x0d"
@@ -311,18 +311,23 @@ def set_keys(sets: list[np.ndarray]) -> np.ndarray:
 def _passing(pairs: DataFrame, docs: DataFrame, ids: DataFrame, text: str, sets_of, pack, test, name: str) -> DataFrame:
     """Pairs of set keys whose packed sets pass ``test``.
 
-    Only texts that occur in a pair are turned into sets again, by
-    ``sets_of``; ``ids`` has one text's id for each key.
+    Only texts that occur in a pair are read again; ``ids`` has one text's id
+    for each key.  ``sets_of`` gives the keys of a slice's sets, and the sets
+    of chosen keys.
     """
     wanted = pairs.select(F.col("a").alias("key")).unionAll(pairs.select(F.col("b").alias("key"))).distinct()
-    marked = docs.sparkSession.sparkContext.broadcast(marked_rows(ids.join(wanted, "key", "left_semi").select(F.xxhash64("id").alias("mark"))))
+    context = docs.sparkSession.sparkContext
+    marked = context.broadcast(marked_rows(ids.join(wanted, "key", "left_semi").select(F.xxhash64("id").alias("mark"))))
+    chosen = context.broadcast(marked_rows(wanted))
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.filter(pa.array(marked.value[batch.column(0).to_numpy() & (MARKS - 1)]))
+            batch = batch.filter(pa.array(marks(marked.value, batch.column(0).to_numpy())))
             for _, _, data, offsets in text_slices(batch, text):
-                sets = sets_of(split_words(data, offsets, SPACES), data)
-                yield pa.RecordBatch.from_arrays([_signed(set_keys(sets)), pa.array([pack(t) for t in sets], pa.binary())], ["key", "packed"])
+                keys, sets = sets_of(split_words(data, offsets, SPACES), data)
+                at = np.flatnonzero(marks(chosen.value, keys))
+                yield pa.RecordBatch.from_arrays([_signed(keys[at]), pa.array([pack(sets(i)) for i in at.tolist()], pa.binary())],
+                                                 ["key", "packed"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -385,7 +390,11 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
     """
     width = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
-    sets_of = lambda words, data: shingle_sets(words, n)
+
+    def sets_of(words: Words, data: np.ndarray):
+        sets = shingle_sets(words, n)
+        return set_keys(sets), sets.__getitem__
+
     signatures = _signatures(docs, "id", "text", n, percent)
     filed = signatures.where("prefix IS NOT NULL")
     posted = filed.select(F.explode("prefix").alias("token"), "key", "size")

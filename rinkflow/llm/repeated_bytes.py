@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkflow.llm.staging import MARKS, is_marked, marked_rows, staged
+from rinkflow.llm.staging import is_marked, marked_rows, marks, staged
 from rinkflow.llm.words import mix, text_slices
 
 #: Bytes of an anchor gram.
@@ -140,7 +140,7 @@ def _contexts(length: int, shared):
             rows = _new_texts(batch, seen)
             for row, size, data, offsets in text_slices(rows, "text", SLICE):
                 gram, text, first, count = _anchor_runs(data, offsets, length)
-                some = shared.value[gram & (MARKS - 1)]
+                some = marks(shared.value, gram)
                 gram, text, first, count = gram[some], text[some], first[some], count[some]
                 raw = data.tobytes()
                 bytes_ = [raw[a:a + n + length - 1] for a, n in zip(first.tolist(), count.tolist())]

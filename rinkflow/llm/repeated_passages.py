@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rinkflow.llm.near_copies import SPACES, distinct_shared, set_keys, verified_pairs
+from rinkflow.llm.near_copies import SPACES, distinct_shared, verified_pairs
 from rinkflow.llm.staging import connected_components, staged
 from rinkflow.llm.words import Words, grams, mix, split_words, text_slices
 
@@ -44,28 +44,39 @@ def paragraph_ends(words: Words, data: np.ndarray) -> np.ndarray:
     return np.unique(np.concatenate((sentence[apart], line, last)))
 
 
-def paragraph_sets(words: Words, data: np.ndarray, n: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """Shingle sets of all paragraphs with ``n`` words or more, their first words and their ends."""
-    ends = paragraph_ends(words, data)
-    starts = np.concatenate(([0], ends[:-1])) if len(ends) else ends
-    long = ends - starts >= n
-    starts, ends = starts[long], ends[long]
-    all_grams = grams(words.hashes, n)
-    return [np.unique(all_grams[a:b - n + 1]) for a, b in zip(starts.tolist(), ends.tolist())], starts, ends
+class Paragraphs:
+    """Paragraphs of ``n`` words or more in a slice of texts.
 
+    ``keys`` are hashes of their shingles, repeats included; ``starts`` and
+    ``ends`` are word numbers in the slice.
+    """
 
-def _bands(sets: list[np.ndarray]) -> np.ndarray:
-    """Band hashes of each set, one column per band."""
-    if not sets:
-        return np.zeros((0, BANDS), np.uint64)
-    tokens = np.concatenate(sets)
-    at = np.concatenate(([0], np.cumsum([len(s) for s in sets])[:-1]))
-    out = np.zeros((len(sets), BANDS), np.uint64)
-    for band in range(BANDS):
-        for row in range(ROWS):
-            low = np.minimum.reduceat(mix(tokens ^ np.uint64(0x5851F42D4C957F2D * (band * ROWS + row + 1) & (1 << 64) - 1)), at)
-            out[:, band] = mix(out[:, band] + low + np.uint64(band + 1))
-    return out
+    def __init__(self, words: Words, data: np.ndarray, n: int):
+        ends = paragraph_ends(words, data)
+        starts = np.concatenate(([0], ends[:-1])) if len(ends) else ends
+        long = ends - starts >= n
+        self.starts, self.ends = starts[long], ends[long]
+        self.grams, self.n = grams(words.hashes, n), n
+        # Shingles within paragraphs, end to end.
+        count = self.ends - self.starts - n + 1
+        self.first = np.cumsum(count) - count
+        self.inside = self.grams[np.repeat(self.starts - self.first, count) + np.arange(count.sum())]
+        self.keys = np.add.reduceat(mix(self.inside), self.first) if len(count) else np.zeros(0, np.uint64)
+
+    def shingles(self, i: int) -> np.ndarray:
+        """Sorted distinct shingles of one paragraph."""
+        return np.unique(self.grams[self.starts[i]:self.ends[i] - self.n + 1])
+
+    def bands(self) -> np.ndarray:
+        """Band hashes, one row per paragraph and one column per band."""
+        out = np.zeros((len(self.keys), BANDS), np.uint64)
+        if len(out):
+            for band in range(BANDS):
+                for row in range(ROWS):
+                    salt = np.uint64(0x5851F42D4C957F2D * (band * ROWS + row + 1) & (1 << 64) - 1)
+                    low = np.minimum.reduceat((self.inside ^ salt) * np.uint64(0x9FB21C651E98DF25), self.first)
+                    out[:, band] = mix(out[:, band] + low + np.uint64(band + 1))
+        return out
 
 
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text: str = "text", n: int = 5, percent: int = 80,
@@ -91,12 +102,12 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text: str = "t
         for batch in batches:
             for row, _, data, offsets in text_slices(batch, "text"):
                 words = split_words(data, offsets, SPACES)
-                sets, starts, ends = paragraph_sets(words, data, n)
+                found = Paragraphs(words, data, n)
+                starts, ends, bands = found.starts, found.ends, found.bands().view(np.int64)
                 own = np.searchsorted(words.first + words.counts, starts, "right")
-                bands = _bands(sets).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(row + own)), pa.array((starts - words.first[own]).astype(np.int32)),
-                     pa.array((ends - words.first[own]).astype(np.int32)), pa.array(set_keys(sets).view(np.int64)),
+                     pa.array((ends - words.first[own]).astype(np.int32)), pa.array(found.keys.view(np.int64)),
                      *(pa.array(bands[:, i]) for i in range(BANDS))],
                     ["id", "start", "end", "key", *(f"band{i}" for i in range(BANDS))])
 
@@ -113,7 +124,12 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text: str = "t
     pairs = staged(shared.join(first, "token").where("a != key").select("a", F.col("key").alias("b")).distinct(), "pairs")
     wanted = pairs.select(F.col("a").alias("key")).unionAll(pairs.select(F.col("b").alias("key"))).distinct()
     ids = places.join(wanted, "key", "left_semi").groupBy("key").agg(F.min("id").alias("id"))
-    links = verified_pairs(pairs, docs, ids, "text", lambda words, data: paragraph_sets(words, data, n)[0], percent)
+
+    def sets_of(words: Words, data: np.ndarray):
+        found = Paragraphs(words, data, n)
+        return found.keys, found.shingles
+
+    links = verified_pairs(pairs, docs, ids, "text", sets_of, percent)
     clusters = connected_components(links).select(F.col("node").alias("key"), "component")
 
     places = places.distinct().join(clusters, "key", "left").withColumn("cluster", F.coalesce("component", "key")).drop("key", "component")

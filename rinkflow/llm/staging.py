@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from rinkflow.sources.sinks import work_dir
 
 
-#: Size of the table that marks rows by a hash; 4 MB of bits, whatever the number of rows.
-MARKS = 1 << 25
+#: Size of the table that marks rows by a hash; 1 MB of bits, whatever the number of rows.
+MARKS = 1 << 23
 
 
 def marked_rows(hashes: DataFrame) -> np.ndarray:
-    """A table of ``MARKS`` flags, set at the low bits of the hashes in the one column of ``hashes``.
+    """A bit table of ``MARKS`` flags, set at the low bits of the hashes in the one column of ``hashes``.
 
     Lets a scan pass over most rows that a later join would drop, without
     shuffling their texts.  A set flag may stand for other rows too, so the
@@ -28,16 +28,22 @@ def marked_rows(hashes: DataFrame) -> np.ndarray:
     """
     at = F.col(hashes.columns[0]).bitwiseAND(MARKS - 1)
     parts = hashes.groupBy((at / 32768).cast("int").alias("part")).agg(F.bitmap_construct_agg(at % 32768).alias("bits"))
-    flags = np.zeros(MARKS, bool)
+    flags = np.zeros(MARKS // 8, np.uint8)
     for part, bits in parts.collect():
-        flags[part * 32768:(part + 1) * 32768] = np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little")
+        flags[part * 4096:(part + 1) * 4096] = np.frombuffer(bits, np.uint8)
     return flags
 
 
+def marks(flags: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The flags of 64-bit hashes in a table from ``marked_rows``."""
+    at = hashes.view(np.int64) & (MARKS - 1)
+    return flags[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1
+
+
 def is_marked(spark: SparkSession, flags: np.ndarray, hashes: F.Column) -> F.Column:
     """Whether the table from ``marked_rows`` has the flag of each 64-bit hash."""
     shared = spark.sparkContext.broadcast(flags)
-    return F.pandas_udf(lambda values: pd.Series(shared.value[values.to_numpy() & (MARKS - 1)]), "boolean")(hashes)
+    return F.pandas_udf(lambda values: pd.Series(marks(shared.value, values.to_numpy())), "boolean")(hashes)
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:
