@@ -24,7 +24,7 @@ NOT_ALPHANUMERIC = bytes([*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0
 BLOCK_CHARS = 20_000_000
 
 #: Text bytes per index.
-SHARD_BYTES = 6_000_000
+SHARD_BYTES = 1_500_000
 
 
 class Phrases:
