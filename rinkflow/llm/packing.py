@@ -74,7 +74,11 @@ class Patterns:
             while left:
                 room = max((r for r in rooms if r >= length and rooms[r]), default=None)
                 if room is None:
-                    rooms[size - length].append((left, [(length, 1)]))
+                    # No open pattern has room: open as few sequences as hold the rest.
+                    times = size // length
+                    for count, some in ((left // times, times), (int(left % times > 0), left % times)):
+                        if count:
+                            rooms[size - some * length].append((count, [(length, some)]))
                     break
                 count, pattern = rooms[room].pop()
                 used = min(count, left)
