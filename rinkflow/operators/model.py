@@ -34,7 +34,6 @@ SHOT_TYPE_FEATURES = ("Wrist Shot", "Snap Shot", "Slap Shot", "Backhand", "Defle
 # Eras by season end year: (feature, first end year, last end year).
 ERAS = (("era_2011_2013", 2011, 2013), ("era_2014_2018", 2014, 2018), ("era_2019_2021", 2019, 2021),
         ("era_2022_2024", 2022, 2024), ("era_2025_on", 2025, 9999))
-SPECIAL_TEAMS_STATES = ("5v4", "5v3", "6v5", "6v4", "4v4", "4v3", "3v3", "4v5", "3v5", "5v6", "4v6", "3v4")
 
 NUMERIC_FEATURES = ("shot_distance", "shot_angle", "rebound", "rush", "time_since_last", "distance_from_last",
                     "cross_ice_event", "empty_net", "last_x", "last_y")
@@ -68,7 +67,7 @@ def shot_features(pbp: DataFrame, keep_all_rows: bool = False) -> DataFrame:
     c = F.col
     included = ~(F.coalesce(c("event_type") == "CHANGE", F.lit(False))
                  | F.coalesce(c("period_type") == "SHOOTOUT", F.lit(False))
-                 | F.coalesce(c("secondary_type") == "Penalty Shot", F.lit(False)))
+                 | F.coalesce(R.shot_type_label(c("secondary_type")) == "Penalty Shot", F.lit(False)))
     prev = F.when(included, F.struct(
         c("event_type").alias("t"), c("event_team_id").alias("team"), c("game_seconds").alias("s"),
         c("x").alias("x"), c("y").alias("y"), c("event_zone").alias("z")))
@@ -104,7 +103,7 @@ def shot_features(pbp: DataFrame, keep_all_rows: bool = False) -> DataFrame:
                 & F.coalesce(c("last_event_type").isin(*PREVIOUS_TYPES), F.lit(False)))
     df = df.withColumn("eligible", eligible).drop("_included")
     df = df.withColumn("model", F.when(c("strength_state") == "5v5", "5v5")
-                       .when(c("strength_state").isin(*SPECIAL_TEAMS_STATES), "st"))
+                       .when(c("strength_state").isNotNull(), "st"))
     if keep_all_rows:
         return df
     keys = [k for k in ("season", "season_end", "game_id", "play_index", "event_idx", "event_id", "strength_state")
@@ -276,7 +275,7 @@ def score_xg(pbp: DataFrame, bundle: XgBundle) -> DataFrame:
         df = df.withColumn(f"_p_{name}", vector_to_array(F.col(f"prob_{name}"))[1]) \
             .drop(f"features_{name}", f"raw_{name}", f"prob_{name}", f"pred_{name}")
     located = F.col("shot_distance").isNotNull()
-    penalty_shot = (F.col("secondary_type") == "Penalty Shot") & F.col("event_type").isin(*R.FENWICK_TYPES)
+    penalty_shot = (R.shot_type_label(F.col("secondary_type")) == "Penalty Shot") & F.col("event_type").isin(*R.FENWICK_TYPES)
     xg = (F.when(penalty_shot, F.lit(bundle.penalty_shot_xg))
           .when(F.col("eligible") & located & (F.col("model") == "5v5"), F.col("_p_5v5"))
           .when(F.col("eligible") & located & (F.col("model") == "st"), F.col("_p_st")))

@@ -487,21 +487,21 @@ def on_ice_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def individual_rates(spark: SparkSession, root: str) -> DataFrame:
     from rinkflow.operators import stats as ST
-    pbp = _pbp(spark, root)
-    return ST.individual_rates(ST.individual_stats(ST.filter_situation(pbp)), ST.time_on_ice(pbp))
+    pbp = ST.filter_situation(_pbp(spark, root))
+    return ST.individual_rates(ST.individual_stats(pbp), ST.time_on_ice(pbp))
 
 
 def on_ice_rates(spark: SparkSession, root: str) -> DataFrame:
     from rinkflow.operators import stats as ST
-    pbp = _pbp(spark, root)
-    return ST.on_ice_rates(ST.on_ice_stats(ST.filter_situation(pbp)), ST.time_on_ice(pbp))
+    pbp = ST.filter_situation(_pbp(spark, root))
+    return ST.on_ice_rates(ST.on_ice_stats(pbp), ST.time_on_ice(pbp))
 
 
-def rate_leaders(spark: SparkSession, root: str, k: int = 10, min_toi: float = 60.0) -> DataFrame:
-    """Per-60 scoring leaders among skaters with at least ``min_toi`` minutes (one full game by default)."""
+def rate_leaders(spark: SparkSession, root: str, k: int = 10, min_toi: float = 300.0) -> DataFrame:
+    """Per-60 scoring leaders among skaters with at least ``min_toi`` minutes."""
     from rinkflow.operators import stats as ST
-    pbp = _pbp(spark, root)
-    return ST.rate_leaders(ST.individual_stats(ST.filter_situation(pbp)), ST.time_on_ice(pbp), k, min_toi)
+    pbp = ST.filter_situation(_pbp(spark, root))
+    return ST.rate_leaders(ST.individual_stats(pbp), ST.time_on_ice(pbp), k, min_toi)
 
 
 # --- expected goals -----------------------------------------------------------------
@@ -591,7 +591,8 @@ def _train(spark: SparkSession, root: str, weighted: bool = False):
     pbp = PB.build_pbp(*_pbp_inputs(spark, root))
     features = M.shot_features(pbp)
     train, test = _split_features(spark, features)
-    bundle = M.train_xg(train, _params(), _penalty_constant(feed_plays(spark, root)), weighted=weighted)
+    # Weighted models learn from all shots.
+    bundle = M.train_xg(features if weighted else train, _params(), _penalty_constant(feed_plays(spark, root)), weighted=weighted)
     return pbp, bundle, test
 
 
@@ -618,7 +619,8 @@ def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     from rinkflow.operators import model as M
     features = _features(spark, root)
     train, _ = _split_features(spark, features)
-    bundle = M.train_xg(train, _params(), _penalty_constant(feed_plays(spark, root)))
+    # Weighted models learn from all shots.
+    bundle = M.train_xg(features if weighted else train, _params(), _penalty_constant(feed_plays(spark, root)))
     return M.feature_importance(bundle)
 
 
@@ -630,7 +632,8 @@ def persist_xg(spark: SparkSession, root: str, out: str | None = None) -> DataFr
     out = out or SK.work_dir(spark, "xg-model")
     features = _features(spark, root)
     train, test = _split_features(spark, features)
-    bundle = M.train_xg(train, _params(), _penalty_constant(feed_plays(spark, root)))
+    # Weighted models learn from all shots.
+    bundle = M.train_xg(features if weighted else train, _params(), _penalty_constant(feed_plays(spark, root)))
     M.save_bundle(bundle, out)
     loaded = M.load_bundle(out)
     complete, _ = M.complete_cases(test)

@@ -26,7 +26,8 @@ Scorer = Callable[[DataFrame], DataFrame]
 
 def roster_lookups(current: DataFrame) -> DataFrame:
     """Per game: player id → full name, id → roster position, and the goalies."""
-    spots = F.col("feed.rosterSpots")
+    # Roster entries without a player id name nobody.
+    spots = F.filter("feed.rosterSpots", lambda s: s["playerId"].isNotNull())
     ids = F.array_distinct(F.transform(spots, lambda s: s["playerId"]))
 
     def first_spot(k):
@@ -185,6 +186,6 @@ def build_pbp_for(schedule: DataFrame, feeds: DataFrame, charts: DataFrame, team
     if day is not None:
         games = games.where(F.col("game_date") == F.lit(str(day)))
     if season is not None:
-        games = games.where(F.floor(F.col("game_id") / F.lit(10**8)) == season - 1)
+        games = games.where(F.substring(F.col("game_id").cast("string"), 1, 4).cast("int") == season - 1)
     ids = games.select("game_id").distinct()
     return build_pbp(feeds.join(ids, "game_id", "left_semi"), charts.join(ids, "game_id", "left_semi"), teams, scorer)

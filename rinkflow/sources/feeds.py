@@ -47,7 +47,7 @@ def quarantine_rows(parsed: DataFrame) -> DataFrame:
 
 def season_end_of(game_id: Column) -> Column:
     """End year of the season a game id belongs to (its first four digits + 1)."""
-    return (F.floor(game_id / F.lit(10**8)) + 1).cast("int")
+    return (F.substring(game_id.cast("string"), 1, 4).cast("int") + 1)
 
 
 def current_feeds(parsed: DataFrame, with_landings: bool = False) -> DataFrame:

@@ -25,14 +25,19 @@ ROW_SCHEMA = ("page_id long, url string, table_id string, row_number int, header
 
 def snake_names(labels: list[str]) -> list[str]:
     """Header labels → unique snake-case names; ``%`` reads ``percent``, repeats get ``_2``, ``_3``."""
-    out, seen = [], {}
+    out, used, seen = [], set(), {}
     for label in labels:
         text = (label or "").replace("%", " percent ").lower()
         name = re.sub(r"[^0-9a-z]+", "_", text).strip("_") or "x"
         if name[0].isdigit():
             name = "x" + name
         seen[name] = seen.get(name, 0) + 1
-        out.append(name if seen[name] == 1 else f"{name}_{seen[name]}")
+        unique = name if seen[name] == 1 else f"{name}_{seen[name]}"
+        while unique in used:
+            seen[name] += 1
+            unique = f"{name}_{seen[name]}"
+        used.add(unique)
+        out.append(unique)
     return out
 
 

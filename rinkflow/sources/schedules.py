@@ -75,7 +75,7 @@ def season_schedule(schedule: DataFrame, season: int | None = None) -> DataFrame
     """
     rows = schedule.where(F.col("game_type").isin(2, 3))
     if season is not None:
-        rows = rows.where(F.floor(F.col("game_id") / F.lit(10**8)) == season - 1)
+        rows = rows.where(F.substring(F.col("game_id").cast("string"), 1, 4).cast("int") == season - 1)
     both = F.col("home_score").isNotNull() & F.col("away_score").isNotNull()
     final = F.when(both, F.struct("listed_at", "home_score", "away_score"))
     latest = F.struct("listed_at", "game_type", "start_time_utc", "home_abbrev", "away_abbrev")
