@@ -45,6 +45,9 @@ FANOUT = 16
 #: Node pairs opened at once; each gives up to FANOUT * FANOUT pairs of children.
 PAIRS_AT_ONCE = 200
 
+#: Pairs that a task remembers so as not to repeat them; repeats are also dropped later.
+TOLD_PAIRS = 100_000
+
 #: One bucket in this many gives first links; they only spare the trees work.
 FIRST_BUCKETS = 2
 
@@ -216,7 +219,7 @@ def _first_links(percent: int):
             good = (key != key[lead]) & _possible(size, size[lead], *_only(bits, bits[lead]), percent)
             pairs = set(zip(key[lead][good].tolist(), key[good].tolist())) - seen
             seen |= pairs
-            if len(seen) > 1_000_000:
+            if len(seen) > TOLD_PAIRS:
                 seen.clear()
             yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.int64()) for i in (0, 1)], ["a", "b"])
     return pair
@@ -298,7 +301,9 @@ def _open_links(percent: int, best: bool):
                 a, b = key[a], key[b]
                 pairs.update(zip(np.minimum(a, b).tolist(), np.maximum(a, b).tolist()))
             pairs -= told
-            told = told | pairs if len(told) < 1_000_000 else pairs
+            if len(told) > TOLD_PAIRS:
+                told.clear()
+            told |= pairs
             yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.int64()) for i in (0, 1)], ["a", "b"])
     return pair
 
