@@ -349,16 +349,16 @@ def _passing(pairs: DataFrame, docs: DataFrame, ids: DataFrame, text: str, sets_
 def verified_pairs(pairs: DataFrame, docs: DataFrame, ids: DataFrame, text: str, sets_of, percent: int) -> DataFrame:
     """Pairs of set keys whose full shingle sets reach the threshold.
 
-    Outlines, an eighth of the sets' size, leave few pairs that need the sets
-    themselves.
+    Outlines, a twentieth of the sets' size, leave few pairs that need the
+    sets themselves.
     """
     likely = _passing(pairs, docs, ids, text, sets_of, _outline, partial(_outlines_allow, percent=percent), "likely")
     return _passing(likely, docs, ids, text, sets_of, np.ndarray.tobytes, partial(_similar, percent=percent), "verified")
 
 
 def _outline(tokens: np.ndarray) -> bytes:
-    """A bitmap with 8 to 16 bits per token, in a size that is a power of two."""
-    bits = np.zeros(8 << max(0, len(tokens) - 1).bit_length(), bool)
+    """A bitmap with 2 to 4 bits per token, in a size that is a power of two."""
+    bits = np.zeros(max(8, 2 << max(0, len(tokens) - 1).bit_length()), bool)
     bits[(mix(tokens) & np.uint64(len(bits) - 1)).astype(np.int64)] = True
     return np.packbits(bits).tobytes() + len(tokens).to_bytes(8, "little")
 
