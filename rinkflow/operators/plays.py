@@ -8,6 +8,8 @@ a chain of them compiles to one whole-stage-codegen projection over the plays.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -249,28 +251,27 @@ def with_running_score(plays: DataFrame) -> DataFrame:
     }).drop("_score")
 
 
-def final_scores(plays: DataFrame) -> DataFrame:
-    """Per game: last known score of periods 1-4, plus the shootout winner's goal.
+def final_score_columns(over: Callable[[Column], Column] = lambda aggregate: aggregate) -> dict[str, Column]:
+    """Each side's final goals: last known score of periods 1-4, plus the shootout winner's goal.
 
-    Requires ``event_idx`` and ``event_team_type``.  One aggregation by game.
+    The columns are aggregates over one game's rows, which need ``event_idx``
+    and ``event_team_type``; ``over`` can put each aggregate in a window.
     """
-    regulation = F.col("period").between(1, 4)
     shootout_goal = (F.col("period") == 5) & (F.col("game_type") == 2) & (F.col("type_desc_key") == "goal")
-    agg = plays.groupBy("game_id").agg(
-        F.max_by(F.col("home_score_raw"), F.when(regulation & F.col("home_score_raw").isNotNull(),
-                                                 F.col("event_idx"))).alias("h"),
-        F.max_by(F.col("away_score_raw"), F.when(regulation & F.col("away_score_raw").isNotNull(),
-                                                 F.col("event_idx"))).alias("a"),
-        F.count_if(shootout_goal & (F.col("event_team_type") == "home")).alias("so_h"),
-        F.count_if(shootout_goal & (F.col("event_team_type") == "away")).alias("so_a"),
-        F.count(F.lit(1)).cast("int").alias("n_plays"),
-    )
-    return agg.select(
-        "game_id",
-        (F.coalesce("h", F.lit(0)) + F.when(F.col("so_h") > F.col("so_a"), 1).otherwise(0)).cast("int").alias("home_final"),
-        (F.coalesce("a", F.lit(0)) + F.when(F.col("so_a") > F.col("so_h"), 1).otherwise(0)).cast("int").alias("away_final"),
-        "n_plays",
-    )
+    won = {side: over(F.count_if(shootout_goal & (F.col("event_team_type") == side))) for side in ("home", "away")}
+
+    def goals(side: str, other: str) -> Column:
+        score = F.col(f"{side}_score_raw")
+        known = F.when(F.col("period").between(1, 4) & score.isNotNull(), F.col("event_idx"))
+        return (F.coalesce(over(F.max_by(score, known)), F.lit(0)) + F.when(won[side] > won[other], 1).otherwise(0)).cast("int")
+
+    return {"home_final": goals("home", "away"), "away_final": goals("away", "home")}
+
+
+def final_scores(plays: DataFrame) -> DataFrame:
+    """Final score and number of plays per game (see :func:`final_score_columns`)."""
+    return plays.groupBy("game_id").agg(*[c.alias(name) for name, c in final_score_columns().items()],
+                                        F.count(F.lit(1)).cast("int").alias("n_plays"))
 
 
 def with_previous_event(plays: DataFrame) -> DataFrame:

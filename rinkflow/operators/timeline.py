@@ -196,44 +196,48 @@ def flag_penalty_shots(pbp: DataFrame) -> DataFrame:
     return pbp.withColumn("secondary_type", F.when(hit, F.lit("Penalty Shot")).otherwise(F.col("secondary_type")))
 
 
-def _text(c: Column) -> Column:
-    """Template filler: a missing value prints as ``NA``."""
-    return F.coalesce(c.cast("string"), F.lit("NA"))
+#: Parts of the sentence for each event type.  ``{field}`` stands for a column;
+#: a part whose column is null is left out.
+SENTENCES = {
+    "PERIOD_START": ("Play begins", "in period {period}"),
+    "PERIOD_END": ("Play ends", "in period {period}"),
+    "GAME_END": ("The game is over",),
+    "FACEOFF": ("Faceoff", "for {event_team_abbr}", "taken by {event_player_1_name}", "from {event_player_2_name}"),
+    "HIT": ("Hit", "by {event_player_1_name}", "on {event_player_2_name}"),
+    "GIVEAWAY": ("Puck lost", "by {event_player_1_name}"),
+    "TAKEAWAY": ("Puck won", "by {event_player_1_name}"),
+    "SHOT": ("Attempt", "by {event_player_1_name}", "({secondary_type})", "stopped", "by {event_goalie_name}"),
+    "MISSED_SHOT": ("Attempt", "by {event_player_1_name}", "({secondary_type})", "off target", "({reason})"),
+    "BLOCKED_SHOT": ("Attempt", "by {event_player_1_name}", "cut off", "by {event_player_2_name}"),
+    "GOAL": ("Goal", "for {event_team_abbr}", "by {event_player_1_name}", "({secondary_type})", "set up by {_assists}"),
+    "PENALTY": ("Penalty", "to {event_team_abbr}", "({event_player_1_name})", "for {secondary_type}",
+                "drawn by {event_player_2_name}", "(PS - {_penalty_shot})"),
+    "STOP": ("Whistle", "for {reason}", "and {secondary_reason}"),
+    "CHANGE": ("Change", "for {event_team_abbr}", "with {_entering} coming on", "with {_leaving} going off"),
+}
+
+
+def _part(text: str) -> Column:
+    before, _, rest = text.partition("{")
+    field, _, after = rest.partition("}")
+    return F.concat(F.lit(before), F.col(field).cast("string"), F.lit(after)) if field else F.lit(text)
 
 
 def describe_events(pbp: DataFrame) -> DataFrame:
-    """One sentence per event from the per-type templates; other types get null."""
-    c = F.col
-    t = c("event_type")
-    p1, p2, p3, goalie = (_text(c("event_player_1_name")), _text(c("event_player_2_name")),
-                          _text(c("event_player_3_name")), _text(c("event_goalie_name")))
-    sec, team = _text(c("secondary_type")), _text(c("event_team_abbr"))
-    reason, sreason = _text(c("reason")), c("secondary_reason")
-    players_on = F.array_join(F.coalesce(c("players_on"), F.array().cast("array<string>")), ", ")
-    players_off = F.array_join(F.coalesce(c("players_off"), F.array().cast("array<string>")), ", ")
-    text = (
-        F.when(t == "PERIOD_START", F.concat(F.lit("Start of Period "), _text(c("period"))))
-        .when(t == "PERIOD_END", F.concat(F.lit("End of Period "), _text(c("period"))))
-        .when(t == "GAME_END", F.lit("Game End"))
-        .when(t == "FACEOFF", F.concat(p1, F.lit(" faceoff won against "), p2))
-        .when(t == "BLOCKED_SHOT", F.concat(p1, F.lit(" shot blocked by "), p2))
-        .when(t == "CHANGE", F.concat(F.lit("ON: "), players_on, F.lit("; OFF: "), players_off))
-        .when(t == "GIVEAWAY", F.concat(F.lit("Giveaway by "), p1))
-        .when(t == "TAKEAWAY", F.concat(F.lit("Takeaway by "), p1))
-        .when(t == "HIT", F.concat(p1, F.lit(" hit "), p2))
-        .when(t == "MISSED_SHOT", F.concat(p1, F.lit(" shot missed wide of net")))
-        .when((t == "PENALTY") & (F.coalesce(c("type_code"), F.lit("")) != "BEN"), F.concat(p1, F.lit(" "), sec, F.lit(" against "), p2))
-        .when(t == "PENALTY", F.concat(team, F.lit(" bench minor for "), sec))
-        .when(t == "SHOT", F.concat(p1, F.lit(" shot on goal saved by "), goalie))
-        .when((t == "STOP") & (sreason == "tv-timeout"), F.concat(F.lit("Stoppage in play ("), reason, F.lit(") - TV timeout")))
-        .when((t == "STOP") & (sreason == "player-injury"), F.lit("Stoppage in play (player injury)"))
-        .when(t == "STOP", F.concat(F.lit("Stoppage in play ("), reason, F.lit(")")))
-        .when((t == "GOAL") & c("event_player_4_id").isNotNull(),
-              F.concat(p1, F.lit(" "), sec, F.lit(", assists: "), p2, F.lit(", "), p3))
-        .when((t == "GOAL") & c("event_player_3_id").isNotNull(), F.concat(p1, F.lit(" "), sec, F.lit(", assists: "), p2))
-        .when(t == "GOAL", F.concat(p1, F.lit(" "), sec, F.lit(", unassisted")))
-    )
-    return pbp.withColumn("description", text)
+    """Add ``description``: one sentence per event from ``SENTENCES``; other types get null.
+
+    A penalty that awards a penalty shot is marked ``PS -``, which
+    :func:`flag_penalty_shots` looks for.
+    """
+    assists = [F.when(F.col(f"event_player_{i}_type") == "Assist", F.col(f"event_player_{i}_name")) for i in (2, 3)]
+    lists = {
+        "_assists": F.nullif(F.concat_ws(" and ", *assists), F.lit("")),
+        "_entering": F.nullif(F.array_join("players_on", ", "), F.lit("")),
+        "_leaving": F.nullif(F.array_join("players_off", ", "), F.lit("")),
+        "_penalty_shot": F.when(F.col("type_code") == "PS", F.coalesce("secondary_type", F.lit("foul"))),
+    }
+    sentences = [F.when(F.col("event_type") == kind, F.concat_ws(" ", *map(_part, parts))) for kind, parts in SENTENCES.items()]
+    return pbp.withColumns(lists).withColumn("description", F.coalesce(*sentences)).drop(*lists)
 
 
 def infer_attack_direction(plays: DataFrame) -> DataFrame:

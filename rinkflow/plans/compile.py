@@ -3,7 +3,7 @@ schedules and master indexes, each written partitioned by season.
 
 The documents are parsed once and staged as Parquet in the run's folder;
 every section table is then a projection of that one parse that reads only
-its own nested column.  Each table is de-duplicated and written with
+its own nested column.  Each table is written with
 dynamic partition overwrite, so compiling a season replaces exactly that
 season and a rerun changes nothing.
 """
@@ -30,13 +30,17 @@ DOCUMENT_FLAGS = {
 }
 
 
-def season_tables(docs: DataFrame, distinct: bool = True) -> dict[str, DataFrame]:
-    """Every season table of a set of current documents, de-duplicated unless
-    ``distinct`` is off (the season writer then de-duplicates as it clusters)."""
+def season_tables(docs: DataFrame) -> dict[str, DataFrame]:
+    """Every season table of a set of current documents.
+
+    There is one document per game, so rows that look alike are separate
+    elements of it and all stay; only the season rosters, which span games,
+    hold each row once.
+    """
     tables = FG.section_tables(docs)
     tables["pbp_lite"] = tables["pbp"].where(F.col("event_type").isNotNull() & (F.col("event_type") != "CHANGE"))
-    tables["season_rosters"] = tables["game_rosters"].drop("game_id")
-    return {name: df.distinct() for name, df in tables.items()} if distinct else tables
+    tables["season_rosters"] = tables["game_rosters"].drop("game_id").distinct()
+    return tables
 
 
 def document_flags(docs: DataFrame) -> DataFrame:
@@ -102,10 +106,10 @@ def compile_seasons(spark: SparkSession, final_games: DataFrame, schedule: DataF
         docs = docs.where(F.col("season_end").isin(*seasons))
     staged = f"{out}/_documents"
     docs = SK.stage_table(docs.select("game_id", "landing_id", "season_end", "doc"), staged)
-    tables = season_tables(docs, distinct=False)
+    tables = season_tables(docs)
     written = {}
     for name, df in tables.items():
-        if SK.write_season(df, f"{out}/{name}", dedupe=True):
+        if SK.write_season(df, f"{out}/{name}"):
             written[name] = spark.read.parquet(f"{out}/{name}")
     current = FD.load_current_feeds(feeds)
     intervals = SH.shift_intervals(charts)

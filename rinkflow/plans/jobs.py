@@ -398,6 +398,13 @@ def _pbp(spark: SparkSession, root: str) -> DataFrame:
     return PB.build_pbp(*_pbp_inputs(spark, root))
 
 
+def _scored_pbp(spark: SparkSession, root: str) -> DataFrame:
+    """The log with xG from models fitted on its own training games."""
+    from rinkflow.operators import model as M
+    pbp, bundle, _ = _train(spark, root)
+    return M.score_xg(pbp, bundle)
+
+
 LOG_KEY = ("game_id", "event_idx", "event_id", "period", "period_seconds", "event_type")
 
 
@@ -482,18 +489,18 @@ def time_on_ice(spark: SparkSession, root: str, strengths=None) -> DataFrame:
 
 def on_ice_stats(spark: SparkSession, root: str) -> DataFrame:
     from rinkflow.operators import stats as ST
-    return ST.on_ice_stats(ST.filter_situation(_pbp(spark, root)))
+    return ST.on_ice_stats(ST.filter_situation(_scored_pbp(spark, root)))
 
 
 def individual_rates(spark: SparkSession, root: str) -> DataFrame:
     from rinkflow.operators import stats as ST
-    pbp = ST.filter_situation(_pbp(spark, root))
+    pbp = ST.filter_situation(_scored_pbp(spark, root))
     return ST.individual_rates(ST.individual_stats(pbp), ST.time_on_ice(pbp))
 
 
 def on_ice_rates(spark: SparkSession, root: str) -> DataFrame:
     from rinkflow.operators import stats as ST
-    pbp = ST.filter_situation(_pbp(spark, root))
+    pbp = ST.filter_situation(_scored_pbp(spark, root))
     return ST.on_ice_rates(ST.on_ice_stats(pbp), ST.time_on_ice(pbp))
 
 
@@ -587,9 +594,10 @@ def _evaluate(bundle, test: DataFrame) -> DataFrame:
 
 def _train(spark: SparkSession, root: str, weighted: bool = False):
     from rinkflow.operators import model as M
-    from rinkflow.plans import pbp as PB
-    pbp = PB.build_pbp(*_pbp_inputs(spark, root))
-    features = M.shot_features(pbp)
+    from rinkflow.sources import sinks as SK
+    # The log and its shots are read many times, so each is built once and stored.
+    pbp = SK.stage_table(_pbp(spark, root), SK.work_dir(spark, "log"))
+    features = SK.stage_table(M.shot_features(pbp), SK.work_dir(spark, "shots"))
     train, test = _split_features(spark, features)
     # Weighted models learn from all shots.
     bundle = M.train_xg(features if weighted else train, _params(), _penalty_constant(feed_plays(spark, root)), weighted=weighted)
@@ -610,17 +618,14 @@ def train_xg_weighted(spark: SparkSession, root: str) -> DataFrame:
 
 def score_xg(spark: SparkSession, root: str) -> DataFrame:
     """Every row of the log with its xG from the fitted models or the penalty-shot constant."""
-    from rinkflow.operators import model as M
-    pbp, bundle, _ = _train(spark, root)
-    return M.score_xg(pbp, bundle).select(*LOG_KEY, "strength_state", "secondary_type", "shot_distance", "xg")
+    return _scored_pbp(spark, root).select(*LOG_KEY, "strength_state", "secondary_type", "shot_distance", "xg")
 
 
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     from rinkflow.operators import model as M
     features = _features(spark, root)
     train, _ = _split_features(spark, features)
-    # Weighted models learn from all shots.
-    bundle = M.train_xg(features if weighted else train, _params(), _penalty_constant(feed_plays(spark, root)))
+    bundle = M.train_xg(train, _params(), _penalty_constant(feed_plays(spark, root)))
     return M.feature_importance(bundle)
 
 
@@ -632,8 +637,7 @@ def persist_xg(spark: SparkSession, root: str, out: str | None = None) -> DataFr
     out = out or SK.work_dir(spark, "xg-model")
     features = _features(spark, root)
     train, test = _split_features(spark, features)
-    # Weighted models learn from all shots.
-    bundle = M.train_xg(features if weighted else train, _params(), _penalty_constant(feed_plays(spark, root)))
+    bundle = M.train_xg(train, _params(), _penalty_constant(feed_plays(spark, root)))
     M.save_bundle(bundle, out)
     loaded = M.load_bundle(out)
     complete, _ = M.complete_cases(test)

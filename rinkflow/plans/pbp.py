@@ -131,11 +131,7 @@ def build_pbp(feeds: DataFrame, charts: DataFrame, teams: DataFrame, scorer: Sco
         "away_score": F.when(sh, F.col("away_score")).otherwise(F.col("away_score_raw")),
     })
     game = Window.partitionBy("game_id")
-    regulation = F.col("period").between(1, 4)
-    log = log.withColumns({
-        "home_final": F.coalesce(F.max(F.when(regulation, F.col("home_score_raw"))).over(game), F.lit(0)),
-        "away_final": F.coalesce(F.max(F.when(regulation, F.col("away_score_raw"))).over(game), F.lit(0)),
-    })
+    log = log.withColumns(P.final_score_columns(lambda aggregate: aggregate.over(game)))
 
     # Names, slots, text.
     log = log.join(roster_lookups(current), "game_id", "left")
