@@ -7,7 +7,10 @@ threshold.  The join runs in these steps:
 2. Each class is filed under a prefix of its shingles, in one global order
    that puts frequent shingles last.  Sets as similar as the threshold share
    a shingle of their prefixes, so partners always meet in some bucket.
-3. In half of the buckets, every class is compared with one random class of
+   Large sets are cut into parts by ranges of shingle hashes, and each part
+   is filed as a set of its own: sets that reach the threshold reach it in
+   at least one part, and a part is small enough for its bitmap to tell.
+3. In some of the buckets, every class is compared with one random class of
    the bucket.  These few links already connect most near copies.
 4. In buckets that still hold several components, a signature tree finds the
    remaining candidates: nodes hold the OR of their members' token bitmaps
@@ -39,6 +42,9 @@ SPACES = b"\x20\x09\x0a\x0b\x0c\x0d"
 #: 64-bit words of a token bitmap.
 BITMAP_WORDS = 16
 
+#: Most shingles of a part, by the size of the whole set; a bitmap tells larger sets apart badly.
+PART_SHINGLES = 1000
+
 #: Members of a leaf and children of an inner node of a signature tree.
 FANOUT = 16
 
@@ -49,7 +55,7 @@ PAIRS_AT_ONCE = 200
 TOLD_PAIRS = 100_000
 
 #: One bucket in this many gives first links; they only spare the trees work.
-FIRST_BUCKETS = 2
+FIRST_BUCKETS = 4
 
 #: A shingle is frequent when more than one text in this many holds it.
 FREQUENT_SHARE = 2000
@@ -95,8 +101,33 @@ def _bitmap(tokens: np.ndarray) -> bytes:
     return np.packbits(bits).tobytes()
 
 
+def _cuts(size: int) -> int:
+    """How often a set of ``size`` shingles is cut in four."""
+    times = 0
+    while size > PART_SHINGLES << 2 * times:
+        times += 1
+    return times
+
+
+def set_parts(key: int, tokens: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray, np.uint64]]:
+    """Parts of a set: their keys, their shingles, and a mark that tells ways of cutting apart.
+
+    A set is cut as its own size asks for and as that of its largest
+    possible partner does, so partners always have parts of one kind.
+    """
+    for times in sorted({_cuts(len(tokens)), _cuts(100 * len(tokens) // percent)}):
+        mark = np.uint64(times * 0x9E3779B97F4A7C15 % 2**64)
+        if times == 0:
+            yield key, tokens, mark
+            continue
+        edges = np.arange(1, 4 ** times, dtype=np.uint64) << np.uint64(64 - 2 * times)
+        for i, part in enumerate(np.split(tokens, np.searchsorted(tokens, edges))):
+            if len(part):
+                yield int(mix(np.array([key], np.uint64) + mark + np.uint64(i + 1))[0]), part, mark
+
+
 def _signatures(docs: DataFrame, id_column: str, text: str, n: int, percent: int) -> DataFrame:
-    """Per text: id, set size, set key; on the first text of a set in each task also prefix and bitmap."""
+    """Per text: id, set size, set key; on the first text of a set in each task also its parts with prefix and bitmap."""
     frequent = frequent_shingles(docs, text, n)
     often = np.array(sorted(frequent), np.int64).view(np.uint64)
     often = np.sort(often)
@@ -124,20 +155,29 @@ def _signatures(docs: DataFrame, id_column: str, text: str, n: int, percent: int
             for row, size, data, offsets in text_slices(batch, text):
                 sets = shingle_sets(split_words(data, offsets, SPACES), n)
                 keys = set_keys(sets)
-                prefixes, bitmaps = [], []
+                names, sizes, prefixes, bitmaps, ends = [], [], [], [], [0]
                 for key, tokens in zip(keys.tolist(), sets):
-                    new = len(tokens) > 0 and key not in seen
-                    seen.add(key)
-                    prefixes.append(prefix(tokens).view(np.int64) if new else None)
-                    bitmaps.append(_bitmap(tokens) if new else None)
+                    if len(tokens) and key not in seen:
+                        seen.add(key)
+                        for name, part, mark in set_parts(key, tokens, percent):
+                            names.append(name)
+                            sizes.append(len(part))
+                            prefixes.append((prefix(part) + mark).view(np.int64))
+                            bitmaps.append(_bitmap(part))
+                    ends.append(len(names))
+                parts = pa.StructArray.from_arrays(
+                    [_signed(np.array(names, np.uint64)), pa.array(sizes, pa.int64()),
+                     pa.array(prefixes, pa.list_(pa.int64())), pa.array(bitmaps, pa.binary())],
+                    ["part", "size", "prefix", "bitmap"])
                 yield pa.RecordBatch.from_arrays(
                     [ids.slice(row, size), pa.array([len(t) for t in sets], pa.int64()), _signed(keys),
-                     pa.array(prefixes, pa.list_(pa.int64())), pa.array(bitmaps, pa.binary())],
-                    ["id", "size", "key", "prefix", "bitmap"])
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), parts)],
+                    ["id", "size", "key", "parts"])
 
     kind = docs.schema[id_column].dataType.simpleString()
     return staged(docs.select(F.col(id_column).alias("id"), F.col(text))
-                  .mapInArrow(sign, f"id {kind}, size long, key long, prefix array<long>, bitmap binary"), "signatures")
+                  .mapInArrow(sign, f"id {kind}, size long, key long, "
+                               "parts array<struct<part:long,size:long,prefix:array<long>,bitmap:binary>>"), "signatures")
 
 
 def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -161,29 +201,29 @@ def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def distinct_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct (token, key) rows of tokens with several keys, from rows sorted by both."""
-    last = None  # the row before, and whether its token had another key
+    """Distinct (token, part) rows of tokens with several parts, from rows sorted by both."""
+    last = None  # the row before, and whether its token had another part
     for batch in batches:
         if batch.num_rows == 0:
             continue
-        token, key, size = (batch.column(i).to_numpy() for i in range(3))
+        token, part, size = (batch.column(i).to_numpy() for i in range(3))
         if last is not None:
-            token, key, size = (np.concatenate(([x], y)) for x, y in zip(last[:3], (token, key, size)))
+            token, part, size = (np.concatenate(([x], y)) for x, y in zip(last[:3], (token, part, size)))
         new = np.ones(len(token), bool)
-        new[1:] = (token[1:] != token[:-1]) | (key[1:] != key[:-1])
-        token, key, size = token[new], key[new], size[new]
+        new[1:] = (token[1:] != token[:-1]) | (part[1:] != part[:-1])
+        token, part, size = token[new], part[new], size[new]
         same = token[1:] == token[:-1]
         several = np.zeros(len(token), bool)
         several[1:] |= same
         several[:-1] |= same
         several[0] |= last is not None and last[3]
-        last = token[-1], key[-1], size[-1], bool(several[-1])
+        last = token[-1], part[-1], size[-1], bool(several[-1])
         out = several.copy()
         out[-1] = False  # decided with the next batch
         if out.any():
-            yield pa.RecordBatch.from_arrays([pa.array(token[out]), pa.array(key[out]), pa.array(size[out])], ["token", "key", "size"])
+            yield pa.RecordBatch.from_arrays([pa.array(token[out]), pa.array(part[out]), pa.array(size[out])], ["token", "part", "size"])
     if last is not None and last[3]:
-        yield pa.RecordBatch.from_arrays([pa.array([int(x)]) for x in last[:3]], ["token", "key", "size"])
+        yield pa.RecordBatch.from_arrays([pa.array([int(x)]) for x in last[:3]], ["token", "part", "size"])
 
 
 def _columns(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -357,21 +397,20 @@ def verified_pairs(pairs: DataFrame, docs: DataFrame, ids: DataFrame, text: str,
 
 
 def _outline(tokens: np.ndarray) -> bytes:
-    """A bitmap with 2 to 4 bits per token, in a size that is a power of two."""
-    bits = np.zeros(max(8, 2 << max(0, len(tokens) - 1).bit_length()), bool)
-    bits[(mix(tokens) & np.uint64(len(bits) - 1)).astype(np.int64)] = True
-    return np.packbits(bits).tobytes() + len(tokens).to_bytes(8, "little")
+    """Whether an odd number of tokens falls on each bit, with 1 to 2 bits per token in a size that is a power of two."""
+    width = max(64, 1 << max(0, len(tokens) - 1).bit_length())
+    counts = np.bincount((mix(tokens) & np.uint64(width - 1)).astype(np.int64), minlength=width)
+    return np.packbits(counts & 1 == 1).tobytes() + len(tokens).to_bytes(8, "little")
 
 
 def _outlines_allow(x: pa.Buffer, y: pa.Buffer, percent: int) -> bool:
-    """Whether two sets can reach the threshold, judged by their outlines."""
+    """Whether two sets can reach the threshold: each bit that differs stands for a token that one of them lacks."""
     x, y = np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)
     sizes = int(x[-8:].view(np.int64)[0]), int(y[-8:].view(np.int64)[0])
     x, y = x[:-8], y[:-8]
     width = min(len(x), len(y))
-    x, y = (np.bitwise_or.reduce(z.reshape(-1, width)) for z in (x, y))
-    only = int(np.bitwise_count(x & ~y).sum(dtype=np.int64)), int(np.bitwise_count(y & ~x).sum(dtype=np.int64))
-    return bool(_possible(*sizes, *only, percent))
+    x, y = (np.bitwise_xor.reduce(z.reshape(-1, width)) for z in (x, y))
+    return (100 + percent) * int(np.bitwise_count(x ^ y).sum(dtype=np.int64)) <= (100 - percent) * sum(sizes)
 
 
 def _similar(x: pa.Buffer, y: pa.Buffer, percent: int) -> bool:
@@ -401,27 +440,29 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
         return set_keys(sets), sets.__getitem__
 
     signatures = _signatures(docs, "id", "text", n, percent)
-    filed = signatures.where("prefix IS NOT NULL")
-    posted = filed.select(F.explode("prefix").alias("token"), "key", "size")
-    shared = staged(posted.repartition("token").sortWithinPartitions("token", "key")
-                    .mapInArrow(distinct_shared, "token long, key long, size long"), "shared")
+    filed = signatures.where(F.size("parts") > 0)
+    parts = filed.select("key", F.inline("parts"))
+    posted = parts.select(F.explode("prefix").alias("token"), "part", "size")
+    shared = staged(posted.repartition("token").sortWithinPartitions("token", "part")
+                    .mapInArrow(distinct_shared, "token long, part long, size long"), "shared")
     ids = filed.groupBy("key").agg(F.min("id").alias("id"))
-    bitmaps = filed.select("key", "bitmap").dropDuplicates(["key"])
+    bitmaps = parts.select("part", "key", "bitmap").dropDuplicates(["part"])
 
-    first = shared.where(F.col("token") % FIRST_BUCKETS == 0).join(bitmaps, "key").select("token", "key", "size", "bitmap")
+    first = shared.where(F.col("token") % FIRST_BUCKETS == 0).join(bitmaps, "part").select("token", "key", "size", "bitmap")
     pairs = staged(first.repartition(width, "token").sortWithinPartitions("token", F.xxhash64("token", "key"))
                    .mapInArrow(_first_links(percent), "a long, b long").distinct(), "pairs")
     links = verified_pairs(pairs, docs, ids, "text", sets_of, percent)
     components = connected_components(links)
 
     for best in (True, False):
-        labelled = (shared.join(components.withColumnRenamed("node", "key"), "key", "left")
-                    .withColumn("component", F.coalesce("component", "key")))
+        labels = (parts.select("part", "key").distinct().join(components.withColumnRenamed("node", "key"), "key", "left")
+                  .select("part", F.coalesce("component", "key").alias("component")))
+        labelled = shared.join(labels, "part")
         # Buckets with several components; of those with the same members, one.
         mixed = (labelled.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                               F.bit_xor(F.xxhash64("key")).alias("members"), F.count("*").alias("count"))
+                                               F.bit_xor(F.xxhash64("part")).alias("members"), F.count("*").alias("count"))
                  .where("low < high").groupBy("members", "count").agg(F.min("token").alias("token")).select("token"))
-        opened = (labelled.join(mixed, "token", "left_semi").join(bitmaps, "key")
+        opened = (labelled.join(mixed, "token", "left_semi").join(bitmaps, "part")
                   .select("token", "key", "size", "bitmap", "component"))
         pairs = staged(opened.repartition(width, "token").sortWithinPartitions("token")
                        .mapInArrow(_open_links(percent, best), "a long, b long").distinct(), "pairs")

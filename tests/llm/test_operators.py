@@ -47,6 +47,16 @@ def test_near_copies(docs):
     assert near_copies(empty(docs)).count() == 0
 
 
+def test_near_copies_of_long_texts(spark):
+    """Texts long enough to be compared in parts, with partners that are cut in other ways."""
+    def text(*spans):
+        return " ".join(f"w{i}" for start, stop in spans for i in range(start, stop))
+    rows = [(1, text((0, 4400))), (2, text((0, 3600))), (3, text((9000, 12000), (0, 1300))), (4, text((20000, 21100))), (5, text((20100, 21000))),
+            (6, text((21000, 21100), (30000, 30900)))]
+    found = near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {1: 1, 2: 1, 3: 3, 4: 4, 5: 4, 6: 6}
+
+
 def test_drop_near_copies_keeps_one_of_each_group(docs):
     kept = drop_near_copies(docs.unionAll(docs))
     assert kept.columns == docs.columns
