@@ -98,25 +98,29 @@ def compile_seasons(spark: SparkSession, final_games: DataFrame, schedule: DataF
     """Write every season table, the flagged schedule and both master indexes.
 
     ``seasons`` (end years) limits the run to those seasons; other seasons
-    already under ``out`` are left untouched.  Returns the dataset summary
-    read back from what was written.
+    already under ``out`` are left untouched, and rows of other seasons are
+    dropped before anything is parsed.  A table that no longer has rows for a
+    compiled season loses those it held.  Returns the dataset summary read
+    back from what was written.
     """
-    docs = FG.read_final_games_documents(final_games, schedule)
     if seasons is not None:
-        docs = docs.where(F.col("season_end").isin(*seasons))
+        final_games = final_games.where(F.col("season_end").isin(*seasons))
+        schedule = schedule.where((F.col("season") % 10000).isin(*seasons))
+        feeds, charts = (t.where(FD.season_end_of(F.col("game_id")).isin(*seasons)) for t in (feeds, charts))
+    docs = FG.read_final_games_documents(final_games, schedule)
     staged = f"{out}/_documents"
     docs = SK.stage_table(docs.select("game_id", "landing_id", "season_end", "doc"), staged)
     tables = season_tables(docs)
     written = {}
     for name, df in tables.items():
-        if SK.write_season(df, f"{out}/{name}"):
+        found = SK.write_season(df, f"{out}/{name}")
+        gone = set(seasons or []) - set(found)
+        if SK.empty_seasons(df, f"{out}/{name}", gone) or found:
             written[name] = spark.read.parquet(f"{out}/{name}")
     current = FD.load_current_feeds(feeds)
     intervals = SH.shift_intervals(charts)
     flagged = availability_flags(schedule, docs, current, intervals)
     flagged = flagged.withColumn("season_end", (F.col("season") % 10000).cast("int"))
-    if seasons is not None:
-        flagged = flagged.where(F.col("season_end").isin(*seasons))
     SK.write_season(flagged, f"{out}/schedule")
     SK.remove_staged(spark, staged)
     stored = spark.read.parquet(f"{out}/schedule")

@@ -728,6 +728,51 @@ def stat_leaders(spark: SparkSession, root: str, by: str = "goals", k: int = 10)
                            read_table(spark, root, "teams"), by, k)
 
 
+def team_leaders(spark: SparkSession, root: str, by: str = "st_points", k: int = 10) -> DataFrame:
+    """Each season's top teams with their colours."""
+    from rinkflow.sources import pages as PG
+    return PG.team_leaders(_page_rows(spark, root), read_table(spark, root, "stat_pages"), read_table(spark, root, "teams"), by, k)
+
+
+# --- season tables from the games ----------------------------------------------------
+
+def league_table(spark: SparkSession, root: str) -> DataFrame:
+    """Standings of every season, worked out from its games."""
+    from rinkflow.operators import league_tables as LT
+    return LT.league_table(current_feeds(spark, root))
+
+
+def reconcile_games(spark: SparkSession, root: str) -> DataFrame:
+    """Scores and play counts of each game by source, and whether they agree."""
+    from rinkflow.operators import league_tables as LT
+    return LT.reconcile_games(current_feeds(spark, root), current_documents(spark, root), read_table(spark, root, "schedule_rows"))
+
+
+def player_directory(spark: SparkSession, root: str) -> DataFrame:
+    """Name, position, latest team and games of every player."""
+    from rinkflow.operators import league_tables as LT
+    return LT.player_directory(current_feeds(spark, root), read_table(spark, root, "teams"))
+
+
+def roster_with_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Every season roster with each player's regular-season counts."""
+    from rinkflow.operators import league_tables as LT
+    from rinkflow.sources import league as LG
+    rosters = LG.season_team_rosters(read_table(spark, root, "league_docs"), read_table(spark, root, "teams"))
+    return LT.roster_with_stats(rosters, current_feeds(spark, root))
+
+
+def read_schedules(spark: SparkSession, root: str, first: int | None = None, last: int | None = None, out: str | None = None) -> DataFrame:
+    """Store the schedule by season, then load the seasons from ``first`` to ``last``."""
+    from rinkflow.sources import schedules as SC
+    from rinkflow.sources import sinks as SK
+    out = out or SK.work_dir(spark, "schedules")
+    schedule = read_table(spark, root, "schedule_rows")
+    if not SC.store_schedules(schedule, out):
+        return SC.schedule_games(schedule).select(F.lit(0).alias("season_end"), "*").where("false")
+    return SC.read_schedules(spark, out, first, last)
+
+
 # --- season compilation -------------------------------------------------------------
 
 def compile_seasons(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

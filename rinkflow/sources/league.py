@@ -70,6 +70,11 @@ def _team_filter(teams: DataFrame, team) -> DataFrame:
 
 def team_rosters(docs: DataFrame, teams: DataFrame, team=None, season: int | None = None) -> DataFrame:
     """Players of one team (or all teams) for a season, latest document per team."""
+    return season_team_rosters(docs, teams, team, season).drop("season")
+
+
+def season_team_rosters(docs: DataFrame, teams: DataFrame, team=None, season: int | None = None) -> DataFrame:
+    """Roster rows with their ``season``; all teams and seasons unless given."""
     parsed = _kind(docs, "team_roster", schemas.TEAM_ROSTER)
     if season is not None:
         parsed = parsed.where(F.col("season") == season)
@@ -81,7 +86,7 @@ def team_rosters(docs: DataFrame, teams: DataFrame, team=None, season: int | Non
     code = F.col("r.position.code")
     jersey = F.col("r.jerseyNumber")
     return rows.select(
-        "team_id", F.col("r.person.id").alias("player_id"), F.col("r.person.fullName").alias("player_name"),
+        "season", "team_id", F.col("r.person.id").alias("player_id"), F.col("r.person.fullName").alias("player_name"),
         F.when(F.trim(jersey).rlike("^[0-9]+$"), F.trim(jersey).try_cast("int")).alias("jersey_number"),
         code.alias("position"), position_group(code).alias("position_group"),
     )

@@ -329,21 +329,43 @@ def team_season_index(rows: DataFrame) -> DataFrame:
         .where(F.col("team_abbr").isNotNull()).dropDuplicates(["season", "team_abbr"])
 
 
-def team_records(rows: DataFrame) -> DataFrame:
-    """Expanded standings: wins, losses, overtime losses and points, with abbreviations."""
+def _records(rows: DataFrame) -> DataFrame:
+    """Rows of expanded standings: page, season, team, wins, losses, overtime losses and points."""
     t = rows.where(F.col("table_id") == "expanded_standings")
     rec = F.split(F.trim(_v("overall")), "-")
     out = t.select(
-        url_season(F.col("url")).alias("season"),
+        "page_id", url_season(F.col("url")).alias("season"),
         F.coalesce(F.try_element_at(F.col("link_text_of"), F.lit("team")), _v("team")).alias("team_name"),
         F.get(rec, 0).try_cast("int").alias("wins"), F.get(rec, 1).try_cast("int").alias("losses"),
         F.get(rec, 2).try_cast("int").alias("otl"))
-    out = out.withColumn("st_points", (2 * F.col("wins") + F.col("otl")).cast("int"))
+    return out.withColumn("st_points", (2 * F.col("wins") + F.col("otl")).cast("int"))
+
+
+def team_records(rows: DataFrame) -> DataFrame:
+    """Expanded standings: wins, losses, overtime losses and points, with abbreviations."""
     index = team_season_index(rows)
-    return out.join(index, ["season", "team_name"], "left").select(
+    return _records(rows).join(index, ["season", "team_name"], "left").select(
         "season", "team_name", "wins", "losses", "otl", "st_points", "team_abbr")
 
 
+def team_leaders(rows: DataFrame, pages: DataFrame, teams: DataFrame, by: str = "st_points", k: int = 10) -> DataFrame:
+    """Each season's top ``k`` teams by ``st_points`` or ``wins``, with team colours.
+
+    If several pages give a team's season, the latest fetched counts.  The
+    franchise table is broadcast: it has one row per franchise.
+    """
+    from pyspark.sql import Window
+    values = F.struct("wins", "losses", "otl", "st_points")
+    records = (_records(rows).join(pages.select("page_id", "fetched_at"), "page_id").groupBy("season", "team_name")
+               .agg(F.max_by(values, F.struct("fetched_at", "page_id")).alias("v")).select("season", "team_name", "v.*"))
+    order = Window.partitionBy("season").orderBy(F.desc_nulls_last(by), F.desc_nulls_last("wins"), "team_name")
+    top = records.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
+    colours = ["team_abbr", "team_color1", "team_color2", "team_logo_espn"]
+    clubs = teams.groupBy(F.col("full_team_name").alias("team_name")).agg(F.min_by(F.struct(*colours), "team_id").alias("club"))
+    return top.join(F.broadcast(clubs), "team_name", "left").select(
+        "season", "place", "team_name", "wins", "losses", "otl", "st_points", *[F.col(f"club.{c}").alias(c) for c in colours])
+
+
 def stat_leaders(stats: DataFrame, teams: DataFrame, by: str = "goals", k: int = 10,
                  name_col: str = "player", team_col: str = "team") -> DataFrame:
     """Top ``k`` rows of a stats table by ``by`` (ties by name), with team colours.

@@ -7,11 +7,12 @@ aggregation keyed by ``game_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkflow import schemas
 from rinkflow.sources.feeds import parse_json
+from rinkflow.sources.sinks import write_season
 
 EASTERN = "America/New_York"
 SEASON_DAYS_OFFSET = 184
@@ -67,6 +68,25 @@ def schedule_games(schedule: DataFrame) -> DataFrame:
     return out
 
 
+def store_schedules(schedule: DataFrame, path: str) -> list[int]:
+    """Write one row per game under ``path``, partitioned by season end year; return the seasons written."""
+    return write_season(schedule_games(schedule).withColumn("season_end", (F.col("season") % 10000).cast("int")), path)
+
+
+def read_schedules(spark: SparkSession, path: str, first: int | None = None, last: int | None = None) -> DataFrame:
+    """Stored schedules of the seasons from ``first`` to ``last`` (end years, both included; null means no bound).
+
+    The range is a partition filter, so other seasons are not read; seasons
+    that are not stored add no rows.
+    """
+    games = spark.read.parquet(path)
+    if first is not None:
+        games = games.where(F.col("season_end") >= first)
+    if last is not None:
+        games = games.where(F.col("season_end") <= last)
+    return games.select("season_end", "game_id", "season", "game_type", "game_date", "start_time", "home_abbr", "away_abbr", "game_json")
+
+
 def season_schedule(schedule: DataFrame, season: int | None = None) -> DataFrame:
     """Regular-season and playoff games of season ``season`` (end year).
 

@@ -65,6 +65,22 @@ def write_season(df: DataFrame, path: str, codec: str = "zstd", dedupe: bool = F
     return seasons
 
 
+def empty_seasons(df: DataFrame, path: str, seasons: set[int]) -> bool:
+    """Replace the given seasons under ``path`` by no rows, where a dataset like ``df`` is stored; tell whether one is."""
+    spark = df.sparkSession
+    context = spark.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(context._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return False
+    for season in sorted(seasons):
+        partition = f"{path}/{SEASON_COLUMN}={season}"
+        if files.exists(context._jvm.org.apache.hadoop.fs.Path(partition)):
+            none = spark.createDataFrame([], df.drop(SEASON_COLUMN).schema)
+            none.write.mode("overwrite").parquet(partition)
+    return True
+
+
 def stage_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet under ``path`` and read it back.
 

@@ -96,6 +96,14 @@ def test_refresh_in_two_landings_equals_batch(spark, data_dir):
         a = spark.read.parquet(f"{work}/stream/{name}")
         b = spark.read.parquet(f"{work}/batch/{name}")
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+    # Made-up corrections without officials: the refreshed table must lose the rows it held.
+    corrected = final.withColumns({"body": F.replace("body", F.lit('"officials"'), F.lit('"removed"')),
+                                   "landing_id": F.col("landing_id") + 1_000_000, "landed_at": F.col("landed_at") + F.expr("INTERVAL 1 DAY")})
+    corrected.select(final.columns).write.parquet(f"{work}/landing/part3")
+    assert spark.read.parquet(f"{work}/stream/officials").count() > 0
+    RF.refresh_seasons(spark, f"{work}/landing/*", schedule, feeds, charts, f"{work}/stream", f"{work}/ckpt")
+    assert spark.read.parquet(f"{work}/stream/officials").count() == 0
+    assert spark.read.parquet(f"{work}/stream/linescore").count() == spark.read.parquet(f"{work}/batch/linescore").count()
 
 
 def test_split_sizes_and_folds(spark, data_dir):
