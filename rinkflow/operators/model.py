@@ -13,8 +13,10 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass, field
+from functools import reduce
+from multiprocessing.pool import ThreadPool
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -360,13 +362,16 @@ def cross_validate_xg(features: DataFrame, folds: DataFrame, params: XgParams, n
 
 
 def tune_xg(features: DataFrame, folds: DataFrame, grid=range(1, 11), params: XgParams | None = None,
-            name: str = "5v5") -> DataFrame:
+            name: str = "5v5", parallelism: int = 5) -> DataFrame:
     """Cross-validate each minimum child size in ``grid``; mark the lowest log-loss."""
     params = params or XgParams()
-    results = None
-    for value in grid:
+
+    def validated(value: int) -> DataFrame:
         trial = XgParams(**{**params.__dict__, "min_instances": int(value)})
-        row = cross_validate_xg(features, folds, trial, name).withColumn("min_instances", F.lit(int(value)))
-        results = row if results is None else results.unionByName(row)
+        return cross_validate_xg(features, folds, trial, name).withColumn("min_instances", F.lit(int(value)))
+
+    # Fits are chains of short jobs, so several run side by side, as in MLlib's own cross-validator.
+    with ThreadPool(parallelism) as pool:
+        results = reduce(DataFrame.unionByName, pool.map(inheritable_thread_target(features.sparkSession)(validated), grid))
     best = Window.orderBy(F.col("best_round_log_loss").asc(), F.col("min_instances").asc())
     return results.withColumn("chosen", F.row_number().over(best) == 1)

@@ -664,13 +664,15 @@ def cross_validate_xg(spark: SparkSession, root: str) -> DataFrame:
     return M.cross_validate_xg(train, folds, _params(), "5v5")
 
 
-def tune_xg(spark: SparkSession, root: str, grid=(1, 5, 10)) -> DataFrame:
-    """Cross-validated minimum child size; ``grid`` defaults to three points of the 1-10 range."""
+def tune_xg(spark: SparkSession, root: str, grid=range(1, 11)) -> DataFrame:
+    """Cross-validated loss of each minimum child size in ``grid``, with the best one marked."""
     from rinkflow.operators import model as M
-    features = _features(spark, root)
+    from rinkflow.sources import sinks as SK
+    # Every fit reads the shots again, so they are built once and stored.
+    features = SK.stage_table(_features(spark, root), SK.work_dir(spark, "shots"))
     train, _ = _split_features(spark, features)
-    folds = M.game_folds(train)
-    return M.tune_xg(train, folds, grid, _params(), "5v5")
+    train = SK.stage_table(train, SK.work_dir(spark, "training-shots"))
+    return M.tune_xg(train, M.game_folds(train), grid, _params(), "5v5")
 
 
 # --- statistics pages ---------------------------------------------------------------
