@@ -1,7 +1,7 @@
 """Secret scan: fixed patterns, and a compression test for unknown formats.
 
-A candidate is a long token of credential characters shortly after a
-sensitive word.  Its novelty is the number of bytes by which it lengthens the
+A candidate is a long token of credential characters shortly after a name
+with a sensitive word, as in ``name=value``, ``name = "value"`` or prose.  Its novelty is the number of bytes by which it lengthens the
 zstandard frame of the text before it, with a dictionary of the identifiers
 and words that surround candidates everywhere in the corpus.  Ordinary
 identifiers and words are cheap to encode; random keys are not.
@@ -10,6 +10,7 @@ identifiers and words are cheap to encode; random keys are not.
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,10 +30,21 @@ ASSIGNMENT = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX_RUN = re.compile(r"[0-9a-f]{24,}")
 
-#: A credential-like token and, up to 24 characters before it, a word that announces one.
-CANDIDATE = re.compile(
-    r"(?:passw|secret|token|api|key|credential|bearer|auth|private|signature)[A-Za-z_-]{0,12}[^A-Za-z0-9+/_=.-]{1,24}([A-Za-z0-9+/_=.-]{16,})",
-    re.I | re.A)
+#: A word that announces a credential, anywhere in a name.
+SENSITIVE = re.compile(r"passw|secret|token|api|key|credential|bearer|auth|private|signature", re.I | re.A)
+
+#: A run of credential characters that can hold a value; ``name=value`` is one run.
+RUN = re.compile(r"(?<![A-Za-z0-9+/_=.-])[A-Za-z0-9+/_=.-]{16,}+", re.A)
+
+#: Parts of a run between equals signs; those at its end are padding.
+PART = re.compile(r"[^=]++(?:=++\Z)?")
+
+#: Characters of names, and characters that cannot stand between a name and its value.
+NAME_CHARACTERS = frozenset(string.ascii_letters + string.digits + "_.-")
+VALUE_CHARACTERS = NAME_CHARACTERS | frozenset("+/")
+
+#: Most characters between a name and its value.
+GAP = 24
 
 #: Characters of surrounding text a candidate is measured against.
 CONTEXT = 400
@@ -46,12 +58,34 @@ NOVELTY = 0.6
 _IDENTIFIER = re.compile(r"[^\W\d_]{3,}|[A-Za-z_][A-Za-z0-9_.-]{5,}")
 
 
+def _announced(text: str, start: int) -> bool:
+    """Whether the name before ``start`` has a sensitive word."""
+    end = start
+    while end > max(0, start - GAP) and text[end - 1] not in VALUE_CHARACTERS:
+        end -= 1
+    begin = end
+    while begin > 0 and text[begin - 1] in NAME_CHARACTERS:
+        begin -= 1
+    return end < start and SENSITIVE.search(text, begin, end) is not None
+
+
+def _mixed(text: str, start: int, end: int) -> bool:
+    token = text[start:end]
+    return end - start >= 16 and re.search(r"[0-9]", token) is not None and re.search(r"[A-Za-z]", token) is not None
+
+
 def _candidates(text: str) -> Iterator[tuple[int, int]]:
-    """Spans of mixed tokens near sensitive words."""
-    for match in CANDIDATE.finditer(text):
-        token = match[1]
-        if re.search(r"[0-9]", token) and re.search(r"[A-Za-z]", token):
-            yield match.span(1)
+    """Spans of mixed tokens after sensitive names; a token with equals signs inside comes before its parts."""
+    for run in RUN.finditer(text):
+        named = False
+        for part in PART.finditer(text, *run.span()):
+            start, end = part.span()
+            if not named:
+                named = _announced(text, start)
+                if named and end < run.end() and _mixed(text, start, run.end()):
+                    yield start, run.end()
+            if named and _mixed(text, start, end):
+                yield start, end
 
 
 def _surroundings(text: str, start: int) -> str:
@@ -67,7 +101,7 @@ def identifier_dictionary(docs: DataFrame, text: str = "text") -> bytes:
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, data, offsets in text_slices(batch, text):
-                found = [w for t in strings(data, offsets) for start, _ in _candidates(t) for w in _IDENTIFIER.findall(_surroundings(t, start))]
+                found = [w for t in strings(data, offsets) for start in {start for start, _ in _candidates(t)} for w in _IDENTIFIER.findall(_surroundings(t, start))]
                 yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], ["word"])
 
     counts = docs.select(text).mapInArrow(words, "word string").groupBy("word").count()
@@ -123,7 +157,7 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
             base = _base(t)
             more = []
             for start, end in _candidates(t):
-                if all(end <= s or start >= e for s, _, e in base):
+                if all(end <= s or start >= e for s, _, e in base + more):
                     if meter.bytes_added(_surroundings(t, start), t[start:end]) >= NOVELTY * (end - start):
                         more.append((start, 0, end))
             out.add(base, more)

@@ -135,6 +135,20 @@ def test_secrets(spark):
     assert replaced(found, "spans", "text", "#").first().text == "#' x"
 
 
+def test_secrets_assigned_to_names(spark):
+    # Made-up credentials, and a path that the text has already named.
+    value = "wJ4rXu7nFe9MK2dGbPx8RfiC3yQzT6vLh5Ws0aNk"
+    path = "/etc/service/server_2048.pem"
+    before = ["AWS_SECRET_ACCESS_KEY=", 'secret_key = "', "private_key=", "client_secret_v2: ", "secret_for_the_billing_service_of_2020: ", "token SESSION_ID_2=",
+              "the credential ("]
+    rows = [(i, b + value) for i, b in enumerate(before)] + [(99, f"see {path} private_key={path}")]
+    found = {r.i: r.spans for r in find_secrets(spark.createDataFrame(rows, "i int, text string")).collect()}
+    for i, b in enumerate(before):
+        start, end = map(int, found[i].split(":")[1:])
+        assert start <= len(b) and end == len(b) + len(value), b
+    assert found[99] == ""
+
+
 def test_repeated_bytes(docs):
     rows = {(r.doc_id, r.n_bytes): r for r in repeated_bytes(docs).collect()}
     size = len(PROSE)
