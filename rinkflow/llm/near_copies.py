@@ -95,7 +95,7 @@ def frequent_shingles(docs: DataFrame, text: str, n: int) -> dict[int, int]:
     return {r.token: r.texts for r in found.collect()}
 
 
-def _bitmap(tokens: np.ndarray) -> bytes:
+def bitmap_of(tokens: np.ndarray) -> bytes:
     bits = np.zeros(BITMAP_WORDS * 64, bool)
     bits[(mix(tokens) % np.uint64(BITMAP_WORDS * 64)).astype(np.int64)] = True
     return np.packbits(bits).tobytes()
@@ -163,7 +163,7 @@ def _signatures(docs: DataFrame, id_column: str, text: str, n: int, percent: int
                             names.append(name)
                             sizes.append(len(part))
                             prefixes.append((prefix(part) + mark).view(np.int64))
-                            bitmaps.append(_bitmap(part))
+                            bitmaps.append(bitmap_of(part))
                     ends.append(len(names))
                 parts = pa.StructArray.from_arrays(
                     [_signed(np.array(names, np.uint64)), pa.array(sizes, pa.int64()),
@@ -309,7 +309,7 @@ class SignatureTree:
         return x[good], y[good]
 
 
-def _open_links(percent: int, best: bool):
+def open_links(percent: int, best: bool):
     """Candidates between components, from one signature tree per bucket.
 
     With ``best``, each member gives only its most similar candidate.
@@ -465,7 +465,7 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
         opened = (labelled.join(mixed, "token", "left_semi").join(bitmaps, "part")
                   .select("token", "key", "size", "bitmap", "component"))
         pairs = staged(opened.repartition(width, "token").sortWithinPartitions("token")
-                       .mapInArrow(_open_links(percent, best), "a long, b long").distinct(), "pairs")
+                       .mapInArrow(open_links(percent, best), "a long, b long").distinct(), "pairs")
         links = links.unionAll(verified_pairs(pairs, docs, ids, "text", sets_of, percent))
         components = connected_components(links)
 

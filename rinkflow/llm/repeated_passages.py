@@ -1,10 +1,16 @@
-"""Finds passages that texts share, by MinHash banding of short paragraphs.
+"""Finds passages that texts share, by a similarity join of short paragraphs.
 
 A paragraph ends with a line or with a sentence that follows no other
 sentence end within a few words.  These places depend only on the words
 around them, so a passage pasted into other text has the same paragraphs
 there.  Equal and similar paragraphs form clusters, and neighbouring
 clustered paragraphs of a text form passages.
+
+Each paragraph is filed under a prefix of its shingles, in one order that
+puts frequent shingles last.  Paragraphs as similar as the threshold share a
+shingle of their prefixes, so they always meet in some bucket.  A comparison
+with one paragraph of each bucket links most of them; buckets that still
+hold several clusters are then searched for all remaining pairs.
 """
 
 from __future__ import annotations
@@ -16,16 +22,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rinkflow.llm.near_copies import SPACES, distinct_shared, verified_pairs
-from rinkflow.llm.staging import connected_components, staged
+from rinkflow.llm.near_copies import SPACES, bitmap_of, distinct_shared, frequent_shingles, open_links, verified_pairs
+from rinkflow.llm.staging import connected_components, marked_rows, marks, staged
 from rinkflow.llm.words import Words, grams, mix, split_words, text_slices
 
 #: Words between two sentence ends that both end paragraphs.
 LEAST_WORDS = 5
 
-#: Bands and hashes per band.  Paragraphs with a similarity of 0.8 share a band with a chance of 0.95.
-BANDS, ROWS = 3, 2
-
 _ENDS = np.zeros(256, bool)
 _ENDS[list(b".!?")] = True
 
@@ -67,16 +70,25 @@ class Paragraphs:
         """Sorted distinct shingles of one paragraph."""
         return np.unique(self.grams[self.starts[i]:self.ends[i] - self.n + 1])
 
-    def bands(self) -> np.ndarray:
-        """Band hashes, one row per paragraph and one column per band."""
-        out = np.zeros((len(self.keys), BANDS), np.uint64)
-        if len(out):
-            for band in range(BANDS):
-                for row in range(ROWS):
-                    salt = np.uint64(0x5851F42D4C957F2D * (band * ROWS + row + 1) & (1 << 64) - 1)
-                    low = np.minimum.reduceat((self.inside ^ salt) * np.uint64(0x9FB21C651E98DF25), self.first)
-                    out[:, band] = mix(out[:, band] + low + np.uint64(band + 1))
-        return out
+    def prefixes(self, often: np.ndarray, weight: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Paragraph numbers and shingles of all prefixes, and each paragraph's number of distinct shingles.
+
+        ``often`` are the frequent shingles, sorted, and ``weight`` their counts.
+        """
+        owner = np.repeat(np.arange(len(self.keys)), self.ends - self.starts - self.n + 1)
+        late = np.zeros(len(owner), np.int64)
+        if len(often):
+            at = np.minimum(np.searchsorted(often, self.inside), len(often) - 1)
+            late = np.where(often[at] == self.inside, weight[at], 0)
+        order = np.lexsort((self.inside, late, owner))
+        owner, tokens = owner[order], self.inside[order]
+        new = np.ones(len(owner), bool)
+        new[1:] = (owner[1:] != owner[:-1]) | (tokens[1:] != tokens[:-1])
+        owner, tokens = owner[new], tokens[new]
+        sizes = np.bincount(owner, minlength=len(self.keys))
+        rank = np.arange(len(owner)) - (np.cumsum(sizes) - sizes)[owner]
+        keep = rank <= (sizes - -(-percent * sizes // 100))[owner]
+        return owner[keep], tokens[keep], sizes
 
 
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text: str = "text", n: int = 5, percent: int = 80,
@@ -98,39 +110,77 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text: str = "t
     width = int(spark.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
 
+    frequent = frequent_shingles(docs, "text", n)
+    often = np.sort(np.array(list(frequent), np.int64).view(np.uint64))
+    order = spark.sparkContext.broadcast((often, np.array([frequent[t] for t in often.view(np.int64).tolist()], np.int64)))
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, _, data, offsets in text_slices(batch, "text"):
                 words = split_words(data, offsets, SPACES)
                 found = Paragraphs(words, data, n)
-                starts, ends, bands = found.starts, found.ends, found.bands().view(np.int64)
-                own = np.searchsorted(words.first + words.counts, starts, "right")
+                own = np.searchsorted(words.first + words.counts, found.starts, "right")
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(row + own)), pa.array((starts - words.first[own]).astype(np.int32)),
-                     pa.array((ends - words.first[own]).astype(np.int32)), pa.array(found.keys.view(np.int64)),
-                     *(pa.array(bands[:, i]) for i in range(BANDS))],
-                    ["id", "start", "end", "key", *(f"band{i}" for i in range(BANDS))])
+                    [batch.column(0).take(pa.array(row + own)), pa.array((found.starts - words.first[own]).astype(np.int32)),
+                     pa.array((found.ends - words.first[own]).astype(np.int32)), pa.array(found.keys.view(np.int64))],
+                    ["id", "start", "end", "key"])
 
-    kind = docs.schema["id"].dataType.simpleString()
-    columns = ", ".join(f"band{i} long" for i in range(BANDS))
-    cut_up = docs.mapInArrow(cut, f"id {kind}, start int, end int, key long, {columns}")
-    places = staged(cut_up.select("id", "start", "end", "key"), "paragraphs")
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, data, offsets in text_slices(batch, "text"):
+                found = Paragraphs(split_words(data, offsets, SPACES), data, n)
+                owner, tokens, sizes = found.prefixes(*order.value, percent)
+                yield pa.RecordBatch.from_arrays([pa.array(tokens.view(np.int64)), pa.array(found.keys[owner].view(np.int64)), pa.array(sizes[owner])],
+                                                 ["token", "key", "size"])
 
-    posted = cut_up.select(F.explode(F.array(*[f"band{i}" for i in range(BANDS)])).alias("token"), "key", F.lit(0).cast("long").alias("size"))
-    shared = staged(posted.repartition(width, "token").sortWithinPartitions("token", "key")
+    kind = docs.schema["id"].dataType.simpleString()
+    places = staged(docs.mapInArrow(cut, f"id {kind}, start int, end int, key long"), "paragraphs")
+    shared = staged(docs.mapInArrow(post, "token long, key long, size long").repartition(width, "token").sortWithinPartitions("token", "key")
                     .mapInArrow(distinct_shared, "token long, key long, size long"), "shared")
-    # Each paragraph of a bucket with the bucket's smallest; exact repeats have one key and need no pair.
-    first = shared.groupBy("token").agg(F.min("key").alias("a"))
-    pairs = staged(shared.join(first, "token").where("a != key").select("a", F.col("key").alias("b")).distinct(), "pairs")
-    wanted = pairs.select(F.col("a").alias("key")).unionAll(pairs.select(F.col("b").alias("key"))).distinct()
-    ids = places.join(wanted, "key", "left_semi").groupBy("key").agg(F.min("id").alias("id"))
 
     def sets_of(words: Words, data: np.ndarray):
         found = Paragraphs(words, data, n)
         return found.keys, found.shingles
 
-    links = verified_pairs(pairs, docs, ids, "text", sets_of, percent)
-    clusters = connected_components(links).select(F.col("node").alias("key"), "component")
+    def verified(pairs: DataFrame) -> DataFrame:
+        wanted = pairs.select(F.col("a").alias("key")).unionAll(pairs.select(F.col("b").alias("key"))).distinct()
+        ids = places.join(wanted, "key", "left_semi").groupBy("key").agg(F.min("id").alias("id"))
+        return verified_pairs(pairs, docs, ids, "text", sets_of, percent)
+
+    def bitmaps(keys: DataFrame) -> DataFrame:
+        chosen = spark.sparkContext.broadcast(marked_rows(keys))
+
+        def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for _, _, data, offsets in text_slices(batch, "text"):
+                    found = Paragraphs(split_words(data, offsets, SPACES), data, n)
+                    at = np.flatnonzero(marks(chosen.value, found.keys))
+                    yield pa.RecordBatch.from_arrays([pa.array(found.keys[at].view(np.int64)), pa.array([bitmap_of(found.shingles(i)) for i in at], pa.binary())],
+                                                     ["key", "bitmap"])
+        return docs.mapInArrow(draw, "key long, bitmap binary").join(keys, "key", "left_semi").dropDuplicates(["key"])
+
+    # Each paragraph of a bucket with the bucket's smallest; exact repeats have one key and need no pair.
+    first = shared.groupBy("token").agg(F.min(F.struct("key", "size")).alias("first"))
+    alike = percent * F.greatest("size", "first.size") <= 100 * F.least("size", "first.size")
+    pairs = staged(shared.join(first, "token").where((F.col("first.key") != F.col("key")) & alike)
+                   .select(F.col("first.key").alias("a"), F.col("key").alias("b")).distinct(), "pairs")
+    links = verified(pairs)
+    clusters = connected_components(links)
+    # Then all that remain between clusters: the best candidate of each paragraph, and the others.
+    for best in (True, False):
+        labelled = (shared.join(clusters.withColumnRenamed("node", "key"), "key", "left")
+                    .select("token", "key", "size", F.coalesce("component", "key").alias("component")))
+        mixed = labelled.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("token")
+        opened = staged(labelled.join(mixed, "token", "left_semi"), "opened")
+        if opened.isEmpty():
+            break
+        pairs = staged(opened.join(bitmaps(opened.select("key").distinct()), "key").select("token", "key", "size", "bitmap", "component")
+                       .repartition(width, "token").sortWithinPartitions("token").mapInArrow(open_links(percent, best), "a long, b long").distinct(), "pairs")
+        if pairs.isEmpty():
+            break
+        links = links.unionAll(verified(pairs))
+        clusters = connected_components(links)
+    clusters = clusters.select(F.col("node").alias("key"), "component")
 
     places = places.distinct().join(clusters, "key", "left").withColumn("cluster", F.coalesce("component", "key")).drop("key", "component")
     repeated = (places.groupBy("cluster").agg(F.max("id").alias("last"), F.min(F.struct("id", "start")).alias("first"))

@@ -166,6 +166,15 @@ def test_repeated_passages(spark):
     assert found == {1: False, 2: True}
 
 
+def test_passages_just_similar_enough_are_all_found(spark):
+    """Pairs of passages with a similarity of 0.82, all with one common phrase."""
+    def text(i, end):
+        return f"the same five common words {' '.join(f'p{i}w{j}' for j in range(54))} {' '.join(f'{end}{i}e{j}' for j in range(6))}."
+    rows = [(2 * i + k, text(i, end)) for i in range(200) for k, end in enumerate("xy")]
+    found = {r.doc_id: r.cluster_id for r in repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [i for i in range(200) if 2 * i not in found or found[2 * i] != found.get(2 * i + 1)] == []
+
+
 def test_similar_vectors(spark):
     base = [float(i % 7) - 3 for i in range(16)]
     near = [x + 0.1 for x in base]
