@@ -353,12 +353,13 @@ def set_keys(sets: list[np.ndarray]) -> np.ndarray:
     return np.array([mix(t).sum(dtype=np.uint64) for t in sets], np.uint64)
 
 
-def _passing(pairs: DataFrame, docs: DataFrame, ids: DataFrame, text: str, sets_of, pack, test, name: str) -> DataFrame:
+def _passing(pairs: DataFrame, docs: DataFrame, ids: DataFrame, text: str, sets_of, pack, test, name: str, several: bool) -> DataFrame:
     """Pairs of set keys whose packed sets pass ``test``.
 
     Only texts that occur in a pair are read again; ``ids`` has one text's id
     for each key.  ``sets_of`` gives the keys of a slice's sets, and the sets
-    of chosen keys.
+    of chosen keys.  With ``several``, texts hold several sets, so that one
+    set can come from many texts; it is then kept once.
     """
     wanted = pairs.select(F.col("a").alias("key")).unionAll(pairs.select(F.col("b").alias("key"))).distinct()
     context = docs.sparkSession.sparkContext
@@ -380,20 +381,21 @@ def _passing(pairs: DataFrame, docs: DataFrame, ids: DataFrame, text: str, sets_
             yield batch.select([0, 1]).filter(pa.array(good, pa.bool_()))
 
     texts = docs.select(F.xxhash64("id").alias("mark"), text)
-    sets = staged(texts.mapInArrow(expand, "key long, packed binary").join(wanted, "key", "left_semi"), "sets")
+    sets = texts.mapInArrow(expand, "key long, packed binary").join(wanted, "key", "left_semi")
+    sets = staged(sets.dropDuplicates(["key"]) if several else sets, "sets")
     joined = (pairs.join(sets.select(F.col("key").alias("a"), F.col("packed").alias("x")), "a")
               .join(sets.select(F.col("key").alias("b"), F.col("packed").alias("y")), "b").select("a", "b", "x", "y"))
     return staged(joined.mapInArrow(compare, "a long, b long"), name)
 
 
-def verified_pairs(pairs: DataFrame, docs: DataFrame, ids: DataFrame, text: str, sets_of, percent: int) -> DataFrame:
+def verified_pairs(pairs: DataFrame, docs: DataFrame, ids: DataFrame, text: str, sets_of, percent: int, several: bool = False) -> DataFrame:
     """Pairs of set keys whose full shingle sets reach the threshold.
 
     Outlines, a twentieth of the sets' size, leave few pairs that need the
     sets themselves.
     """
-    likely = _passing(pairs, docs, ids, text, sets_of, _outline, partial(_outlines_allow, percent=percent), "likely")
-    return _passing(likely, docs, ids, text, sets_of, np.ndarray.tobytes, partial(_similar, percent=percent), "verified")
+    likely = _passing(pairs, docs, ids, text, sets_of, _outline, partial(_outlines_allow, percent=percent), "likely", several)
+    return _passing(likely, docs, ids, text, sets_of, np.ndarray.tobytes, partial(_similar, percent=percent), "verified", several)
 
 
 def _outline(tokens: np.ndarray) -> bytes:

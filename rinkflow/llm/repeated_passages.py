@@ -1,9 +1,9 @@
 """Finds passages that texts share, by a similarity join of short paragraphs.
 
-A paragraph ends with a line or with a sentence that follows no other
-sentence end within a few words.  These places depend only on the words
-around them, so a passage pasted into other text has the same paragraphs
-there.  Equal and similar paragraphs form clusters, and neighbouring
+Texts are cut into paragraphs of a few words, at line and sentence ends where
+there are any nearby and otherwise at places that hashes of the words choose.
+These places depend only on the words around them, so a passage pasted into
+other text has the same paragraphs there, whatever its lines and punctuation.  Equal and similar paragraphs form clusters, and neighbouring
 clustered paragraphs of a text form passages.
 
 Each paragraph is filed under a prefix of its shingles, in one order that
@@ -26,9 +26,13 @@ from rinkflow.llm.near_copies import SPACES, bitmap_of, distinct_shared, frequen
 from rinkflow.llm.staging import connected_components, marked_rows, marks, staged
 from rinkflow.llm.words import Words, grams, mix, split_words, text_slices
 
-#: Words between two sentence ends that both end paragraphs.
+#: Fewest words of a paragraph within a text.
 LEAST_WORDS = 5
 
+#: Longer stretches without a cut, as in text that repeats a few words, are cut in steps.
+#: Steps are a multiple of short periods, so that such text gives equal paragraphs.
+LONGEST, STEP = 24, 12
+
 _ENDS = np.zeros(256, bool)
 _ENDS[list(b".!?")] = True
 
@@ -38,13 +42,25 @@ def paragraph_ends(words: Words, data: np.ndarray) -> np.ndarray:
     count = len(words.hashes)
     if not count:
         return np.zeros(0, np.int64)
-    sentence = np.flatnonzero(_ENDS[data[words.ends - 1]]) + 1
-    apart = np.concatenate(([True], np.diff(sentence) >= LEAST_WORDS)) if len(sentence) else np.zeros(0, bool)
+    # The rank of the place before each word; a place is a cut if it ranks below all within LEAST_WORDS - 1 words.
+    rank = np.full(count + 1, np.iinfo(np.uint64).max, np.uint64)
+    rank[1:count] = grams(words.hashes, 2) >> np.uint64(2)
+    natural = np.zeros(count + 1, bool)
+    natural[1:] = _ENDS[data[words.ends - 1]]
     # Line ends count from the number of line feeds before each word.
-    lines = np.concatenate(([0], np.cumsum(data == 0x0A)))[words.starts]
-    line = np.flatnonzero(np.diff(lines)) + 1
+    natural[1:count] |= np.diff(np.concatenate(([0], np.cumsum(data == 0x0A)))[words.starts]) > 0
+    rank[1:count][~natural[1:count]] |= np.uint64(1 << 62)
     last = (words.first + words.counts)[words.counts > 0]
-    return np.unique(np.concatenate((sentence[apart], line, last)))
+    rank[0] = rank[last] = 0
+    reach = LEAST_WORDS - 1
+    padded = np.pad(rank, reach, constant_values=np.iinfo(np.uint64).max)
+    lowest = np.min([padded[reach + i:reach + i + count + 1] for i in range(-reach, reach + 1) if i], axis=0)
+    ends = np.union1d(np.flatnonzero(rank < lowest), last)
+    ends = ends[ends > 0]
+    starts = np.concatenate(([0], ends[:-1]))
+    steps = np.where(ends - starts > LONGEST, (ends - starts) // STEP - 1, 0)
+    nth = np.arange(steps.sum()) - np.repeat(np.cumsum(steps) - steps, steps) + 1
+    return np.union1d(ends, np.repeat(starts, steps) + STEP * nth)
 
 
 class Paragraphs:
@@ -145,7 +161,7 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text: str = "t
     def verified(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.col("a").alias("key")).unionAll(pairs.select(F.col("b").alias("key"))).distinct()
         ids = places.join(wanted, "key", "left_semi").groupBy("key").agg(F.min("id").alias("id"))
-        return verified_pairs(pairs, docs, ids, "text", sets_of, percent)
+        return verified_pairs(pairs, docs, ids, "text", sets_of, percent, several=True)
 
     def bitmaps(keys: DataFrame) -> DataFrame:
         chosen = spark.sparkContext.broadcast(marked_rows(keys))

@@ -166,6 +166,17 @@ def test_repeated_passages(spark):
     assert found == {1: False, 2: True}
 
 
+def test_repeated_passages_of_any_layout(spark):
+    """Shared passages of 55 words: short lines, no punctuation, one whole sentence of 20 words, and two words in turn."""
+    def run(name, start, stop):
+        return " ".join(f"{name}{i}" for i in range(start, stop))
+    shared = ["\n".join(run("line", i, i + 4) for i in range(0, 56, 4)), run("plain", 0, 55),
+              f"{run('s', 0, 17)}. {run('s', 17, 37)}. {run('s', 37, 55)}", "left right " * 28]
+    rows = [(2 * i + k, f"{run(f'a{i}{k}x', 0, 301 + k)} {passage} {run(f'b{i}{k}x', 0, 300)}") for i, passage in enumerate(shared) for k in (0, 1)]
+    found = {r.doc_id for r in repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == set(range(8))
+
+
 def test_passages_just_similar_enough_are_all_found(spark):
     """Pairs of passages with a similarity of 0.82, all with one common phrase."""
     def text(i, end):
