@@ -19,7 +19,11 @@ from rinkflow.llm.repeated_bytes import repeated_bytes
 from rinkflow.llm.repeated_passages import repeated_passages
 from rinkflow.llm.secrets import find_secrets
 from rinkflow.llm.similar_vectors import similar_vectors
+from rinkflow.llm.staging import staged
+from rinkflow.llm.token_alignment import align_tokens, with_pair_counts
+from rinkflow.llm.token_files import read_token_files, write_token_files
 from rinkflow.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
+from rinkflow.sources.sinks import work_dir
 from rinkflow.sources.tables import read_table
 
 #: Verdicts that are settled for hosts with their subdomains and the beginnings of paths.
@@ -83,3 +87,21 @@ def repeated_document_passages(spark: SparkSession, root: str) -> DataFrame:
 def repeated_document_bytes(spark: SparkSession, root: str) -> DataFrame:
     """Documents without the strings of 200 bytes that occur more than once."""
     return repeated_bytes(read_table(spark, root, "documents"))
+
+
+def token_file_contents(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write all documents' token ids to files, read them back, and tell where each document lies and what it holds."""
+    out = out or work_dir(spark, "token-files")
+    write_token_files(read_table(spark, root, "documents"), out, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return read_token_files(spark, out).select(F.col("id").alias("doc_id"), "start", F.expr("octet_length(ids) div 4").alias("n_tokens"),
+                                               F.crc32("ids").alias("ids_crc32"))
+
+
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in each document, and how usual its token pairs are in the corpus."""
+    folder = os.environ["TOKENIZER_DIR"]
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    aligned = align_tokens(docs, os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = staged(aligned.select("doc_id", "n_a", "n_b", "n_groups", digest.alias("groups_sha256"), "pairs"), "aligned-tokens")
+    return with_pair_counts(aligned)
