@@ -1,31 +1,33 @@
 """Expected goals: the shot model table, game-grouped splits, boosted-tree
-models (MLlib), scoring and evaluation.
+models, scoring and evaluation.
 
 Two models are fitted: one for 5v5 shots and one for special-teams shots
 (which adds skater-count features).  Penalty shots take a constant, the goal
 rate of shootout attempts.  Everything runs as Spark jobs: feature building
 is one window over ``(game_id, period)``, splits use the distributed global
-rank in :mod:`rinkflow.operators.ranking`, and boosting rounds are MLlib jobs
-over a persisted feature table.
+rank in :mod:`rinkflow.operators.ranking`, and trees grow from the histograms
+of :mod:`rinkflow.operators.boosting`.
+
+Each model is fitted once on all training games and once more without each
+fold of them.  A training game is scored by the fit that left it out, any
+other game by the fit on all of them: no game is scored by a model that saw it.
 """
 
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass, field
-from functools import reduce
-from multiprocessing.pool import ThreadPool
-
-from pyspark import StorageLevel, inheritable_thread_target
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterable
+from dataclasses import asdict, dataclass, field, replace
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rinkflow.functions import rules as R
+from rinkflow.operators.boosting import BoostParams, Fit, Tree, boost, to_bins, tree_from, tree_record
 from rinkflow.operators.ranking import global_row_number, global_running_sum
+from rinkflow.sources.sinks import stage_table, work_dir
 
 # Previous-event types a modelled shot may follow, and their feature names.
 PREVIOUS_TYPES = ("FACEOFF", "GIVEAWAY", "TAKEAWAY", "BLOCKED_SHOT", "HIT", "MISSED_SHOT", "SHOT", "STOP",
@@ -179,44 +181,27 @@ def rank_auc(scored: DataFrame, p: str = "p", y: str = "y") -> DataFrame:
 
 # --- models ------------------------------------------------------------------------
 
-@dataclass
-class XgParams:
-    """Boosting parameters (MLlib names): depth, rate, rounds, sampling."""
-    max_depth: int = 4
-    step_size: float = 0.06
-    max_iter: int = 100
-    subsampling_rate: float = 0.8
-    feature_subset: str = "0.8"
-    min_instances: int = 1
-    seed: int = 42
-
-    def classifier(self, name: str, weight_col: str | None = None) -> GBTClassifier:
-        gbt = GBTClassifier(
-            featuresCol=f"features_{name}", labelCol="goal", maxDepth=self.max_depth, stepSize=self.step_size,
-            maxIter=self.max_iter, subsamplingRate=self.subsampling_rate, featureSubsetStrategy=self.feature_subset,
-            minInstancesPerNode=self.min_instances, seed=self.seed, predictionCol=f"pred_{name}",
-            lossType="logistic")
-        gbt = gbt.setProbabilityCol(f"prob_{name}").setRawPredictionCol(f"raw_{name}")
-        if weight_col:
-            gbt = gbt.setWeightCol(weight_col)
-        return gbt
+FEATURES = {"5v5": FEATURES_5V5, "st": FEATURES_ST}
+CV_SCHEMA = ("model string, min_child_weight double, folds int, best_round int, rounds_grown int, log_loss double, chosen boolean")
 
 
 @dataclass
 class XgBundle:
-    """Both fitted models with their feature order, constant and metadata."""
-    models: dict[str, PipelineModel]
-    features: dict[str, list[str]]
+    """Fitted models with all that scoring needs.
+
+    ``trees`` has a list of trees per model and left-out fold; the fit on all
+    training games has the key -1.  ``folds`` gives each training game's fold.
+    """
+    trees: dict[str, dict[int, list[Tree]]]
+    edges: list[list[float]]
+    priors: dict[str, float]
+    folds: DataFrame
     penalty_shot_xg: float
     medians: dict[str, float]
-    params: dict = field(default_factory=dict)
-    counts: dict = field(default_factory=dict)
-    metrics: dict = field(default_factory=dict)
-
-
-def _pipeline(name: str, features: list[str], params: XgParams, weight_col: str | None = None) -> Pipeline:
-    return Pipeline(stages=[VectorAssembler(inputCols=features, outputCol=f"features_{name}"),
-                            params.classifier(name, weight_col)])
+    params: dict[str, dict] = field(default_factory=dict)
+    counts: dict[str, int] = field(default_factory=dict)
+    metrics: dict[str, dict] = field(default_factory=dict)
+    trials: list[tuple] = field(default_factory=list)
 
 
 def feature_medians(shots: DataFrame) -> dict[str, float]:
@@ -225,64 +210,92 @@ def feature_medians(shots: DataFrame) -> dict[str, float]:
     return {c: float(row[c]) if row[c] is not None else 0.0 for c in IMPUTED_FEATURES}
 
 
-def _model_sets(features: DataFrame) -> dict[str, DataFrame]:
-    return {"5v5": features.where(F.col("model") == "5v5"), "st": features.where(F.col("model") == "st")}
+def train_xg(features: DataFrame, folds: DataFrame, params: BoostParams | None = None, child_weights: Iterable[float] | None = None,
+             penalty_shot_xg: float = PENALTY_SHOT_FALLBACK, weighted: bool = False, models: tuple[str, ...] = ("5v5", "st"),
+             final: bool = True) -> XgBundle:
+    """Cross-validate and fit the models on complete shots of the games in ``folds``.
 
+    Boosting ends by itself: a model keeps the number of trees with the lowest
+    mean loss on held-out folds.  Of several ``child_weights`` each model takes
+    the one with the lowest such loss.  With ``weighted`` every goal is weighted
+    by non-goals over goals (this inflates probabilities; off by default).
+    Without ``final`` only the fits of the folds are grown.  All fits grow in the same passes over the shots.
+    """
+    params = params or BoostParams()
+    complete, _ = complete_cases(features.where(F.col("model").isin(*models)))
+    rows = stage_table(complete.join(folds, "game_id").select(
+        F.xxhash64("game_id", "play_index").alias("key"), F.col("model").alias("grp"), "fold", F.col("goal").alias("label"),
+        *FEATURES_ST), work_dir(features.sparkSession, "training-shots"))
+    found = {r.grp: r for r in rows.groupBy("grp").agg(F.sum("label").alias("goals"), F.count(F.lit(1)).alias("n")).collect()}
+    fold_ids = sorted(r.fold for r in rows.select("fold").distinct().collect())
+    grown = {}
+    for name in models:
+        goals, n = (found[name].goals, found[name].n) if name in found else (0, 0)
+        weight = (n - goals) / goals if weighted and goals else 1.0
+        for child_weight in child_weights or (params.min_child_weight,):
+            own = replace(params, min_child_weight=float(child_weight))
+            grown[name, float(child_weight)] = [Fit(name, own, f, weight, len(FEATURES[name])) for f in fold_ids + [None] * final]
+    edges, priors, histories = boost(rows, FEATURES_ST, [f for fits in grown.values() for f in fits], params.bins)
+    bundle = XgBundle({}, edges, priors, folds, penalty_shot_xg, feature_medians(rows))
+    for name in models:
+        tried = []
+        for (model, child_weight), fits in grown.items():
+            if model == name and fits:
+                history = histories[fits[0].family]
+                loss = history.losses[history.best_round] if history.losses else None
+                tried.append((name, child_weight, len(fold_ids), history.best_round, max(len(history.losses) - 1, 0), loss))
+        best = min(tried, key=lambda t: (t[5] is None or np.isnan(t[5]), t[5], t[1]), default=None)
+        bundle.trials += [(*t, t is best) for t in tried]
+        fits = grown[name, best[1]] if best else []
+        bundle.trees[name] = {-1 if f.held_out is None else f.held_out: f.trees for f in fits}
+        bundle.params[name] = asdict(fits[0].params) if fits else asdict(params)
+        bundle.counts[name] = found[name].n if name in found else 0
+        bundle.metrics[name] = {"rounds": best[3], "held_out_log_loss": best[5]} if best else {}
+    return bundle
+
+
+def goal_probability(bundle: XgBundle, model: Column, fold: Column) -> Column:
+    """Goal probability of a row by the fit of ``model`` that left out ``fold`` (null: the fit on all training games).
+
+    Rows without a model get null.  Features are columns of the table.
+    """
+    shared = SparkSession.getActiveSession().sparkContext.broadcast((bundle.trees, bundle.edges, bundle.priors))
 
-def train_xg(features: DataFrame, params: XgParams | None = None, penalty_shot_xg: float = PENALTY_SHOT_FALLBACK,
-             weighted: bool = False) -> XgBundle:
-    """Fit the 5v5 and special-teams models on complete shots.
+    def predict(models: pd.Series, folds: pd.Series, *values: pd.Series) -> pd.Series:
+        trees, edges, priors = shared.value
+        out = np.full(len(models), np.nan)
+        some = np.flatnonzero(models.notna())
+        if len(some):
+            bins = to_bins(np.stack([v.to_numpy(float)[some] for v in values], axis=1), edges)
+            names, left_out = models.to_numpy()[some], folds.fillna(-1).to_numpy(int)[some]
+            for name, fold in {*zip(names.tolist(), left_out.tolist())}:
+                rows = np.flatnonzero((names == name) & (left_out == fold))
+                margin = priors[name] + sum((t.values(bins[rows]) for t in trees[name][fold]), np.zeros(len(rows)))
+                out[some[rows]] = 1 / (1 + np.exp(-margin))
+        return pd.Series(out).astype(object).where(~np.isnan(out), None)
 
-    With ``weighted`` every goal is weighted by non-goals over goals of its
-    model's training set (this inflates probabilities; off by default).
-    """
-    params = params or XgParams()
-    complete, _ = complete_cases(features)
-    complete = complete.persist(StorageLevel.MEMORY_AND_DISK)
-    models, counts, feats = {}, {}, {"5v5": list(FEATURES_5V5), "st": list(FEATURES_ST)}
-    for name, rows in _model_sets(complete).items():
-        weight_col = None
-        if weighted:
-            stats = rows.agg(F.sum("goal").alias("pos"), F.count(F.lit(1)).alias("n")).first()
-            ratio = (stats["n"] - stats["pos"]) / stats["pos"] if stats["pos"] else 1.0
-            rows = rows.withColumn("_w", F.when(F.col("goal") == 1, F.lit(float(ratio))).otherwise(1.0))
-            weight_col = "_w"
-        counts[name] = rows.count()
-        models[name] = _pipeline(name, feats[name], params, weight_col).fit(rows)
-    medians = feature_medians(complete)
-    complete.unpersist()
-    return XgBundle(models, feats, penalty_shot_xg, medians, params.__dict__.copy(), counts)
+    return F.pandas_udf(predict, "double")(model, fold, *[F.col(f).cast("double") for f in FEATURES_ST])
 
 
 def score_xg(pbp: DataFrame, bundle: XgBundle) -> DataFrame:
     """Add ``xg`` to every row of a log: 5v5 model, special-teams model or the
     penalty-shot constant; every other row gets null.
 
-    Both models are applied as projections over the whole log (no join and
-    no union), ineligible rows carrying placeholder features that are never
-    read back.  Gaps in previous-event features take the training medians; a
-    shot without a location gets no xG.
+    Gaps in previous-event features take the training medians; a shot without
+    a location gets no xG.
     """
     kept = [c for c in pbp.columns if c != "xg"]
-    written = set(FEATURES_ST) | {"goal", "eligible", "model", "last_event_type", "last_event_team_id",
-                                  "last_event_zone"}
+    written = set(FEATURES_ST) | {"goal", "eligible", "model", "last_event_type", "last_event_team_id", "last_event_zone"}
     stash = {f"_orig_{c}": F.col(c) for c in kept if c in written}
     df = shot_features(pbp.withColumns(stash), keep_all_rows=True)
-    fill = {c: F.coalesce(F.col(c).cast("double"), F.lit(bundle.medians.get(c, 0.0))) for c in IMPUTED_FEATURES}
-    df = df.withColumns(fill)
-    all_feats = set(FEATURES_ST)
-    df = df.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in all_feats if c not in fill})
-    for name in ("5v5", "st"):
-        df = bundle.models[name].transform(df)
-        df = df.withColumn(f"_p_{name}", vector_to_array(F.col(f"prob_{name}"))[1]) \
-            .drop(f"features_{name}", f"raw_{name}", f"prob_{name}", f"pred_{name}")
-    located = F.col("shot_distance").isNotNull()
+    df = df.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(bundle.medians.get(c, 0.0))) for c in IMPUTED_FEATURES})
+    df = df.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in FEATURES_ST if c not in (*IMPUTED_FEATURES, "shot_distance")})
+    df = df.join(bundle.folds.select("game_id", F.col("fold").alias("_fold")), "game_id", "left")
+    modelled = F.when(F.col("eligible") & F.col("shot_distance").isNotNull(), F.col("model"))
+    df = df.withColumn("_p", goal_probability(bundle, modelled, F.col("_fold")))
     penalty_shot = (R.shot_type_label(F.col("secondary_type")) == "Penalty Shot") & F.col("event_type").isin(*R.FENWICK_TYPES)
-    xg = (F.when(penalty_shot, F.lit(bundle.penalty_shot_xg))
-          .when(F.col("eligible") & located & (F.col("model") == "5v5"), F.col("_p_5v5"))
-          .when(F.col("eligible") & located & (F.col("model") == "st"), F.col("_p_st")))
-    return df.withColumn("xg", xg).select(*[F.col(f"_orig_{c}").alias(c) if c in written else F.col(c)
-                                            for c in kept], "xg")
+    return df.withColumn("xg", F.when(penalty_shot, F.lit(bundle.penalty_shot_xg)).otherwise(F.col("_p"))).select(
+        *[F.col(f"_orig_{c}").alias(c) if c in written else F.col(c) for c in kept], "xg")
 
 
 def scorer(bundle: XgBundle):
@@ -290,88 +303,85 @@ def scorer(bundle: XgBundle):
     return lambda pbp: score_xg(pbp, bundle)
 
 
+def scored_shots(features: DataFrame, bundle: XgBundle) -> DataFrame:
+    """Complete shots with ``p``, their goal probability, and ``y``, whether they were goals."""
+    complete, _ = complete_cases(features.where(F.col("model").isin(*bundle.trees)))
+    scored = complete.join(bundle.folds.select("game_id", F.col("fold").alias("_fold")), "game_id", "left")
+    return scored.select("game_id", "play_index", "model", F.col("_fold").alias("fold"),
+                         goal_probability(bundle, F.col("model"), F.col("_fold")).alias("p"), F.col("goal").alias("y"))
+
+
+def evaluate(scored: DataFrame, bundle: XgBundle) -> DataFrame:
+    """Log-loss and AUC of each model over scored shots."""
+    frames = []
+    for name in bundle.trees:
+        rows = scored.where(F.col("model") == name)
+        frames.append(log_loss(rows).crossJoin(rank_auc(rows)).select(
+            F.lit(name).alias("model"), F.lit(bundle.counts[name]).cast("long").alias("train_rows"),
+            F.lit(bundle.metrics[name].get("rounds")).cast("int").alias("rounds"),
+            F.lit(bundle.params[name]["min_child_weight"]).alias("min_child_weight"),
+            F.col("n").alias("test_rows"), "log_loss", "auc"))
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
 def feature_importance(bundle: XgBundle) -> DataFrame:
-    """Importance (MLlib's normalised gain) per feature of each model, sorted."""
+    """Each feature's share of the gain of all splits, per model, largest first."""
     rows = []
-    for name, model in bundle.models.items():
-        imp = model.stages[-1].featureImportances.toArray()
-        rows += [(name, f, float(v)) for f, v in zip(bundle.features[name], imp)]
-    from pyspark.sql import SparkSession
-    session = SparkSession.getActiveSession()
-    df = session.createDataFrame(rows, "model string, feature string, gain double")
+    for name, fits in bundle.trees.items():
+        gains = dict.fromkeys(FEATURES[name], 0.0)
+        for tree in fits.get(-1, []):
+            for feature, gain in zip(tree.feature.tolist(), tree.gain.tolist()):
+                if feature >= 0:
+                    gains[FEATURES_ST[feature]] += gain
+        total = sum(gains.values()) or 1.0
+        rows += [(name, feature, gain / total) for feature, gain in gains.items()]
+    df = SparkSession.getActiveSession().createDataFrame(rows, "model string, feature string, gain double")
     return df.orderBy("model", F.col("gain").desc(), "feature")
 
 
 def save_bundle(bundle: XgBundle, path: str) -> None:
-    """Both models and a one-row JSON metadata table under ``path``."""
-    from pyspark.sql import SparkSession
+    """Write the models to a new folder: their folds as a table, then everything else as one line of JSON."""
     session = SparkSession.getActiveSession()
-    for name, model in bundle.models.items():
-        model.write().overwrite().save(f"{path}/{name}")
-    meta = {"features": bundle.features, "penalty_shot_xg": bundle.penalty_shot_xg, "medians": bundle.medians,
-            "params": bundle.params, "counts": bundle.counts, "metrics": bundle.metrics}
-    session.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(f"{path}/meta")
+    bundle.folds.select("game_id", "fold").write.parquet(f"{path}/folds")
+    content = {name: value for name, value in vars(bundle).items() if name not in ("trees", "folds")}
+    content["features"] = FEATURES_ST
+    content["trees"] = {name: {fold: [tree_record(t) for t in trees] for fold, trees in fits.items()} for name, fits in bundle.trees.items()}
+    session.createDataFrame([(json.dumps(content),)], "content string").coalesce(1).write.text(f"{path}/models")
 
 
 def load_bundle(path: str) -> XgBundle:
-    from pyspark.sql import SparkSession
+    """Read models that :func:`save_bundle` wrote; they must have been fitted on today's features."""
     session = SparkSession.getActiveSession()
-    meta = json.loads(session.read.text(f"{path}/meta").first()[0])
-    models = {name: PipelineModel.load(f"{path}/{name}") for name in ("5v5", "st")}
-    return XgBundle(models, meta["features"], meta["penalty_shot_xg"], meta["medians"], meta["params"],
-                    meta["counts"], meta["metrics"])
-
-
-def _scored_fold(model: PipelineModel, name: str, rows: DataFrame) -> DataFrame:
-    out = model.transform(rows)
-    return out.select(vector_to_array(F.col(f"prob_{name}"))[1].alias("p"), F.col("goal").alias("y"))
+    content = json.loads(session.read.text(f"{path}/models").first()[0])
+    if content.pop("features") != FEATURES_ST:
+        raise ValueError(f"{path}: the models were fitted on other features")
+    content["trees"] = {name: {int(fold): [tree_from(t) for t in trees] for fold, trees in fits.items()} for name, fits in content["trees"].items()}
+    content["trials"] = [tuple(t) for t in content["trials"]]
+    return XgBundle(folds=session.read.parquet(f"{path}/folds"), **content)
 
 
-def cross_validate_xg(features: DataFrame, folds: DataFrame, params: XgParams, name: str = "5v5") -> DataFrame:
-    """Mean held-out log-loss and AUC over the folds, and the best boosting round.
+def cross_validate_xg(features: DataFrame, folds: DataFrame, params: BoostParams | None = None, name: str = "5v5") -> DataFrame:
+    """The best boosting round for ``params``, with the log-loss and AUC of held-out shots.
 
-    The best round minimises the mean held-out loss over rounds, read from
-    each fold model's per-iteration loss (``evaluateEachIteration``).
+    ``mean_log_loss`` and ``mean_auc`` are means over the folds at the best round.
     """
-    complete, _ = complete_cases(features)
-    rows = _model_sets(complete)[name].join(folds, "game_id").persist(StorageLevel.MEMORY_AND_DISK)
-    feats = list(FEATURES_5V5 if name == "5v5" else FEATURES_ST)
-    fold_ids = sorted(r[0] for r in rows.select("fold").distinct().collect())
-    per_round, losses, aucs = None, [], []
-    for f in fold_ids:
-        train, test = rows.where(F.col("fold") != f), rows.where(F.col("fold") == f)
-        model = _pipeline(name, feats, params).fit(train)
-        assembled = model.stages[0].transform(test)
-        curve = model.stages[-1].evaluateEachIteration(assembled)
-        per_round = curve if per_round is None else [a + b for a, b in zip(per_round, curve)]
-        scored = _scored_fold(model, name, test)
-        losses.append(log_loss(scored, "p", "y").first()["log_loss"])
-        aucs.append(rank_auc(scored, "p", "y").first()["auc"])
-    rows.unpersist()
-    spark = features.sparkSession
-    if per_round is None:
-        return spark.createDataFrame([], "model string, folds int, log_loss double, auc double, best_round int, "
-                                         "best_round_log_loss double")
-    mean_curve = [v / len(fold_ids) for v in per_round]
-    best = min(range(len(mean_curve)), key=mean_curve.__getitem__)
-    valid_aucs = [a for a in aucs if a is not None]
-    return spark.createDataFrame(
-        [(name, len(fold_ids), sum(losses) / len(losses), sum(valid_aucs) / len(valid_aucs) if valid_aucs else None,
-          best + 1, mean_curve[best])],
-        "model string, folds int, log_loss double, auc double, best_round int, best_round_log_loss double")
-
-
-def tune_xg(features: DataFrame, folds: DataFrame, grid=range(1, 11), params: XgParams | None = None,
-            name: str = "5v5", parallelism: int = 5) -> DataFrame:
-    """Cross-validate each minimum child size in ``grid``; mark the lowest log-loss."""
-    params = params or XgParams()
-
-    def validated(value: int) -> DataFrame:
-        trial = XgParams(**{**params.__dict__, "min_instances": int(value)})
-        return cross_validate_xg(features, folds, trial, name).withColumn("min_instances", F.lit(int(value)))
-
-    # Fits are chains of short jobs, so several run side by side, as in MLlib's own cross-validator.
-    with ThreadPool(parallelism) as pool:
-        results = reduce(DataFrame.unionByName, pool.map(inheritable_thread_target(features.sparkSession)(validated), grid))
-    best = Window.orderBy(F.col("best_round_log_loss").asc(), F.col("min_instances").asc())
-    return results.withColumn("chosen", F.row_number().over(best) == 1)
+    bundle = train_xg(features, folds, params, models=(name,), final=False)
+    known = features.join(folds, "game_id", "left_semi")
+    scored = stage_table(scored_shots(known, bundle), work_dir(features.sparkSession, "held-out-scores"))
+    found = [(log_loss(scored.where(F.col("fold") == f)).first().log_loss, rank_auc(scored.where(F.col("fold") == f)).first().auc)
+             for f in sorted(bundle.trees[name])]
+    means = [float(np.mean([v for v in values if v is not None])) if any(v is not None for v in values) else None
+             for values in (zip(*found) if found else ((), ()))]
+    return features.sparkSession.createDataFrame(
+        [(name, len(found), bundle.metrics[name].get("rounds"), *means)],
+        "model string, folds int, best_round int, mean_log_loss double, mean_auc double")
+
+
+def tune_xg(features: DataFrame, folds: DataFrame, child_weights: Iterable[float] = range(1, 11), params: BoostParams | None = None,
+            name: str = "5v5") -> DataFrame:
+    """Cross-validate each least child weight with early stopping; ``chosen`` marks the lowest log-loss."""
+    bundle = train_xg(features, folds, params, child_weights, models=(name,), final=False)
+    return features.sparkSession.createDataFrame(bundle.trials, CV_SCHEMA)

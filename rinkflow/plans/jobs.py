@@ -398,11 +398,10 @@ def _pbp(spark: SparkSession, root: str) -> DataFrame:
     return PB.build_pbp(*_pbp_inputs(spark, root))
 
 
-def _scored_pbp(spark: SparkSession, root: str) -> DataFrame:
-    """The log with xG from models fitted on its own training games."""
+def _scored_pbp(spark: SparkSession, root: str, models: str | None = None) -> DataFrame:
+    """The log with xG from stored models; no game is scored by a model that saw it."""
     from rinkflow.operators import model as M
-    pbp, bundle, _ = _train(spark, root)
-    return M.score_xg(pbp, bundle)
+    return M.score_xg(_pbp(spark, root), _models(spark, root, models))
 
 
 LOG_KEY = ("game_id", "event_idx", "event_id", "period", "period_seconds", "event_type")
@@ -487,20 +486,21 @@ def time_on_ice(spark: SparkSession, root: str, strengths=None) -> DataFrame:
     return ST.time_on_ice(_pbp(spark, root), strengths)
 
 
-def on_ice_stats(spark: SparkSession, root: str) -> DataFrame:
+def on_ice_stats(spark: SparkSession, root: str, models: str | None = None) -> DataFrame:
+    """On-ice counts with xG from the models stored under ``models`` (see ``_models``)."""
     from rinkflow.operators import stats as ST
-    return ST.on_ice_stats(ST.filter_situation(_scored_pbp(spark, root)))
+    return ST.on_ice_stats(ST.filter_situation(_scored_pbp(spark, root, models)))
 
 
-def individual_rates(spark: SparkSession, root: str) -> DataFrame:
+def individual_rates(spark: SparkSession, root: str, models: str | None = None) -> DataFrame:
     from rinkflow.operators import stats as ST
-    pbp = ST.filter_situation(_scored_pbp(spark, root))
+    pbp = ST.filter_situation(_scored_pbp(spark, root, models))
     return ST.individual_rates(ST.individual_stats(pbp), ST.time_on_ice(pbp))
 
 
-def on_ice_rates(spark: SparkSession, root: str) -> DataFrame:
+def on_ice_rates(spark: SparkSession, root: str, models: str | None = None) -> DataFrame:
     from rinkflow.operators import stats as ST
-    pbp = ST.filter_situation(_scored_pbp(spark, root))
+    pbp = ST.filter_situation(_scored_pbp(spark, root, models))
     return ST.on_ice_rates(ST.on_ice_stats(pbp), ST.time_on_ice(pbp))
 
 
@@ -513,9 +513,6 @@ def rate_leaders(spark: SparkSession, root: str, k: int = 10, min_toi: float = 3
 
 # --- expected goals -----------------------------------------------------------------
 
-TRAINING_ROUNDS = 20
-
-
 def _feed_log(spark: SparkSession, root: str) -> DataFrame:
     """Decorated plays of every current feed in log order (no shift records needed)."""
     plays = P.with_sequence(P.decorate(feed_plays(spark, root)))
@@ -557,122 +554,101 @@ def game_folds(spark: SparkSession, root: str) -> DataFrame:
     return M.game_folds(_fenwick_shots(spark, root))
 
 
-def _split_features(spark: SparkSession, features: DataFrame):
-    from rinkflow.operators import model as M
-    sets = M.split_by_game(features)
-    train = features.join(sets.where(F.col("set") == "train").select("game_id"), "game_id", "left_semi")
-    test = features.join(sets.where(F.col("set") == "test").select("game_id"), "game_id", "left_semi")
-    return train, test
-
-
-def _params():
-    from rinkflow.operators import model as M
-    return M.XgParams(max_iter=TRAINING_ROUNDS)
-
-
 def _penalty_constant(plays: DataFrame) -> float:
     from rinkflow.operators import reports as RP
     return float(RP.penalty_shot_rate(plays).first()["rate"])
 
 
-def _evaluate(bundle, test: DataFrame) -> DataFrame:
-    from rinkflow.operators import model as M
-    from pyspark.ml.functions import vector_to_array
-    complete, _ = M.complete_cases(test)
-    frames = []
-    for name, model in bundle.models.items():
-        rows = complete.where(F.col("model") == name)
-        scored = model.transform(rows).select(vector_to_array(F.col(f"prob_{name}"))[1].alias("p"),
-                                              F.col("goal").alias("y"))
-        ll = M.log_loss(scored)
-        auc = M.rank_auc(scored)
-        frames.append(ll.join(auc, how="inner", on=F.lit(True)).select(
-            F.lit(name).alias("model"), F.lit(bundle.counts.get(name)).cast("long").alias("train_rows"),
-            F.col("n").alias("test_rows"), "log_loss", "auc"))
-    return frames[0].unionByName(frames[1])
-
-
-def _train(spark: SparkSession, root: str, weighted: bool = False):
+def _training_shots(spark: SparkSession, log: DataFrame):
+    """A log's shots with their features, stored; the folds of the training games; and the shots of the test games."""
     from rinkflow.operators import model as M
     from rinkflow.sources import sinks as SK
-    # The log and its shots are read many times, so each is built once and stored.
-    pbp = SK.stage_table(_pbp(spark, root), SK.work_dir(spark, "log"))
-    features = SK.stage_table(M.shot_features(pbp), SK.work_dir(spark, "shots"))
-    train, test = _split_features(spark, features)
-    # Weighted models learn from all shots.
-    bundle = M.train_xg(features if weighted else train, _params(), _penalty_constant(feed_plays(spark, root)), weighted=weighted)
-    return pbp, bundle, test
+    shots = SK.stage_table(M.shot_features(log), SK.work_dir(spark, "shots"))
+    sets = SK.stage_table(M.split_by_game(shots), SK.work_dir(spark, "game-sets"))
+    train = shots.join(sets.where(F.col("set") == "train"), "game_id", "left_semi")
+    folds = SK.stage_table(M.game_folds(train), SK.work_dir(spark, "folds"))
+    return shots, folds, shots.join(sets.where(F.col("set") == "test"), "game_id", "left_semi")
 
 
-def train_xg(spark: SparkSession, root: str) -> DataFrame:
-    """Fit both models on the training games; held-out log-loss and AUC per model."""
-    _, bundle, test = _train(spark, root)
-    return _evaluate(bundle, test)
+def _models(spark: SparkSession, root: str, path: str | None = None):
+    """The models stored under ``path``.
+
+    Without a path, those of the landed feeds: fitted when first asked for,
+    stored under a name that stands for the feeds' files, and loaded from then on.
+    """
+    from pyspark.errors import AnalysisException
+    from rinkflow.operators import model as M
+    from rinkflow.session import checkpoint_dir
+    if path:
+        return M.load_bundle(path)
+    files = read_table(spark, root, "game_feeds").select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    state = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
+    path = f"{checkpoint_dir(spark).rstrip('/')}/xg-models-{state[0]}-{state[1]}"
+    try:
+        return M.load_bundle(path)
+    except AnalysisException:
+        shots, folds, _ = _training_shots(spark, _pbp(spark, root))
+        M.save_bundle(M.train_xg(shots, folds, penalty_shot_xg=_penalty_constant(feed_plays(spark, root))), path)
+        return M.load_bundle(path)
+
+
+def train_xg(spark: SparkSession, root: str, child_weights=range(1, 11)) -> DataFrame:
+    """Tune and fit both models on the training games; log-loss and AUC of each on the test games."""
+    from rinkflow.operators import model as M
+    shots, folds, test = _training_shots(spark, _pbp(spark, root))
+    bundle = M.train_xg(shots, folds, child_weights=child_weights, penalty_shot_xg=_penalty_constant(feed_plays(spark, root)))
+    return M.evaluate(M.scored_shots(test, bundle), bundle)
 
 
 def train_xg_weighted(spark: SparkSession, root: str) -> DataFrame:
-    """The same with goals weighted by non-goals over goals."""
-    _, bundle, test = _train(spark, root, weighted=True)
-    return _evaluate(bundle, test)
+    """Fit both models on all games with goals weighted by non-goals over goals; each game is scored by the fit that left it out."""
+    from rinkflow.operators import model as M
+    from rinkflow.sources import sinks as SK
+    shots, _, _ = _training_shots(spark, _pbp(spark, root))
+    folds = SK.stage_table(M.game_folds(shots), SK.work_dir(spark, "folds"))
+    bundle = M.train_xg(shots, folds, weighted=True, penalty_shot_xg=_penalty_constant(feed_plays(spark, root)))
+    return M.evaluate(M.scored_shots(shots, bundle), bundle)
 
 
-def score_xg(spark: SparkSession, root: str) -> DataFrame:
-    """Every row of the log with its xG from the fitted models or the penalty-shot constant."""
-    return _scored_pbp(spark, root).select(*LOG_KEY, "strength_state", "secondary_type", "shot_distance", "xg")
+def score_xg(spark: SparkSession, root: str, models: str | None = None) -> DataFrame:
+    """Every row of the log with its xG from the stored models or the penalty-shot constant."""
+    return _scored_pbp(spark, root, models).select(*LOG_KEY, "strength_state", "secondary_type", "shot_distance", "xg")
 
 
-def feature_importance(spark: SparkSession, root: str) -> DataFrame:
+def feature_importance(spark: SparkSession, root: str, models: str | None = None) -> DataFrame:
     from rinkflow.operators import model as M
-    features = _features(spark, root)
-    train, _ = _split_features(spark, features)
-    bundle = M.train_xg(train, _params(), _penalty_constant(feed_plays(spark, root)))
-    return M.feature_importance(bundle)
+    return M.feature_importance(_models(spark, root, models))
 
 
 def persist_xg(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Fit, save, reload and compare: per model, features, constant, rows and the largest score change."""
-    from pyspark.ml.functions import vector_to_array
+    """Save the models, reload them and compare: what is stored of each, and the largest change of a shot's score."""
     from rinkflow.operators import model as M
     from rinkflow.sources import sinks as SK
     out = out or SK.work_dir(spark, "xg-model")
-    features = _features(spark, root)
-    train, test = _split_features(spark, features)
-    bundle = M.train_xg(train, _params(), _penalty_constant(feed_plays(spark, root)))
+    bundle = _models(spark, root)
     M.save_bundle(bundle, out)
     loaded = M.load_bundle(out)
-    complete, _ = M.complete_cases(test)
-    rows = []
-    for name in ("5v5", "st"):
-        subset = complete.where(F.col("model") == name)
-        a = bundle.models[name].transform(subset).select("game_id", "play_index",
-                                                         vector_to_array(F.col(f"prob_{name}"))[1].alias("p1"))
-        b = loaded.models[name].transform(subset).select("game_id", "play_index",
-                                                         vector_to_array(F.col(f"prob_{name}"))[1].alias("p2"))
-        diff = a.join(b, ["game_id", "play_index"]).agg(F.max(F.abs(F.col("p1") - F.col("p2"))).alias("d"),
-                                                         F.count(F.lit(1)).alias("n")).first()
-        rows.append((name, len(loaded.features[name]), float(loaded.penalty_shot_xg), int(loaded.counts[name]),
-                     int(diff["n"]), float(diff["d"] or 0.0), out))
-    return spark.createDataFrame(rows, "model string, n_features int, penalty_shot_xg double, train_rows long, "
-                                       "compared_rows long, max_abs_difference double, path string")
+    shots = SK.stage_table(_features(spark, root), SK.work_dir(spark, "shots"))
+    both = M.scored_shots(shots, bundle).join(M.scored_shots(shots, loaded).select("game_id", "play_index", F.col("p").alias("again")), ["game_id", "play_index"])
+    changes = {r.model: r for r in both.groupBy("model").agg(F.count(F.lit(1)).alias("n"), F.max(F.abs(F.col("p") - F.col("again"))).alias("change")).collect()}
+    rows = [(name, len(M.FEATURES[name]), loaded.penalty_shot_xg, loaded.counts[name], loaded.params[name]["min_child_weight"], loaded.metrics[name].get("rounds"),
+             loaded.metrics[name].get("held_out_log_loss"), changes[name].n if name in changes else 0, changes[name].change if name in changes else None, out)
+            for name in loaded.trees]
+    return spark.createDataFrame(rows, "model string, n_features int, penalty_shot_xg double, train_rows long, min_child_weight double, rounds int, "
+                                       "held_out_log_loss double, compared_rows long, max_abs_difference double, path string")
 
 
 def cross_validate_xg(spark: SparkSession, root: str) -> DataFrame:
     from rinkflow.operators import model as M
-    features = _features(spark, root)
-    train, _ = _split_features(spark, features)
-    folds = M.game_folds(train)
-    return M.cross_validate_xg(train, folds, _params(), "5v5")
+    shots, folds, _ = _training_shots(spark, _feed_log(spark, root))
+    return M.cross_validate_xg(shots, folds)
 
 
-def tune_xg(spark: SparkSession, root: str, grid=range(1, 11)) -> DataFrame:
-    """Cross-validated loss of each minimum child size in ``grid``, with the best one marked."""
+def tune_xg(spark: SparkSession, root: str, child_weights=range(1, 11)) -> DataFrame:
+    """Cross-validated loss of each least child weight, with the best one marked."""
     from rinkflow.operators import model as M
-    from rinkflow.sources import sinks as SK
-    # Every fit reads the shots again, so they are built once and stored.
-    features = SK.stage_table(_features(spark, root), SK.work_dir(spark, "shots"))
-    train, _ = _split_features(spark, features)
-    train = SK.stage_table(train, SK.work_dir(spark, "training-shots"))
-    return M.tune_xg(train, M.game_folds(train), grid, _params(), "5v5")
+    shots, folds, _ = _training_shots(spark, _feed_log(spark, root))
+    return M.tune_xg(shots, folds, child_weights)
 
 
 # --- statistics pages ---------------------------------------------------------------

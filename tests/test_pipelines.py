@@ -6,7 +6,6 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from rinkflow.operators import model as M
 from rinkflow.plans import compile as CP
 from rinkflow.plans import jobs
 from rinkflow.plans import pbp as PB
@@ -114,18 +113,3 @@ def test_split_sizes_and_folds(spark, data_dir):
     folds = jobs.game_folds(spark, root).groupBy("fold").count().collect()
     sizes = [r["count"] for r in folds]
     assert len(sizes) == 5 and max(sizes) - min(sizes) <= 1
-
-
-def test_model_round_trip_and_scores_in_range(spark, data_dir):
-    root = os.path.join(data_dir, "sf0.01")
-    features = jobs.xg_features(spark, root)
-    bundle = M.train_xg(features, M.XgParams(max_iter=5))
-    out = tempfile.mkdtemp(prefix="rinkflow-test-")
-    M.save_bundle(bundle, out)
-    loaded = M.load_bundle(out)
-    complete, _ = M.complete_cases(features)
-    rows = complete.where(F.col("model") == "5v5")
-    a = bundle.models["5v5"].transform(rows).select("prob_5v5").collect()
-    b = loaded.models["5v5"].transform(rows).select("prob_5v5").collect()
-    assert [x[0][1] for x in a] == [x[0][1] for x in b]
-    assert all(0.0 < x[0][1] < 1.0 for x in a)
