@@ -10,8 +10,11 @@ season and a rerun changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rinkflow import schemas
 from rinkflow.sources import feeds as FD
@@ -82,7 +85,6 @@ def dataset_summary(tables: dict[str, DataFrame], flagged_schedule: DataFrame) -
     for name, df in tables.items():
         c = df.groupBy("season_end").agg(F.count(F.lit(1)).alias("rows")).withColumn("dataset", F.lit(name))
         counts = c if counts is None else counts.unionByName(c)
-    from pyspark.sql import Window
     span = Window.partitionBy("dataset")
     counts = counts.withColumns({"first_season": F.min("season_end").over(span),
                                  "last_season": F.max("season_end").over(span)})
@@ -159,32 +161,52 @@ def load_pbp(spark: SparkSession, root: str, seasons, shift_events: bool = False
     return df.where(F.col("season_end").isin(wanted)) if wanted else df.where(F.lit(False))
 
 
-def schema_drift(parsed_feeds: DataFrame) -> DataFrame:
-    """Feed fields whose JSON type differs between seasons, and values lost to the declared type.
+def declared_fields(kind: T.DataType, path: str = "$") -> dict[str, dict[str, str]]:
+    """Declared type of every plain value, by the path of its list (``$`` outside lists) and its path in there."""
+    found: dict[str, dict[str, str]] = {"$": {}}
+    for f in kind:
+        if f.name == schemas.CORRUPT:
+            continue
+        if isinstance(f.dataType, T.StructType):
+            found["$"] |= {f"{f.name}.{inner}": declared for inner, declared in declared_fields(f.dataType)["$"].items()}
+        elif isinstance(f.dataType, T.ArrayType):
+            found[f.name] = declared_fields(f.dataType.elementType)["$"]
+        else:
+            found["$"][f.name] = f.dataType.simpleString()
+    return found
+
+
+#: Feed values whose declared type is text only because they drift, and what they are used as.
+USED_AS = {"season": "int", "gameDate": "date", "startTimeUTC": "timestamp"}
+
+
+def schema_drift(feeds: DataFrame) -> DataFrame:
+    """Values of landed feeds by season and stored type, and those lost to the declared type.
 
-    The JSON type of each audited field is read from the raw text (quote,
-    digit, brace, ...), so the audit never depends on a parse that would
-    already have coerced the value.
+    Every complete document counts, whether or not its types are as declared.
+    Values are looked up by their exact path, inside plays and roster spots
+    too (``plays[].details.xCoord``).  ``drifts`` marks fields whose type
+    differs, nulls aside.
     """
-    fields = {"id": "bigint", "season": "int", "gameType": "int", "gameDate": "date", "startTimeUTC": "timestamp",
-              "gameState": "string", "homeTeam.id": "int", "awayTeam.id": "int", "homeTeam.score": "int",
-              "awayTeam.score": "int"}
-    rows = parsed_feeds.where("parsable").select(FD.season_end_of(F.col("game_id")).alias("season_end"), "body")
-    probes = []
-    for path, declared in fields.items():
-        raw = F.get_json_object("body", f"$.{path}")
-        leaf = path.split(".")[-1]
-        first = F.regexp_extract("body", f'"{leaf}"\\s*:\\s*(.)', 1)
-        kind = (F.when(first == '"', "string").when(first.rlike("[-0-9]"), "number")
-                .when(first.isin("t", "f"), "boolean").when(first == "n", "null").when(first == "{", "object")
-                .when(first == "[", "array").otherwise("absent"))
-        lost = raw.isNotNull() & raw.try_cast(declared).isNull()
-        probes.append(F.struct(F.lit(path).alias("field"), F.lit(declared).alias("declared_type"),
-                               kind.alias("json_type"), lost.alias("lost")))
-    exploded = rows.select("season_end", F.inline(F.array(*probes)))
-    per = exploded.groupBy("field", "declared_type", "season_end", "json_type").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if("lost").alias("lost_values"))
-    from pyspark.sql import Window
-    by_field = Window.partitionBy("field")
-    return per.withColumn("drifts", F.size(F.collect_set("json_type").over(by_field)) > 1) \
-        .orderBy("field", "season_end", "json_type")
+    documents = feeds.where(FD.complete_object(F.col("body"))).select(
+        FD.season_end_of(F.col("game_id")).alias("season_end"), F.try_parse_json("body").alias("document"))
+    frames = []
+    for holder, fields in declared_fields(schemas.FEED).items():
+        rows = documents if holder == "$" else documents.select(
+            "season_end", F.explode(F.try_variant_get("document", f"$.{holder}", "array<variant>")).alias("document"))
+        label = "" if holder == "$" else f"{holder}[]."
+        probes = []
+        for path, kind in fields.items():
+            kind = USED_AS.get(path, kind) if holder == "$" else kind
+            value = F.try_variant_get("document", f"$.{path}", "variant")
+            # The type's name without its parameters, such as a decimal's digits.
+            stored = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
+            known = value.isNotNull() & (stored != "VOID")
+            probes.append(F.struct(F.lit(label + path).alias("field"), F.lit(kind).alias("declared_type"),
+                                   F.when(value.isNull(), "ABSENT").when(stored == "VOID", "NULL").otherwise(stored).alias("stored_type"),
+                                   (known & F.try_variant_get(value, "$", kind).isNull()).alias("lost")))
+        frames.append(rows.select("season_end", F.inline(F.array(*probes))).groupBy("field", "declared_type", "season_end", "stored_type").agg(
+            F.count(F.lit(1)).alias("values"), F.count_if("lost").alias("lost_values")))
+    counts = reduce(DataFrame.unionAll, frames)
+    types = F.collect_set(F.when(~F.col("stored_type").isin("ABSENT", "NULL"), F.col("stored_type"))).over(Window.partitionBy("field"))
+    return counts.withColumn("drifts", F.size(types) > 1).orderBy("field", "season_end", "stored_type")

@@ -33,8 +33,12 @@ def _key(df: DataFrame, *cols) -> DataFrame:
 
 # --- landing ------------------------------------------------------------------
 
-def quarantine_games(spark: SparkSession, root: str) -> DataFrame:
-    return FD.quarantine_rows(FD.parse_feeds(read_table(spark, root, "game_feeds")))
+def quarantine_games(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Land the feeds under ``out``, damaged rows apart from the games; the quarantined rows."""
+    from rinkflow.sources import sinks as SK
+    out = out or SK.work_dir(spark, "landing")
+    FD.land_feeds(read_table(spark, root, "game_feeds"), out)
+    return spark.read.parquet(f"{out}/quarantine")
 
 
 def flatten_plays(spark: SparkSession, root: str) -> DataFrame:
@@ -342,14 +346,9 @@ def ingest_game_feeds(spark: SparkSession, root: str, out: str | None = None) ->
     partitioned by season.  The summary is read back from the written games,
     so its lineage starts at storage.
     """
-    from pyspark import StorageLevel
     from rinkflow.sources import sinks as SK
     out = out or SK.work_dir(spark, "ingest")
-    parsed = FD.parse_feeds(read_table(spark, root, "game_feeds")).persist(StorageLevel.MEMORY_AND_DISK)
-    FD.quarantine_rows(parsed).write.mode("overwrite").parquet(f"{out}/quarantine")
-    games = FD.current_feeds(parsed, with_landings=True)
-    SK.write_season(games, f"{out}/games")
-    parsed.unpersist()
+    FD.land_feeds(read_table(spark, root, "game_feeds"), out)
     stored = spark.read.parquet(f"{out}/games")
     plays = F.col("feed.plays")
     return stored.select(
@@ -783,7 +782,7 @@ def dataset_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def schema_drift(spark: SparkSession, root: str) -> DataFrame:
     from rinkflow.plans import compile as CP
-    return CP.schema_drift(FD.parse_feeds(read_table(spark, root, "game_feeds")))
+    return CP.schema_drift(read_table(spark, root, "game_feeds"))
 
 
 def load_pbp(spark: SparkSession, root: str, seasons=None, shift_events: bool = False, out: str | None = None) -> DataFrame:

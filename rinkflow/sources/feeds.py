@@ -1,7 +1,9 @@
 """Landed game feeds: parse once, set rejects aside, keep each game's current feed.
 
-A landed row is *parsable* when its body is complete JSON under the declared
-feed schema and carries a non-null ``id``.  A game's *current* feed is its
+A landed row is *parsable* when its body is one complete JSON object with a
+non-null ``id``, whatever the types of its values.  Values stored under another
+type (``12.0`` or ``"12"`` for a whole number) are read where that keeps them
+exactly and are null otherwise.  A game's *current* feed is its
 parsable row with the latest ``landed_at`` (ties: the larger ``landing_id``).
 Unparsable rows never stop a batch: they are returned by
 :func:`quarantine_rows` instead.
@@ -9,10 +11,13 @@ Unparsable rows never stop a batch: they are returned by
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rinkflow import schemas
+from rinkflow.functions.casts import as_text, from_text
+from rinkflow.sources.sinks import write_season
 
 JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT}
 
@@ -22,6 +27,29 @@ def parse_json(body: Column, schema) -> Column:
     return F.from_json(body, schema, JSON_OPTIONS)
 
 
+def complete_object(body: Column) -> Column:
+    """Whether a text is one JSON object with nothing but blanks around it.
+
+    The text is put into a larger object, before a key made from its hash.
+    Only a complete value leaves exactly these two keys: parsers on their own
+    stop at the end of the first value and don't see what follows.
+    """
+    last = F.xxhash64(body).cast("string")
+    keys = F.json_object_keys(F.concat(F.lit('{"whole":'), body, F.lit(',"'), last, F.lit('":0}')))
+    return F.coalesce(body.rlike(r"^\s*\{") & (keys == F.array(F.lit("whole"), last)), F.lit(False))
+
+
+def read_json(body: Column, schema) -> Column:
+    """``parse_json``, with values of other types than declared cast exactly instead of lost.
+
+    Only bodies that hold such values are parsed a second time.
+    """
+    def lenient(parsed: Column) -> Column:
+        return F.when(parsed[schemas.CORRUPT].isNull(), parsed).otherwise(from_text(F.from_json(body, as_text(schema), JSON_OPTIONS), schema))
+    # The array makes one parse serve both the test and the result.
+    return F.transform(F.array(parse_json(body, schema)), lenient)[0]
+
+
 def parse_feeds(raw: DataFrame) -> DataFrame:
     """Parse every landed row once; adds ``feed`` (struct) and ``parsable``.
 
@@ -32,10 +60,21 @@ def parse_feeds(raw: DataFrame) -> DataFrame:
     """
     parsed = raw.repartition("game_id").select(
         "landing_id", "game_id", "landed_at", "body",
-        parse_json(F.col("body"), schemas.FEED).alias("feed"),
+        read_json(F.col("body"), schemas.FEED).alias("feed"), complete_object(F.col("body")).alias("_complete"),
     )
-    ok = F.col(f"feed.{schemas.CORRUPT}").isNull() & F.col("feed.id").isNotNull()
-    return parsed.withColumn("parsable", ok)
+    has_id = F.coalesce(F.col("feed.id").cast("string"), F.get_json_object("body", "$.id")).isNotNull()
+    return parsed.withColumn("parsable", F.col("_complete") & has_id).drop("_complete")
+
+
+def land_feeds(raw: DataFrame, out: str) -> None:
+    """Write a batch of landed rows: rejects to ``{out}/quarantine``, current feeds to ``{out}/games`` by season.
+
+    Damaged rows never stop the batch; a game with only such rows has no feed.
+    """
+    parsed = parse_feeds(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    quarantine_rows(parsed).write.mode("overwrite").parquet(f"{out}/quarantine")
+    write_season(current_feeds(parsed, with_landings=True), f"{out}/games")
+    parsed.unpersist()
 
 
 def quarantine_rows(parsed: DataFrame) -> DataFrame:

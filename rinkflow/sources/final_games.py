@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rinkflow import schemas
-from rinkflow.sources.feeds import parse_json
+from rinkflow.sources.feeds import complete_object, read_json
 
 
 def parse_final_games(raw: DataFrame) -> DataFrame:
     parsed = raw.repartition("game_id").select("landing_id", "game_id", "season_end", "landed_at", "body",
-                        parse_json(F.col("body"), schemas.FINAL_GAME).alias("doc"))
-    return parsed.withColumn("parsable", F.col(f"doc.{schemas.CORRUPT}").isNull())
+                        read_json(F.col("body"), schemas.FINAL_GAME).alias("doc"))
+    return parsed.withColumn("parsable", complete_object(F.col("body")))
 
 
 def current_documents(parsed: DataFrame) -> DataFrame:
