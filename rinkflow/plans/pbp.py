@@ -78,6 +78,14 @@ def attach_teams(pbp: DataFrame, teams: DataFrame) -> DataFrame:
                     "away_id", "left")
 
 
+#: Play columns that ordering, line-ups, strength and scores work with.
+WORKING_COLUMNS = ("game_id", *TL.GAME_COLUMNS, "play_index", "type_desc_key", "event_type", "secondary_type", "event_team_id", "event_team_type",
+                   "period", "period_seconds", "game_seconds", "game_seconds_remaining", "home_skaters", "away_skaters", "home_score_raw",
+                   "away_score_raw")
+#: Play columns that the log works out anew from its own rows.
+RENEWED_COLUMNS = ("strength_state", "strength_code", "strength", "season_type", "period_type", "period_ordinal")
+
+
 def build_pbp(feeds: DataFrame, charts: DataFrame, teams: DataFrame, scorer: Scorer | None = None) -> DataFrame:
     """The full ordered play-by-play log of every game.
 
@@ -100,14 +108,17 @@ def build_pbp(feeds: DataFrame, charts: DataFrame, teams: DataFrame, scorer: Sco
     plays = plays.withColumnsRenamed({**{c: f"_{c}_inferred" for c in geometry},
                                       **{f"_{c}_clock": c for c in geometry}})
 
+    # Everything else about a play travels as one value through the sorts and
+    # windows below, which copy their rows many times over.
+    carried = [c for c in plays.columns if c not in (*WORKING_COLUMNS, *RENEWED_COLUMNS)]
+    plays = plays.select(*WORKING_COLUMNS, F.struct(*carried).alias("_play"))
+
     changes = TL.change_events(SH.shift_intervals(charts))
     log = TL.merge_timeline(plays, changes)
     log = TL.on_ice_state(log)
     sh = F.col("has_shifts")
 
-    # Games without shifts: inferred orientation, no line-ups.
-    log = log.withColumns({c: F.when(sh, F.col(c)).otherwise(F.col(f"_{c}_inferred")) for c in geometry})
-    log = log.select(*[c for c in log.columns if c not in geometry and not c.endswith("_inferred")], *geometry)
+    # Games without shifts have no line-ups.
     log = log.withColumns({
         "home_on": F.when(sh, F.coalesce(F.col("home_on"), F.array().cast("array<bigint>"))),
         "away_on": F.when(sh, F.coalesce(F.col("away_on"), F.array().cast("array<bigint>"))),
@@ -133,6 +144,13 @@ def build_pbp(feeds: DataFrame, charts: DataFrame, teams: DataFrame, scorer: Sco
     game = Window.partitionBy("game_id")
     log = log.withColumns(P.final_score_columns(lambda aggregate: aggregate.over(game)))
 
+    log = TL.classify_changes(log)
+
+    log = log.select("*", "_play.*").drop("_play")
+    # Games without shifts: inferred orientation.
+    log = log.withColumns({c: F.when(sh, F.col(c)).otherwise(F.col(f"_{c}_inferred")) for c in geometry}) \
+        .drop(*[f"_{c}_inferred" for c in geometry])
+
     # Names, slots, text.
     log = log.join(roster_lookups(current), "game_id", "left")
     log = attach_names(log)
@@ -143,7 +161,6 @@ def build_pbp(feeds: DataFrame, charts: DataFrame, teams: DataFrame, scorer: Sco
     log = log.withColumns(slot_names).drop("_names", "_order", "_goalies")
     log = attach_teams(log, teams)
     log = TL.describe_events(log)
-    log = TL.classify_changes(log)
     log = TL.flag_penalty_shots(log)
     log = P.with_shot_type(log.withColumn("shot_type_raw", F.coalesce(
         F.when(F.col("secondary_type") == "Penalty Shot", F.lit("Penalty Shot")), F.col("shot_type_raw"))))
