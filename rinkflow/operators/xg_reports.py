@@ -33,6 +33,20 @@ def player_season_xg(shots: DataFrame) -> DataFrame:
     return agg.where(F.col("goals") > 0).withColumn("gax", F.col("goals") - F.col("xg"))
 
 
+def goalie_seasons(shots: DataFrame) -> DataFrame:
+    """Per goalie and season: shots faced, saves, goals against and goals saved above expectation.
+
+    ``shots`` are goals and saved shots with ``goalie_id``; a shot without a
+    goalie counts for nobody, one without a score adds nothing to ``xga``.
+    """
+    agg = shots.where(F.col("goalie_id").isNotNull()).groupBy("season_end", F.col("goalie_id").alias("player_id")).agg(
+        F.count_distinct("game_id").cast("int").alias("games"), F.count(F.lit(1)).cast("int").alias("shots_against"),
+        F.sum("y").cast("int").alias("goals_against"), F.coalesce(F.sum("p"), F.lit(0.0)).alias("xga"))
+    saves = F.col("shots_against") - F.col("goals_against")
+    return agg.select("season_end", "player_id", "games", "shots_against", "goals_against", saves.alias("saves"),
+                      (saves / F.col("shots_against")).alias("save_perc"), "xga", (F.col("xga") - F.col("goals_against")).alias("gsax"))
+
+
 def goal_fit(levels: dict[str, DataFrame]) -> DataFrame:
     """Least-squares line of goals on xG, with R squared, for each named table."""
     frames = []

@@ -46,6 +46,11 @@ def season_tables(docs: DataFrame) -> dict[str, DataFrame]:
     return tables
 
 
+def season_shifts(intervals: DataFrame) -> DataFrame:
+    """The season table of shifts, which come from shift records instead of documents."""
+    return intervals.withColumn("season_end", FD.season_end_of(F.col("game_id")))
+
+
 def document_flags(docs: DataFrame) -> DataFrame:
     """Per game: which document-backed datasets hold at least one of its rows."""
     def has(path: str) -> Column:
@@ -112,7 +117,8 @@ def compile_seasons(spark: SparkSession, final_games: DataFrame, schedule: DataF
     docs = FG.read_final_games_documents(final_games, schedule)
     staged = f"{out}/_documents"
     docs = SK.stage_table(docs.select("game_id", "landing_id", "season_end", "doc"), staged)
-    tables = season_tables(docs)
+    intervals = SH.shift_intervals(charts)
+    tables = season_tables(docs) | {"shifts": season_shifts(intervals)}
     written = {}
     for name, df in tables.items():
         found = SK.write_season(df, f"{out}/{name}")
@@ -120,7 +126,6 @@ def compile_seasons(spark: SparkSession, final_games: DataFrame, schedule: DataF
         if SK.empty_seasons(df, f"{out}/{name}", gone) or found:
             written[name] = spark.read.parquet(f"{out}/{name}")
     current = FD.load_current_feeds(feeds)
-    intervals = SH.shift_intervals(charts)
     flagged = availability_flags(schedule, docs, current, intervals)
     flagged = flagged.withColumn("season_end", (F.col("season") % 10000).cast("int"))
     SK.write_season(flagged, f"{out}/schedule")

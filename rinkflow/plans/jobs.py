@@ -510,6 +510,18 @@ def rate_leaders(spark: SparkSession, root: str, k: int = 10, min_toi: float = 3
     return ST.rate_leaders(ST.individual_stats(pbp), ST.time_on_ice(pbp), k, min_toi)
 
 
+def line_combinations(spark: SparkSession, root: str) -> DataFrame:
+    """Forward trios and defence pairs at five on five, in regular-season and playoff games."""
+    from rinkflow.operators import lines as LN
+    from rinkflow.sources import shifts as SH
+    current = current_feeds(spark, root)
+    plays = P.decorate(P.explode_plays(current)).where(F.col("game_type").isin(2, 3))
+    plays = plays.select("game_id", *LN.TL.GAME_COLUMNS, "play_index", "type_desc_key", "event_type", "event_team_id", "event_team_type", "period",
+                         "period_seconds", "game_seconds_remaining")
+    moments = LN.line_moments(plays, SH.shift_intervals(read_table(spark, root, "shift_charts")))
+    return LN.line_combinations(moments, FD.game_rosters(current))
+
+
 # --- expected goals -----------------------------------------------------------------
 
 def _feed_log(spark: SparkSession, root: str) -> DataFrame:
@@ -673,8 +685,9 @@ def goalie_season_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def player_career_stats(spark: SparkSession, root: str, seasons: list[int] | None = None,
                         league: str = "NHL") -> DataFrame:
+    """Statistics of every player with a page; without any in ``league`` their row has nulls."""
     from rinkflow.sources import pages as PG
-    return PG.player_career_stats(_page_rows(spark, root), seasons, league)
+    return PG.player_career_stats(_page_rows(spark, root), seasons, league, PG.page_players(read_table(spark, root, "stat_pages")))
 
 
 def roster_bios(spark: SparkSession, root: str) -> DataFrame:
@@ -775,9 +788,11 @@ def dataset_summary(spark: SparkSession, root: str) -> DataFrame:
     """Rows per dataset and season, computed from the documents without writing them."""
     from rinkflow.plans import compile as CP
     from rinkflow.sources import final_games as FG
+    from rinkflow.sources import shifts as SH
     schedule = read_table(spark, root, "schedule_rows")
     docs = FG.read_final_games_documents(read_table(spark, root, "final_games"), schedule)
-    return CP.dataset_summary(CP.season_tables(docs), availability_flags(spark, root))
+    shifts = CP.season_shifts(SH.shift_intervals(read_table(spark, root, "shift_charts")))
+    return CP.dataset_summary(CP.season_tables(docs) | {"shifts": shifts}, availability_flags(spark, root))
 
 
 def schema_drift(spark: SparkSession, root: str) -> DataFrame:
@@ -814,7 +829,7 @@ def refresh_seasons(spark: SparkSession, root: str, out: str | None = None) -> D
     tables = {}
     for name in ("pbp", "skater_box", "goalie_box", "team_box", "game_info", "game_rosters", "scoring", "penalties",
                  "linescore", "three_stars", "scratches", "officials", "shots_by_period", "shootout", "player_box",
-                 "season_rosters", "pbp_lite"):
+                 "season_rosters", "pbp_lite", "shifts"):
         try:
             tables[name] = spark.read.parquet(f"{out}/tables/{name}")
         except AnalysisException:

@@ -257,11 +257,18 @@ def season_end_of_label(label: Column) -> Column:
     return (F.regexp_extract(label, r"^([0-9]{4})-[0-9]{2}", 1).try_cast("int") + 1)
 
 
-def player_career_stats(rows: DataFrame, seasons: list[int] | None = None, league: str = "NHL") -> DataFrame:
+def page_players(pages: DataFrame) -> DataFrame:
+    """``player_id`` of every player with a page of their own, whether or not it holds statistics."""
+    player = F.regexp_extract("url", r"/players/[^/]+/([0-9]+)", 1).try_cast("long")
+    return pages.select(player.alias("player_id")).where(F.col("player_id").isNotNull()).distinct()
+
+
+def player_career_stats(rows: DataFrame, seasons: list[int] | None = None, league: str = "NHL", players: DataFrame | None = None) -> DataFrame:
     """Career tables of player pages: one league, the career row or the given seasons.
 
     A page with the fuller table uses it; ``TOT`` and yearly subtotal rows are
-    dropped.
+    dropped.  With a table of ``players`` (``player_id`` and any columns to
+    keep), each of them has at least one row, with nulls if no statistics match.
     """
     t = rows.where(F.col("table_id").isin(*CAREER_TABLES))
     rank = F.when(F.col("table_id") == CAREER_TABLES[0], 0).otherwise(1)
@@ -272,13 +279,14 @@ def player_career_stats(rows: DataFrame, seasons: list[int] | None = None, leagu
     is_career = F.coalesce(_v("season"), F.lit("")) == "Career"
     season_end = season_end_of_label(_v("season"))
     t = t.where(is_career) if seasons is None else t.where(season_end.isin(*seasons))
-    return t.select(
+    stats = t.select(
         F.regexp_extract("url", r"/players/[^/]+/([0-9]+)", 1).try_cast("long").alias("player_id"),
         F.when(is_career, F.lit(None)).otherwise(season_end).cast("int").alias("season"),
         _v("season").alias("season_label"), _v("tm").alias("team"), _v("lg").alias("league"),
         _int("gp").alias("games_played"), _int("g").alias("goals"), _int("a").alias("assists"),
         _int("pts").alias("points"), _int("x").alias("plus_minus"), _int("pim").alias("penalty_minutes"),
         _int("ev").alias("goals_even"), _int("pp").alias("goals_power_play"), _int("sh").alias("goals_short_handed"))
+    return stats if players is None else players.join(stats, "player_id", "left")
 
 
 def roster_bios(rows: DataFrame) -> DataFrame:
