@@ -16,6 +16,7 @@ other game by the fit on all of them: no game is scored by a model that saw it.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field, replace
 
@@ -343,11 +344,16 @@ def feature_importance(bundle: XgBundle) -> DataFrame:
 
 
 def save_bundle(bundle: XgBundle, path: str) -> None:
-    """Write the models to a new folder: their folds as a table, then everything else as one line of JSON."""
+    """Write the models to a folder without any: their folds as a table, then everything else as one line of JSON.
+
+    The table has a name of its own, so a run that broke off before the
+    models were written can be repeated.
+    """
     session = SparkSession.getActiveSession()
-    bundle.folds.select("game_id", "fold").write.parquet(f"{path}/folds")
+    folds = f"folds-{uuid.uuid4().hex[:12]}"
+    bundle.folds.select("game_id", "fold").write.parquet(f"{path}/{folds}")
     content = {name: value for name, value in vars(bundle).items() if name not in ("trees", "folds")}
-    content["features"] = FEATURES_ST
+    content |= {"features": FEATURES_ST, "folds": folds}
     content["trees"] = {name: {fold: [tree_record(t) for t in trees] for fold, trees in fits.items()} for name, fits in bundle.trees.items()}
     session.createDataFrame([(json.dumps(content),)], "content string").coalesce(1).write.text(f"{path}/models")
 
@@ -360,7 +366,8 @@ def load_bundle(path: str) -> XgBundle:
         raise ValueError(f"{path}: the models were fitted on other features")
     content["trees"] = {name: {int(fold): [tree_from(t) for t in trees] for fold, trees in fits.items()} for name, fits in content["trees"].items()}
     content["trials"] = [tuple(t) for t in content["trials"]]
-    return XgBundle(folds=session.read.parquet(f"{path}/folds"), **content)
+    content["folds"] = session.read.parquet(f"{path}/{content['folds']}")
+    return XgBundle(**content)
 
 
 def cross_validate_xg(features: DataFrame, folds: DataFrame, params: BoostParams | None = None, name: str = "5v5") -> DataFrame:
