@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkflow.llm.columns import strings, with_text_columns
-from rinkflow.llm.spans import KindSpans, Span, span_columns
+from rinkflow.llm.spans import Covered, KindSpans, Span, span_columns
 from rinkflow.llm.staging import staged
 from rinkflow.llm.words import Words, grams, split_words, text_slices
 
@@ -212,18 +212,21 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
         more: dict[int, list[Span]] = {}
         if len(known):
             words = split_words(data, offsets, SPACES)
+            # Characters before each byte: all bytes but those that continue a character.
+            characters = np.concatenate(([0], np.cumsum(data & 0xC0 != 0x80)))
             for hashes in _contexts(words):
                 for i in np.flatnonzero(np.isin(hashes, known)):
                     start, end, token = _token(data, words, i)
                     if _identifier(token):
                         row = int(np.searchsorted(offsets, start, "right")) - 1
-                        begin = len(data[offsets[row]:start].tobytes().decode("utf-8", "replace"))
+                        begin = int(characters[start] - characters[offsets[row]])
                         more.setdefault(row, []).append((begin, kinds[int(hashes[i:i + 1].view(np.int64)[0])], begin + len(token)))
         out = KindSpans(KINDS)
         texts, marked = strings(data, offsets), _marked(data, offsets).tolist()
         for row, value in enumerate(texts):
             base = fixed_matches(value) if marked[row] else []
-            out.add(base, [m for m in sorted(set(more.get(row, []))) if all(m[2] <= s or m[0] >= e for s, _, e in base)])
+            covered = Covered(base)
+            out.add(base, [m for m in sorted(set(more.get(row, []))) if not covered.meets(m[0], m[2])])
         return out.arrays()
 
     return with_text_columns(docs, text, span_columns(KINDS), scan)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkflow.llm.columns import strings, with_text_columns
-from rinkflow.llm.spans import KindSpans, span_columns
+from rinkflow.llm.spans import Covered, KindSpans, span_columns
 from rinkflow.llm.words import text_slices
 
 #: Kinds of secrets, in the order in which equal starts are listed.
@@ -155,9 +155,10 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
         out = KindSpans(KINDS)
         for t in strings(data, offsets):
             base = _base(t)
-            more = []
+            covered, more = Covered(base), []
             for start, end in _candidates(t):
-                if all(end <= s or start >= e for s, _, e in base + more):
+                # Candidates come by start, so only the last one reported can reach this one.
+                if not covered.meets(start, end) and (not more or more[-1][2] <= start):
                     if meter.bytes_added(_surroundings(t, start), t[start:end]) >= NOVELTY * (end - start):
                         more.append((start, 0, end))
             out.add(base, more)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,6 +18,25 @@ def span_columns(kinds: tuple[str, ...]) -> str:
     return ", ".join([f"n_{k} long" for k in kinds] + ["base_spans string", "spans string"])
 
 
+class Covered:
+    """The characters that some spans cover, as disjoint stretches."""
+
+    def __init__(self, spans: list[Span]):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for start, _, end in sorted(spans):
+            if self.ends and start <= self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], end)
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def meets(self, start: int, end: int) -> bool:
+        """Whether any character from ``start`` to ``end`` is covered."""
+        last = bisect_left(self.starts, end) - 1
+        return last >= 0 and self.ends[last] > start
+
+
 class KindSpans:
     """Collects, per text, fixed matches and added ones as (start, kind number, end)."""
 
