@@ -14,7 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rinkflow.llm.columns import strings, with_text_columns
@@ -75,14 +75,18 @@ class LanguageFilters:
 
     def __init__(self, grams_of: dict[str, np.ndarray]):
         self.languages = sorted(grams_of)
-        if len(self.languages) > 64:
-            raise ValueError(f"at most 64 languages fit one bitmask, not {len(self.languages)}")
-        kind = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if len(self.languages) <= np.iinfo(t).bits)
-        self.slots = np.zeros(SLOTS, kind)
+        kind = next((t for t in (np.uint8, np.uint16, np.uint32) if len(self.languages) <= np.iinfo(t).bits), np.uint64)
+        # A row of the table holds one word of all slots' bitmasks; more than 64 languages need several.
+        self.slots = np.zeros((max(1, -(-len(self.languages) // 64)), SLOTS), kind)
         for i, language in enumerate(self.languages):
             for slot in self._slots(grams_of[language]):
-                self.slots[slot] |= kind(1 << i)
-        self.false_rate = np.array([np.mean(self.slots >> kind(i) & kind(1)) ** PROBES for i in range(len(self.languages))])
+                self.slots[i // 64, slot] |= kind(1 << i % 64)
+        self.false_rate = np.array([np.mean(self._bit(self.slots, i)) ** PROBES for i in range(len(self.languages))])
+
+    @staticmethod
+    def _bit(masks: np.ndarray, language: int) -> np.ndarray:
+        """The bit of one language in each bitmask."""
+        return masks[language // 64] >> masks.dtype.type(language % 64) & masks.dtype.type(1)
 
     @staticmethod
     def _slots(hashes: np.ndarray) -> Iterator[np.ndarray]:
@@ -90,11 +94,11 @@ class LanguageFilters:
             yield (hashes >> np.uint64(24 * probe)) & np.uint64(SLOTS - 1)
 
     def containing(self, hashes: np.ndarray) -> np.ndarray:
-        """Bitmask of the languages that contain each n-gram."""
+        """Bitmask of the languages that contain each n-gram, one row per word of the bitmasks."""
         first, *others = self._slots(hashes)
-        masks = self.slots[first]
+        masks = self.slots[:, first]
         for slot in others:
-            masks &= self.slots[slot]
+            masks &= self.slots[:, slot]
         return masks
 
     def counts(self, hashes: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -103,7 +107,7 @@ class LanguageFilters:
         total = end - first
         out = np.zeros((len(first), len(self.languages)))
         for i, rate in enumerate(self.false_rate):
-            sums = np.concatenate(([0], np.cumsum((masks >> masks.dtype.type(i)) & masks.dtype.type(1), dtype=np.int64)))
+            sums = np.concatenate(([0], np.cumsum(self._bit(masks, i), dtype=np.int64)))
             out[:, i] = np.maximum(0, (sums[end] - sums[first] - rate * total) / max(1 - rate, 1e-9))
         return out
 
@@ -133,19 +137,15 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang") -
                                                      ["lang", "gram", "seen"])
 
     seen = sample.mapInArrow(count, "lang string, gram long, seen long").groupBy("lang", "gram").agg(F.sum("seen").alias("seen"))
-    seen = seen.where("seen > 1").cache()
-    totals = {r.lang: r.total for r in seen.groupBy("lang").agg(F.sum("seen").alias("total")).collect()}
-    rates = {}
-    for name in texts:
-        top = seen.where(F.col("lang") == name).orderBy(F.desc("seen"), "gram").limit(FILTER_GRAMS).select("gram", "seen").toPandas()
-        rates[name] = dict(zip(top.gram.tolist(), (top.seen / max(1, totals.get(name, 1))).tolist()))
-    seen.unpersist()
-    most: dict[int, float] = {}
-    for own in rates.values():
-        for gram, rate in own.items():
-            most[gram] = max(rate, most.get(gram, 0))
-    return LanguageFilters({name: np.array([g for g, rate in own.items() if rate >= SHARE * most[g]], np.int64).view(np.uint64)
-                            for name, own in rates.items()})
+    own = Window.partitionBy("lang")
+    rates = (seen.where("seen > 1")
+             .select("lang", "gram", (F.col("seen") / F.sum("seen").over(own)).alias("rate"),
+                     F.row_number().over(own.orderBy(F.desc("seen"), "gram")).alias("place"))
+             .where(F.col("place") <= FILTER_GRAMS))
+    typical = (rates.withColumn("most", F.max("rate").over(Window.partitionBy("gram"))).where(F.col("rate") >= SHARE * F.col("most"))
+               .groupBy("lang").agg(F.collect_list("gram").alias("grams")))
+    found = {r.lang: np.array(r.grams, np.int64).view(np.uint64) for r in typical.toLocalIterator()}
+    return LanguageFilters({name: found.get(name, np.zeros(0, np.uint64)) for name in texts})
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters, text: str = "text") -> DataFrame:
