@@ -59,36 +59,38 @@ def _rule_columns(rules: list[Rule]) -> tuple[F.Column, F.Column]:
 
 
 def word_counts(pages: DataFrame) -> DataFrame:
-    """How often each lower-case word occurs in page titles and between the marks of hosts and paths."""
+    """How often each lower-case word occurs in page titles and between the marks of paths.
+
+    Hosts are left out: they repeat their own names, which would then never be split.
+    So are single letters, of which any name could be made.
+    """
     title = F.regexp_extract(F.coalesce("html", F.lit("")), r"(?is)<title[^>]*>(.*?)</title>", 1)
-    texts = F.concat_ws(" ", title, "host", "path")
+    texts = F.concat_ws(" ", title, "path")
     return (pages.select(F.explode(F.split(F.lower(texts), r"[^\p{L}]+")).alias("word"))
-            .where(F.length("word").between(1, LONGEST_WORD)).groupBy("word").count())
+            .where(F.length("word").between(2, LONGEST_WORD)).groupBy("word").count())
 
 
-def best_split(label: str, words: list[tuple[int, int, float]]) -> list[str]:
+def best_split(label: str, words: list[tuple[int, int, float]], total: int) -> list[str]:
     """Most probable split of ``label``; ``words`` are (start, end, log probability) of known words in it.
 
-    A character that no word covers costs more than any word.
+    A stretch may also be one unknown word, as probable as a word seen once
+    among ``total`` and ten times less so for each of its characters.
+    Names such as ``casino`` thus stay whole where no text uses them.
     """
-    unknown = -25.0
     ending: dict[int, list[tuple[int, float]]] = {}
     for start, end, score in words:
         ending.setdefault(end, []).append((start, score))
-    best = [(0.0, 0, True)]
+    best = [(0.0, 0)]
     for end in range(1, len(label) + 1):
-        options = [(best[end - 1][0] + unknown, end - 1, False)]
-        options += [(best[start][0] + score, start, True) for start, score in ending.get(end, [])]
+        options = [(best[start][0] + -math.log(total + 1) - (end - start) * math.log(10), start) for start in range(end)]
+        options += [(best[start][0] + score, start) for start, score in ending.get(end, [])]
         best.append(max(options))
     parts: list[str] = []
-    end, joined = len(label), False
+    end = len(label)
     while end:
-        _, start, known = best[end]
-        if not known and joined:
-            parts[-1] = label[start:end] + parts[-1]
-        else:
-            parts.append(label[start:end])
-        end, joined = start, not known
+        start = best[end][1]
+        parts.append(label[start:end])
+        end = start
     return parts[::-1]
 
 
@@ -104,12 +106,10 @@ def host_words(hosts: DataFrame, counts: DataFrame) -> DataFrame:
     parts = starts.select("label", "start", F.explode(F.sequence(
         F.col("start") + 1, F.least(F.col("start") + LONGEST_WORD, F.length("label")))).alias("end"))
     parts = parts.withColumn("word", F.substring("label", F.col("start") + 1, F.col("end") - F.col("start")))
-    # A label must not explain itself: hosts repeat their own names far more often than texts use them.
-    parts = parts.where("word != label OR length(label) <= 3")
     total = counts.agg(F.sum("count")).first()[0] or 1
     found = parts.join(counts, "word").groupBy("label").agg(
         F.collect_list(F.struct("start", "end", F.log(F.col("count") / total).alias("score"))).alias("words"))
-    split = F.udf(lambda label, words: best_split(label, [tuple(w) for w in words or []]), "array<string>")
+    split = F.udf(lambda label, words: best_split(label, [tuple(w) for w in words or []], total), "array<string>")
     words = labels.join(found, "label", "left").select("host", F.when(
         F.col("words").isNull(), F.array("label")).otherwise(split("label", "words")).alias("words"))
     return words.groupBy("host").agg(F.array_sort(F.flatten(F.collect_list("words"))).alias("host_words"))

@@ -19,7 +19,7 @@ from rinkflow.llm.repeated_passages import repeated_passages
 from rinkflow.llm.secrets import find_secrets
 from rinkflow.llm.similar_vectors import similar_vectors
 from rinkflow.llm.spans import replaced
-from rinkflow.llm.url_filter import Rule, best_split, judge_urls
+from rinkflow.llm.url_filter import Rule, best_split, host_words, judge_urls, word_counts
 
 # Invented prose: numbered words, so that every stretch of text is known to be new.
 PROSE = " ".join(f"word{i}" for i in range(120))
@@ -195,8 +195,27 @@ def test_similar_vectors(spark):
     assert all(found[i] == (0, i, True) for i in (4, 5, 6, 7, 9))
 
 
+def test_host_words(spark):
+    """Names that texts use split into their words; others stay whole, however many short words they hold."""
+    title = "<title>The weather in the news: as we see it, c and o at her house</title>"
+    pages = [(title, "news.weather.com", "/as/in"), (title, "newsweather.net", "/"), (None, "casino.org", "/we"), (None, "", "")]
+    pages = spark.createDataFrame(pages * 50, "html string, host string, path string")
+    found = {r.host: r.host_words for r in host_words(pages.select("host").distinct(), word_counts(pages)).collect()}
+    assert found == {"news.weather.com": ["com", "news", "weather"], "newsweather.net": ["net", "news", "weather"], "casino.org": ["casino", "org"]}
+
+
+def test_more_languages_than_a_machine_word_has_bits(spark):
+    """Seventy made-up languages, each with an alphabet of its own."""
+    def text(i, k):
+        letters = [chr(0x4E00 + 20 * i + j) for j in range(20)]
+        return " ".join("".join(letters[(k + j * s) % 20] for j in range(5)) for s in range(1, 12))
+    rows = [(f"l{i:02d}", text(i, k % 4)) for i in range(70) for k in range(8)]
+    table = spark.createDataFrame(rows, "lang string, text string")
+    assert identify_languages(table, fit_languages(table)).where("lang != lang_pred").count() == 0
+
+
 def test_urls(spark):
-    assert best_split("cheappills", [(0, 5, -3.0), (5, 10, -4.0), (0, 2, -3.0)]) == ["cheap", "pills"]
+    assert best_split("cheappills", [(0, 5, -3.0), (5, 10, -4.0), (0, 2, -3.0)], 1000) == ["cheap", "pills"]
     rules = [Rule("allow", "org", "/"), Rule("block", "bad.org", "/x/")]
     good = [(i, f"http://a{i}.org/news/{i}", "<title>news of pills</title>") for i in range(20)]
     bad = [(100 + i, f"http://BAD.org/x/pills/{i}?q", None) for i in range(20)]
