@@ -95,10 +95,14 @@ def frequent_shingles(docs: DataFrame, text: str, n: int) -> dict[int, int]:
     return {r.token: r.texts for r in found.collect()}
 
 
+def _parities(tokens: np.ndarray, width: int) -> np.ndarray:
+    """Packed bits, each set if an odd number of tokens falls on it; unlike plain marks they stay half empty."""
+    counts = np.bincount((mix(tokens) & np.uint64(width - 1)).astype(np.int64), minlength=width)
+    return np.packbits(counts & 1 == 1)
+
+
 def bitmap_of(tokens: np.ndarray) -> bytes:
-    bits = np.zeros(BITMAP_WORDS * 64, bool)
-    bits[(mix(tokens) % np.uint64(BITMAP_WORDS * 64)).astype(np.int64)] = True
-    return np.packbits(bits).tobytes()
+    return _parities(tokens, BITMAP_WORDS * 64).tobytes()
 
 
 def _cuts(size: int) -> int:
@@ -231,15 +235,14 @@ def _columns(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     return *(table.column(c).to_numpy() for c in ("token", "key", "size")), bitmaps
 
 
-def _only(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Bits set in one bitmap alone; each stands for at least one token that the other set lacks."""
-    return np.bitwise_count(x & ~y).sum(1, dtype=np.int64), np.bitwise_count(y & ~x).sum(1, dtype=np.int64)
+def _differing(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Bits that differ between bitmaps; each stands for at least one token that only one of the sets has."""
+    return np.bitwise_count(x ^ y).sum(1, dtype=np.int64)
 
 
-def _possible(size_a, size_b, only_a, only_b, percent: int) -> np.ndarray:
-    """Whether sets can be similar enough if at least so many tokens lie in one of them only."""
-    overlap = np.minimum(size_a - only_a, size_b - only_b)
-    return (100 + percent) * overlap >= percent * (size_a + size_b)
+def _possible(sizes, differing, percent: int) -> np.ndarray:
+    """Whether sets of ``sizes`` together can be similar enough if at least so many tokens lie in one of them only."""
+    return (100 + percent) * differing <= (100 - percent) * sizes
 
 
 def _first_links(percent: int):
@@ -256,7 +259,7 @@ def _first_links(percent: int):
                 bits = np.concatenate((first[3][None], bits))
             lead = np.searchsorted(token, token)
             first = token[lead[-1]], key[lead[-1]], size[lead[-1]], bits[lead[-1]]
-            good = (key != key[lead]) & _possible(size, size[lead], *_only(bits, bits[lead]), percent)
+            good = (key != key[lead]) & _possible(size + size[lead], _differing(bits, bits[lead]), percent)
             pairs = set(zip(key[lead][good].tolist(), key[good].tolist())) - seen
             seen |= pairs
             if len(seen) > TOLD_PAIRS:
@@ -303,9 +306,9 @@ class SignatureTree:
         good = (percent * low[y] <= 100 * high[x]) & ~joined
         x, y = x[good], y[good]
         both = np.bitwise_count(bits[x] & bits[y]).sum(1, dtype=np.int64)
-        # Each member has at least `fewest` bits; those outside the other bitmap are tokens of one set only.
-        overlap = np.minimum(high[x] - np.maximum(0, fewest[x] - both), high[y] - np.maximum(0, fewest[y] - both))
-        good = (100 + percent) * overlap >= percent * (np.maximum(low[x], overlap) + np.maximum(low[y], overlap))
+        # Each member has at least `fewest` bits; those outside the other node's bitmap differ from all its members.
+        differing = np.maximum(0, fewest[x] - both) + np.maximum(0, fewest[y] - both)
+        good = _possible(high[x] + high[y], differing, percent)
         return x[good], y[good]
 
 
@@ -328,10 +331,7 @@ def open_links(percent: int, best: bool):
                 found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
                 for a, b in tree.open_pairs(percent):
                     a, b = a + start, b + start
-                    only = _only(bits[a], bits[b])
-                    good = _possible(size[a], size[b], *only, percent)
-                    apart = (only[0] + only[1]) / (size[a] + size[b])
-                    found.append((a[good], b[good], apart[good]))
+                    found.append((a, b, _differing(bits[a], bits[b]) / (size[a] + size[b])))
                 a, b, apart = (np.concatenate(x) for x in zip(*found))
                 if best and len(a):
                     order = np.argsort(apart)
@@ -401,8 +401,7 @@ def verified_pairs(pairs: DataFrame, docs: DataFrame, ids: DataFrame, text: str,
 def _outline(tokens: np.ndarray) -> bytes:
     """Whether an odd number of tokens falls on each bit, with 1 to 2 bits per token in a size that is a power of two."""
     width = max(64, 1 << max(0, len(tokens) - 1).bit_length())
-    counts = np.bincount((mix(tokens) & np.uint64(width - 1)).astype(np.int64), minlength=width)
-    return np.packbits(counts & 1 == 1).tobytes() + len(tokens).to_bytes(8, "little")
+    return _parities(tokens, width).tobytes() + len(tokens).to_bytes(8, "little")
 
 
 def _outlines_allow(x: pa.Buffer, y: pa.Buffer, percent: int) -> bool:
