@@ -25,3 +25,17 @@ def test_shifts_and_feeds_are_dealt_by_their_number(spark, monkeypatch):
     feeds = spark.range(400).selectExpr("id AS landing_id", "id AS game_id", "timestamp'2024-01-01' AS landed_at", "'{\"id\": 1}' AS body")
     current = FD.load_current_feeds(feeds)
     assert current.rdd.getNumPartitions() == 41 and current.count() == 400
+
+
+def test_small_tasks_are_not_joined_beyond_their_share(spark, monkeypatch):
+    """With many shuffle partitions Spark would join all of these records into a few tasks, however many there are."""
+    monkeypatch.setattr(SH, "TASK_RECORDS", 100)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "300")
+    try:
+        charts = spark.range(20_000).selectExpr("id % 2000 AS game_id", "id AS player_id", "1 AS team_id", "1 AS period", "'00:10' AS start_time",
+                                                "'00:50' AS end_time", "'00:40' AS duration")
+        sizes = SH.shift_intervals(charts).rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert sum(sizes) == 20_000 and max(sizes) <= 300
