@@ -20,3 +20,9 @@ def test_scores_and_goal_models_share_one_log(spark, data_dir, monkeypatch):
     monkeypatch.setattr("rinkflow.operators.model.score_xg", lambda log, bundle: log)
     log = jobs._scored_pbp(spark, os.path.join(data_dir, "sf0.001"))
     assert len(built) == 1 and given[0].inputFiles() == log.inputFiles() != []
+
+
+def test_penalty_shots_are_counted_in_the_stored_log(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    log = jobs._stored_pbp(spark, root, jobs.SHOT_COLUMNS)
+    assert jobs._penalty_constant(log) == jobs.penalty_shot_rate(spark, root).first().rate
