@@ -39,3 +39,15 @@ def test_small_tasks_are_not_joined_beyond_their_share(spark, monkeypatch):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", usual)
     assert sum(sizes) == 20_000 and max(sizes) <= 300
+
+
+def test_feeds_are_not_joined_into_larger_tasks(spark, monkeypatch):
+    monkeypatch.setattr(FD, "TASK_FEEDS", 20)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "300")
+    try:
+        feeds = spark.range(2000).selectExpr("id AS landing_id", "id AS game_id", "timestamp'2024-01-01' AS landed_at", "'{\"id\": 1}' AS body")
+        sizes = FD.load_current_feeds(feeds).rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert sum(sizes) == 2000 and max(sizes) <= 60
